@@ -20,7 +20,8 @@ from eventide.operators.panes import cumulative_over_firings, periodic_fire_time
 from eventide.operators.parsing import parse_visit
 from eventide.operators.sketches import approx_distinct
 from eventide.operators.windows import session_aggregate
-from eventide.plans.common import messages, valid_readings, valid_visits
+from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_READINGS_SQL, VALID_VISITS_SQL, distinct_messages_sql,
+                                   messages, valid_readings, valid_visits, window_start_sql)
 
 WINDOW = MINUTE
 DELAY = MINUTE
@@ -184,3 +185,134 @@ def watermark_min_of_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
                   F.least("_max_v", "_max_r"))
     return scanned.select("source", "shard", "msg_offset", "ts",
                           shift(both, -DELAY).alias("watermark"))
+
+
+# -- the same jobs in SQL (DuckDB), used to check them ---------------------------
+
+_AUDIT_SQL = f"""WITH {VALID_VISITS_SQL},
+audit AS (
+  SELECT *, max(ts) OVER (ORDER BY {ARRIVAL_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max,
+         {window_start_sql('ts', MINUTE)} AS window_start
+  FROM visits),
+flags AS (
+  SELECT *, window_start + INTERVAL 1 MINUTE AS window_end,
+         prior_max - INTERVAL 1 MINUTE - INTERVAL 1 MILLISECOND AS watermark,
+         coalesce(prior_max IS NOT NULL AND window_start + INTERVAL 2 MINUTE <= prior_max, false) AS late
+  FROM audit)"""
+
+PARSE_VISIT_LINES_SQL = f"""WITH {VALID_VISITS_SQL}
+SELECT shard, msg_offset, arrival_ts, "user", ts FROM visits"""
+
+WATERMARK_STRATEGY_SQL = _AUDIT_SQL + """
+SELECT shard, msg_offset, ts, prior_max, watermark FROM flags"""
+
+LATENESS_AUDIT_SQL = _AUDIT_SQL + """
+SELECT shard, msg_offset, ts, window_start, window_end, prior_max, watermark,
+       coalesce(watermark IS NOT NULL AND ts <= watermark, false) AS behind, late
+FROM flags"""
+
+DROP_LATE_VISITS_SQL = _AUDIT_SQL + """
+SELECT shard, msg_offset, "user", ts, window_start FROM flags WHERE NOT late"""
+
+LATE_VISITS_PER_WINDOW_SQL = _AUDIT_SQL + """
+SELECT window_start, CAST(count(*) FILTER (WHERE NOT late) AS BIGINT) AS kept,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS dropped,
+       CAST(count(*) FILTER (WHERE watermark IS NOT NULL AND ts <= watermark) AS BIGINT) AS behind
+FROM flags GROUP BY window_start"""
+
+DISTINCT_USERS_PER_MINUTE_SQL = _AUDIT_SQL + """
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, CAST(count(DISTINCT "user") AS BIGINT) AS users
+FROM flags WHERE NOT late GROUP BY window_start"""
+
+EVENT_TIME_PARSED_FALLBACK_SQL = f"""WITH {VALID_VISITS_SQL}
+SELECT m.shard, m.msg_offset, split_part(m.line, '&', 1) AS "user",
+       coalesce(v.ts, m.arrival_ts) AS event_ts, v.ts IS NULL AS fallback
+FROM visit_msgs m LEFT JOIN visits v USING (shard, msg_offset)
+WHERE m.line IS NOT NULL"""
+
+DISTINCT_USERS_PER_MINUTE_FALLBACK_SQL = f"""WITH {VALID_VISITS_SQL},
+fb AS (
+  SELECT m.shard, m.msg_offset, m.arrival_ts, split_part(m.line, '&', 1) AS "user",
+         coalesce(v.ts, m.arrival_ts) AS event_ts
+  FROM visit_msgs m LEFT JOIN visits v USING (shard, msg_offset)
+  WHERE m.line IS NOT NULL AND split_part(m.line, '&', 1) <> ''),
+w AS (
+  SELECT *, max(event_ts) OVER (ORDER BY {ARRIVAL_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max,
+         {window_start_sql('event_ts', MINUTE)} AS window_start
+  FROM fb)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, CAST(count(DISTINCT "user") AS BIGINT) AS users
+FROM w WHERE NOT coalesce(prior_max IS NOT NULL AND window_start + INTERVAL 2 MINUTE <= prior_max, false)
+GROUP BY window_start"""
+
+OCCURRENCE_INDEX_SQL = f"""WITH {VALID_VISITS_SQL}
+SELECT shard, msg_offset, "user",
+       CAST(count(*) OVER (PARTITION BY "user" ORDER BY {ARRIVAL_ORDER_SQL}
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS BIGINT) AS seen_before
+FROM visits"""
+
+USER_VISIT_SESSIONS_SQL = f"""WITH {VALID_VISITS_SQL},
+g AS (
+  SELECT *, lag(ts) OVER (PARTITION BY "user" ORDER BY ts, shard, msg_offset) AS prev_ts FROM visits),
+s AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY "user" ORDER BY ts, shard, msg_offset) AS sid
+  FROM g)
+SELECT "user", min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, CAST(count(*) AS BIGINT) AS visits
+FROM s GROUP BY "user", sid"""
+
+_HOURLY_BASE_SQL = f"""WITH {VALID_VISITS_SQL},
+a AS (
+  SELECT *, max(ts) OVER (ORDER BY {ARRIVAL_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max,
+         {window_start_sql('ts', HOUR)} AS window_start
+  FROM visits),
+k AS (
+  SELECT *, window_start + INTERVAL 1 HOUR AS window_end,
+         epoch_us(prior_max) - 60000000 - 1000 AS wm_us
+  FROM a WHERE NOT coalesce(prior_max IS NOT NULL AND window_start + INTERVAL 61 MINUTE <= prior_max, false)),
+t AS (
+  SELECT *, epoch_us(first_value(ts) OVER (PARTITION BY window_start ORDER BY {ARRIVAL_ORDER_SQL})) AS t0_us FROM k),
+f AS (
+  SELECT *, t0_us - (t0_us % 600000000) + 600000000 AS f_us, epoch_us(window_end) - 1000 AS last_us FROM t),
+r AS (
+  SELECT *, CASE WHEN wm_us IS NULL THEN f_us
+                 ELSE least(last_us, greatest(f_us, wm_us - (((wm_us % 600000000) + 600000000) % 600000000) + 600000000)) END
+            AS fire_us
+  FROM f),
+firings AS (
+  SELECT DISTINCT window_start, unnest(list_concat(
+      CASE WHEN f_us < last_us THEN range(f_us, last_us, 600000000) ELSE [] END, [last_us])) AS fire_us
+  FROM (SELECT window_start, min(f_us) AS f_us, max(last_us) AS last_us FROM f GROUP BY window_start)),
+firsts AS (SELECT window_start, "user", min(fire_us) AS fire_us FROM r GROUP BY window_start, "user")
+SELECT x.window_start, make_timestamp(x.fire_us) AS fire_time,
+       CAST((SELECT count(*) FROM firsts y WHERE y.window_start = x.window_start AND y.fire_us <= x.fire_us) AS BIGINT) AS users
+FROM firings x"""
+
+HOURLY_USERS_EARLY_RESULTS_SQL = _HOURLY_BASE_SQL
+
+_CONTROL_SQL = f"""WITH visit_msgs AS ({distinct_messages_sql('visit_lines')}),
+control_msgs AS ({distinct_messages_sql('control_lines')}),
+tagged AS (
+  SELECT v.shard, v.msg_offset, v.line, v.arrival_ts,
+         (SELECT c.line FROM control_msgs c
+          WHERE c.arrival_ts <= v.arrival_ts
+          ORDER BY c.arrival_ts DESC, c.shard DESC, c.msg_offset DESC LIMIT 1) AS control
+  FROM visit_msgs v)"""
+
+BROADCAST_LATEST_CONTROL_SQL = _CONTROL_SQL + """
+SELECT shard, msg_offset, line, control FROM tagged"""
+
+VISITS_PER_CONTROL_SETTING_SQL = _CONTROL_SQL + f"""
+SELECT {window_start_sql('arrival_ts', HOUR)} AS hour_start, control, CAST(count(*) AS BIGINT) AS visits
+FROM tagged GROUP BY ALL"""
+
+WATERMARK_MIN_OF_INPUTS_SQL = f"""WITH {VALID_VISITS_SQL}, {VALID_READINGS_SQL},
+m AS (
+  SELECT 'visit' AS source, 0 AS side, shard, msg_offset, arrival_ts, ts FROM visits
+  UNION ALL
+  SELECT 'reading', 1, shard, msg_offset, arrival_ts, ts FROM readings),
+s AS (
+  SELECT *, max(CASE WHEN side = 0 THEN ts END) OVER w AS max_v, max(CASE WHEN side = 1 THEN ts END) OVER w AS max_r
+  FROM m WINDOW w AS (ORDER BY arrival_ts, side, shard, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT source, shard, msg_offset, ts,
+       CASE WHEN max_v IS NOT NULL AND max_r IS NOT NULL THEN least(max_v, max_r) - INTERVAL 1 MINUTE END AS watermark
+FROM s"""
