@@ -22,7 +22,8 @@ from eventide.operators.transforms import iterate_until_nonpositive, parity_tag,
 from eventide.operators.windows import (complete_count_windows, count_windows, first_by_arrival,
                                         min_row_last_wins, report_line, session_aggregate, sum_and_count,
                                         truncated_mean, window_aggregate, window_apply)
-from eventide.plans.common import messages, valid_readings
+from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_READINGS_SQL, distinct_messages_sql, messages,
+                                   valid_readings, window_start_sql)
 
 KEY = ["key"]
 
@@ -376,3 +377,230 @@ def evict_after_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(*by, "fire_time",
                     (F.col("value_sum") - F.coalesce("_odd", F.lit(0)) + F.coalesce("_all", F.lit(0)))
                     .cast("long").alias("value_sum")))
+
+
+# -- the same jobs in SQL (DuckDB), used to check them ---------------------------
+
+def _kept_sql(size_us: int, delay_us: int) -> str:
+    return f"""WITH {VALID_READINGS_SQL},
+wm AS (
+  SELECT *, max(ts) OVER (ORDER BY {ARRIVAL_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - to_microseconds({delay_us}) AS watermark,
+         {window_start_sql('ts', size_us)} AS window_start
+  FROM readings),
+kept AS (
+  SELECT *, window_start + to_microseconds({size_us}) AS window_end FROM wm
+  WHERE NOT coalesce(watermark IS NOT NULL
+                     AND window_start + to_microseconds({size_us}) - INTERVAL 1 MILLISECOND <= watermark, false))"""
+
+
+_K3 = _kept_sql(3 * SECOND, 0)
+_K5 = _kept_sql(5 * SECOND, 2 * SECOND)
+_K4 = _kept_sql(4 * SECOND, 0)
+
+PARSE_READING_LINES_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT shard, msg_offset, arrival_ts, ts_ms, key, value, ts FROM readings"""
+
+EVENT_TIME_EPOCH_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT shard, msg_offset, ts_ms, ts FROM readings"""
+
+WATERMARK_BOUNDED_SQL = f"""WITH {VALID_READINGS_SQL},
+p AS (SELECT *, max(ts) OVER (ORDER BY {ARRIVAL_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM readings)
+SELECT shard, msg_offset, ts, prior_max, prior_max - INTERVAL 2 SECOND AS watermark FROM p"""
+
+WATERMARK_SEEDED_SQL = f"""WITH {VALID_READINGS_SQL},
+p AS (SELECT *, max(ts) OVER (ORDER BY {ARRIVAL_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM readings)
+SELECT shard, msg_offset, ts,
+       greatest(TIMESTAMP '{SEED}', coalesce(prior_max, TIMESTAMP '{SEED}')) - INTERVAL 2 SECOND AS watermark
+FROM p"""
+
+STATE_VALUE_SUM_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT shard, msg_offset, key,
+       CAST(sum(value) OVER (PARTITION BY key ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM readings"""
+
+RUNNING_MIN_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT shard, msg_offset, key,
+       first_value(ts_ms) OVER (PARTITION BY key ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS first_ts_ms,
+       min(value) OVER (PARTITION BY key ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS min_value
+FROM readings"""
+
+RUNNING_MIN_BY_SQL = f"""WITH {VALID_READINGS_SQL},
+b AS (
+  SELECT *, arg_min({{'v': value, 'a': arrival_ts, 's': shard, 'o': msg_offset, 't': ts_ms}},
+                    {{'v': value, 'a': arrival_ts, 's': shard, 'o': msg_offset}})
+              OVER (PARTITION BY key ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS best
+  FROM readings)
+SELECT shard, msg_offset, key, best.s AS best_shard, best.o AS best_msg_offset, best.t AS best_ts_ms,
+       best.v AS best_value
+FROM b"""
+
+PROJECT_FIELDS_SQL = f"""WITH {VALID_READINGS_SQL} SELECT key, value FROM readings"""
+
+SPLIT_SELECT_PARITY_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT shard, msg_offset, value, CASE WHEN value % 2 = 0 THEN 'EVEN' ELSE 'ODD' END AS tag FROM readings"""
+
+ITERATE_UNTIL_NONPOSITIVE_SQL = f"""WITH RECURSIVE {VALID_READINGS_SQL},
+loop(shard, msg_offset, value, n, rounds) AS (
+  SELECT shard, msg_offset, value, CAST(value AS BIGINT) - 1, CAST(1 AS BIGINT) FROM readings
+  UNION ALL
+  SELECT shard, msg_offset, value, n - 1, rounds + 1 FROM loop WHERE n > 0)
+SELECT shard, msg_offset, value, n AS result, rounds FROM loop WHERE n <= 0"""
+
+CONNECT_CO_MAP_SQL = f"""WITH {VALID_READINGS_SQL}, control_msgs AS ({distinct_messages_sql('control_lines')})
+SELECT 'reading' AS source, shard, msg_offset, 'hhhh1' || CAST(value AS VARCHAR) AS out FROM readings
+UNION ALL
+SELECT 'control', shard, msg_offset, '11111' || line FROM control_msgs"""
+
+TUMBLING_ALL_SQL = _K3 + """
+SELECT window_start, window_end, CAST(sum(value) AS BIGINT) AS value_sum, CAST(count(*) AS BIGINT) AS row_count
+FROM kept GROUP BY window_start, window_end"""
+
+TUMBLING_KEYED_SQL = _K3 + """
+SELECT key, window_start, window_end, CAST(sum(value) AS BIGINT) AS value_sum, CAST(count(*) AS BIGINT) AS row_count
+FROM kept GROUP BY key, window_start, window_end"""
+
+SLIDING_ALL_SQL = f"""WITH {VALID_READINGS_SQL},
+p AS (SELECT *, max(ts) OVER (ORDER BY {ARRIVAL_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm,
+             {window_start_sql('ts', 5 * SECOND)} AS last_start
+      FROM readings),
+pairs AS (SELECT *, last_start - INTERVAL 5 SECOND * k AS window_start FROM p, (VALUES (0), (1)) AS t(k))
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, CAST(sum(value) AS BIGINT) AS value_sum,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM pairs
+WHERE NOT coalesce(wm IS NOT NULL AND window_start + INTERVAL 10 SECOND - INTERVAL 1 MILLISECOND <= wm, false)
+GROUP BY window_start"""
+
+
+def _session_sql(ts: str) -> str:
+    return f"""WITH {VALID_READINGS_SQL},
+g AS (SELECT *, lag({ts}) OVER (PARTITION BY key ORDER BY {ts}, shard, msg_offset) AS prev FROM readings),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR {ts} - prev > INTERVAL 3 SECOND THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY key ORDER BY {ts}, shard, msg_offset) AS sid FROM g)
+SELECT key, min({ts}) AS session_start, max({ts}) + INTERVAL 3 SECOND AS session_end,
+       CAST(sum(value) AS BIGINT) AS value_sum, CAST(count(*) AS BIGINT) AS row_count
+FROM s GROUP BY key, sid"""
+
+
+SESSION_KEYED_SQL = _session_sql("ts")
+PROC_SESSION_KEYED_SQL = _session_sql("arrival_ts")
+
+
+def _proc_sql(size_us: int, slide_us: int | None, keyed: bool) -> str:
+    key = "key, " if keyed else ""
+    if slide_us:
+        src = (f"(SELECT *, {window_start_sql('arrival_ts', slide_us)} - to_microseconds({slide_us}) * k AS window_start "
+               f"FROM readings, (VALUES (0), (1)) AS t(k))")
+    else:
+        src = f"(SELECT *, {window_start_sql('arrival_ts', size_us)} AS window_start FROM readings)"
+    return f"""WITH {VALID_READINGS_SQL}
+SELECT {key}window_start, window_start + to_microseconds({size_us}) AS window_end,
+       CAST(sum(value) AS BIGINT) AS value_sum, CAST(count(*) AS BIGINT) AS row_count
+FROM {src} GROUP BY ALL"""
+
+
+PROC_TUMBLING_ALL_SQL = _proc_sql(5 * SECOND, None, False)
+PROC_TUMBLING_KEYED_SQL = _proc_sql(3 * SECOND, None, True)
+PROC_SLIDING_ALL_SQL = _proc_sql(10 * SECOND, 5 * SECOND, False)
+PROC_SLIDING_KEYED_SQL = _proc_sql(10 * SECOND, 5 * SECOND, True)
+
+COUNT_WINDOW_ALL_SQL = f"""WITH {VALID_READINGS_SQL},
+n AS (SELECT *, row_number() OVER (ORDER BY {ARRIVAL_ORDER_SQL}) AS rn FROM readings)
+SELECT CAST((rn - 1) // 5 AS BIGINT) AS window_index, CAST(sum(value) AS BIGINT) AS value_sum
+FROM n GROUP BY 1 HAVING count(*) = 5"""
+
+COUNT_WINDOW_KEYED_SQL = f"""WITH {VALID_READINGS_SQL},
+n AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY {ARRIVAL_ORDER_SQL}) AS rn FROM readings)
+SELECT key, CAST((rn - 1) // 5 AS BIGINT) AS window_index, CAST(sum(value) AS BIGINT) AS value_sum
+FROM n GROUP BY 1, 2 HAVING count(*) = 5"""
+
+WINDOW_SUM_FIRST_SQL = _K3 + f"""
+SELECT key, window_start, arg_min(ts_ms, ({ARRIVAL_ORDER_SQL})) AS first_ts_ms, CAST(sum(value) AS BIGINT) AS value_sum
+FROM kept GROUP BY key, window_start"""
+
+WINDOW_REDUCE_SQL = _K5 + """
+SELECT key, window_start, window_end, CAST(sum(value) AS BIGINT) AS value_sum FROM kept GROUP BY ALL"""
+
+WINDOW_FOLD_SQL = _K5 + """
+SELECT key, window_start, CAST(sum(value) AS BIGINT) AS total FROM kept GROUP BY ALL"""
+
+WINDOW_AVG_SQL = _K3 + """
+SELECT key, window_start, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(value) AS BIGINT) AS value_sum,
+       CAST(CAST(trunc(CAST(sum(value) AS DOUBLE) / count(*)) AS BIGINT) AS DOUBLE) AS mean
+FROM kept GROUP BY ALL"""
+
+WINDOW_MIN_ROW_SQL = _K3 + """
+SELECT key, window_start, min(value) AS value,
+       arg_max(shard, (-value, arrival_ts, shard, msg_offset)) AS shard,
+       arg_max(msg_offset, (-value, arrival_ts, shard, msg_offset)) AS msg_offset
+FROM kept GROUP BY ALL"""
+
+WINDOW_REPORT_SQL = _K3 + """
+SELECT key, window_start,
+       'Window:TimeWindow{start=' || epoch_ms(window_start) || ', end=' || epoch_ms(window_end) || '}Key:' || key
+       || ' Count:' || CAST(sum(value) AS BIGINT) AS report
+FROM kept GROUP BY key, window_start, window_end"""
+
+WINDOW_APPLY_SQL = _K5 + """
+SELECT key, window_start, window_end, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(value) AS BIGINT) AS value_sum
+FROM kept GROUP BY ALL"""
+
+WINDOW_ROWS_SQL = _K3 + """
+SELECT shard, msg_offset, key, ts, value, window_start, window_end FROM kept"""
+
+TRIGGER_ON_WATERMARK_SQL = _K3 + """
+SELECT key, window_start, window_end, CAST(sum(value) AS BIGINT) AS value_sum FROM kept
+WHERE window_end - INTERVAL 1 MILLISECOND <= (SELECT max(ts) FROM readings) GROUP BY ALL"""
+
+TRIGGER_COUNT_OR_TIME_SQL = _K3 + f"""
+, n AS (SELECT *, row_number() OVER (PARTITION BY key, window_start ORDER BY {ARRIVAL_ORDER_SQL}) AS rn FROM kept)
+SELECT key, window_start, CAST((rn - 1) // 2 AS BIGINT) AS pane_index, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(sum(value) AS BIGINT) AS value_sum
+FROM n GROUP BY ALL"""
+
+_PERIODIC_SQL = _K4 + f"""
+, t AS (SELECT *, epoch_us(first_value(ts) OVER (PARTITION BY key, window_start ORDER BY {ARRIVAL_ORDER_SQL})) AS t0
+        FROM kept),
+f AS (SELECT *, t0 - (((t0 % 2000000) + 2000000) % 2000000) + 2000000 AS f_us, epoch_us(window_end) - 1000 AS last_us,
+             epoch_us(watermark) AS wm_us FROM t),
+r AS (SELECT *, CASE WHEN wm_us IS NULL THEN f_us
+                     ELSE least(last_us, greatest(f_us, wm_us - (((wm_us % 2000000) + 2000000) % 2000000) + 2000000))
+                END AS fire_us FROM f),
+firings AS (
+  SELECT DISTINCT key, window_start, unnest(list_concat(
+      CASE WHEN f_us < last_us THEN range(f_us, last_us, 2000000) ELSE [] END, [last_us])) AS fire_us
+  FROM (SELECT key, window_start, min(f_us) AS f_us, max(last_us) AS last_us FROM f GROUP BY ALL))"""
+
+TRIGGER_PURGING_PERIODIC_SQL = _PERIODIC_SQL + """
+SELECT key, window_start, make_timestamp(fire_us) AS fire_time, CAST(sum(value) AS BIGINT) AS value_sum
+FROM r GROUP BY ALL"""
+
+TRIGGER_PERIODIC_CUMULATIVE_SQL = _PERIODIC_SQL + """
+SELECT x.key, x.window_start, make_timestamp(x.fire_us) AS fire_time,
+       CAST(coalesce((SELECT sum(value) FROM r WHERE r.key = x.key AND r.window_start = x.window_start
+                      AND r.fire_us <= x.fire_us), 0) AS BIGINT) AS value_sum
+FROM firings x"""
+
+EVICT_AFTER_CUMULATIVE_SQL = _PERIODIC_SQL + """
+SELECT x.key, x.window_start, make_timestamp(x.fire_us) AS fire_time,
+       CAST(coalesce((SELECT sum(value) FROM r WHERE r.key = x.key AND r.window_start = x.window_start
+                      AND (r.fire_us = x.fire_us OR (r.fire_us < x.fire_us AND r.value % 2 <> 0))), 0) AS BIGINT)
+         AS value_sum
+FROM firings x"""
+
+EVICT_COUNT_SQL = _K3 + f"""
+, n AS (SELECT *, row_number() OVER (PARTITION BY key, window_start ORDER BY arrival_ts DESC, shard DESC,
+                                     msg_offset DESC) AS rn FROM kept)
+SELECT key, window_start, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(value) AS BIGINT) AS value_sum
+FROM n WHERE rn <= 2 GROUP BY ALL"""
+
+EVICT_TIME_SQL = _K3 + """
+, m AS (SELECT *, max(ts) OVER (PARTITION BY key, window_start) AS max_ts FROM kept)
+SELECT key, window_start, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(value) AS BIGINT) AS value_sum
+FROM m WHERE ts > max_ts - INTERVAL 1 SECOND GROUP BY ALL"""
+
+EVICT_PREDICATE_SQL = _K3 + """
+SELECT key, window_start, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(value) AS BIGINT) AS value_sum
+FROM kept WHERE value % 2 <> 0 GROUP BY ALL"""
