@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.common import messages
+from eventide.plans.common import distinct_messages_sql, messages
 from eventide.sources.generated import cyclic, cyclic_sharded, elements, ranked_words, sequence
 
 
@@ -39,3 +39,25 @@ def source_cyclic_sharded(spark: SparkSession, base_dir: str, shards: int = 4,
     """Each of ``shards`` shards emits the word list once per round, prefixed with the shard count."""
     words = control_words(spark, base_dir)
     return cyclic_sharded(words, shards, rounds, F.lit(f"{shards}--->"))
+
+
+# -- the same jobs in SQL (DuckDB), used to check them ---------------------------
+
+_WORDS_SQL = f"""control_msgs AS ({distinct_messages_sql('control_lines')}),
+words AS (SELECT line AS word, CAST(row_number() OVER (ORDER BY line COLLATE C) - 1 AS BIGINT) AS pos
+          FROM (SELECT DISTINCT line FROM control_msgs WHERE line <> ''))"""
+
+SOURCE_ELEMENTS_SQL = f"""WITH control_msgs AS ({distinct_messages_sql('control_lines')})
+SELECT CAST(row_number() OVER (ORDER BY arrival_ts, shard, msg_offset) - 1 AS BIGINT) AS seq, line AS value
+FROM control_msgs"""
+
+SOURCE_SEQUENCE_SQL = """
+SELECT range AS value FROM range(1, (SELECT count(*) FROM (SELECT DISTINCT shard, msg_offset FROM reading_lines)) + 1)"""
+
+SOURCE_CYCLIC_SQL = f"""WITH {_WORDS_SQL}
+SELECT r.range * (SELECT count(*) FROM words) + pos AS id, word FROM words, range(10) r"""
+
+SOURCE_CYCLIC_SHARDED_SQL = f"""WITH {_WORDS_SQL}
+SELECT CAST(s.range AS INTEGER) AS shard, CAST(r.range AS INTEGER) AS round, CAST(pos AS INTEGER) AS pos,
+       '4--->' || word AS text
+FROM words, range(4) s, range(3) r"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.parsing import PARSERS, TYPED_COLUMNS, quarantine, typed
-from eventide.plans.common import parsed
+from eventide.plans.common import (VALID_AMOUNTS_SQL, VALID_ITEMS_SQL, VALID_LOGINS_SQL, VALID_READINGS_SQL,
+                                   VALID_VISITS_SQL, parsed)
 from eventide.sources.landing import read_landing
 
 
@@ -78,3 +79,26 @@ def ingest_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames).select(
         "source", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "messages", "replays",
         "null_lines", "valid", "quarantined")
+
+
+# -- the same job in SQL (DuckDB), used to check it ------------------------------
+
+def _quality_sql(table: str, valid_cte: str, valid_name: str) -> str:
+    return f"""SELECT '{table}' AS source, CAST((SELECT count(*) FROM {table}) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT shard, msg_offset FROM {table})) AS BIGINT) AS messages,
+       CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT shard, msg_offset FROM {table}))
+            AS BIGINT) AS replays,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT shard, msg_offset FROM {table} WHERE line IS NULL)) AS BIGINT)
+         AS null_lines,
+       CAST((WITH {valid_cte} SELECT count(*) FROM {valid_name}) AS BIGINT) AS valid,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT shard, msg_offset FROM {table}))
+            - (WITH {valid_cte} SELECT count(*) FROM {valid_name}) AS BIGINT) AS quarantined"""
+
+
+INGEST_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join([
+    _quality_sql("visit_lines", VALID_VISITS_SQL, "visits"),
+    _quality_sql("reading_lines", VALID_READINGS_SQL, "readings"),
+    _quality_sql("item_lines", VALID_ITEMS_SQL, "items"),
+    _quality_sql("device_lines", VALID_LOGINS_SQL, "logins"),
+    _quality_sql("amount_lines", VALID_AMOUNTS_SQL, "amounts"),
+])

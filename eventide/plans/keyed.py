@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventide.operators.ordering import ordered_scan, running_count
 from eventide.operators.running import running_distinct_count, running_distinct_list, running_total
 from eventide.operators.sketches import approx_distinct
-from eventide.plans.common import valid_amounts, valid_items, valid_logins
+from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_AMOUNTS_SQL, VALID_ITEMS_SQL, VALID_LOGINS_SQL,
+                                   valid_amounts, valid_items, valid_logins)
 
 
 def user_distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +82,64 @@ def user_item_lists(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("_pairs"))
     return lists.select("user", F.transform("_pairs", lambda x: x["v"]).alias("items")).withColumn(
         "item_count", F.size("items"))
+
+
+# -- the same jobs in SQL (DuckDB), used to check them ---------------------------
+
+PARSE_ITEM_LINES_SQL = f"""WITH {VALID_ITEMS_SQL} SELECT shard, msg_offset, arrival_ts, "user", item FROM items"""
+
+PARSE_DEVICE_LINES_SQL = f"""WITH {VALID_LOGINS_SQL}
+SELECT shard, msg_offset, arrival_ts, day, "user", device FROM logins"""
+
+PARSE_AMOUNT_LINES_SQL = f"""WITH {VALID_AMOUNTS_SQL}
+SELECT shard, msg_offset, arrival_ts, day, "user", amount FROM amounts"""
+
+USER_DISTINCT_ITEMS_SQL = f"""WITH {VALID_ITEMS_SQL},
+f AS (SELECT *, row_number() OVER (PARTITION BY "user", item ORDER BY {ARRIVAL_ORDER_SQL}) = 1 AS is_first FROM items)
+SELECT shard, msg_offset, "user",
+       list(item ORDER BY arrival_ts, shard, msg_offset) FILTER (WHERE is_first)
+         OVER (PARTITION BY "user" ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS items
+FROM f"""
+
+RUNNING_REDUCE_SQL = f"""WITH {VALID_ITEMS_SQL}
+SELECT shard, msg_offset, item,
+       CAST(count(*) OVER (PARTITION BY item ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM items"""
+
+DAILY_DISTINCT_USERS_SQL = f"""WITH {VALID_LOGINS_SQL},
+v AS (SELECT *, row_number() OVER (PARTITION BY day, "user" ORDER BY {ARRIVAL_ORDER_SQL}) AS visits FROM logins)
+SELECT shard, msg_offset, day, "user",
+       CAST(sum(CASE WHEN visits = 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY day ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS BIGINT) AS users,
+       CAST(visits AS BIGINT) AS visits
+FROM v"""
+
+DAILY_USERS_UPSERT_SQL = f"""WITH {VALID_LOGINS_SQL}
+SELECT day, CAST(count(*) AS BIGINT) AS logins, CAST(count(DISTINCT "user") AS BIGINT) AS users,
+       CAST(count(DISTINCT device) AS BIGINT) AS devices
+FROM logins GROUP BY day"""
+
+DAILY_RUNNING_TOTAL_SQL = f"""WITH {VALID_AMOUNTS_SQL}
+SELECT shard, msg_offset, day, amount,
+       CAST(sum(amount) OVER (PARTITION BY day ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM amounts"""
+
+RUNNING_SUM_COMPOSITE_KEY_SQL = f"""WITH {VALID_AMOUNTS_SQL}
+SELECT shard, msg_offset, day, "user", amount,
+       CAST(sum(amount) OVER (PARTITION BY day, "user" ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS total
+FROM amounts"""
+
+RUNNING_SUM_BY_FIELD_SQL = f"""WITH {VALID_AMOUNTS_SQL}
+SELECT shard, msg_offset, "user", amount,
+       CAST(sum(amount) OVER (PARTITION BY "user" ORDER BY {ARRIVAL_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS total
+FROM amounts"""
+
+DAILY_TOTALS_UPSERT_SQL = f"""WITH {VALID_AMOUNTS_SQL}
+SELECT day, CAST(count(*) AS BIGINT) AS records, CAST(sum(amount) AS BIGINT) AS total FROM amounts GROUP BY day"""
+
+USER_ITEM_LISTS_UPSERT_SQL = f"""WITH {VALID_ITEMS_SQL},
+firsts AS (SELECT "user", item, min((arrival_ts, shard, msg_offset)) AS o FROM items GROUP BY ALL)
+SELECT "user", list(item ORDER BY o) AS items, CAST(count(*) AS INTEGER) AS item_count FROM firsts GROUP BY "user"
+"""

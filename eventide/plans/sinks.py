@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans.common import messages
+from eventide.plans.common import distinct_messages_sql, messages
 from eventide.plans.text import labeled_lines
 from eventide.sinks.buffered import full_groups
 from eventide.sinks.text import write_lines_by_day
@@ -19,3 +19,11 @@ def sink_buffered_groups(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
 def write_labeled_lines(spark: SparkSession, base_dir: str, out_path: str, label: str = "text") -> None:
     """Write each text message as ``label> line`` into text files partitioned by arrival day."""
     write_lines_by_day(labeled_lines(messages(spark, base_dir, "text_lines"), label), out_path)
+
+
+# -- the same jobs in SQL (DuckDB), used to check them ---------------------------
+
+SINK_BUFFERED_GROUPS_SQL = f"""WITH m AS ({distinct_messages_sql('reading_lines')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY shard ORDER BY msg_offset) - 1 AS i,
+             count(*) OVER (PARTITION BY shard) AS n FROM m)
+SELECT shard, msg_offset, CAST(i // 10 AS BIGINT) AS group_index, line FROM r WHERE i // 10 < n // 10"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import split_tokens
 from eventide.operators.ordering import ordered_scan, running_count
 from eventide.operators.transforms import filter_prefix, map_upper, tag_with_shard
-from eventide.plans.common import messages
+from eventide.plans.common import distinct_messages_sql, messages
 from eventide.sources.landing import read_landing
 
 TOKEN_ORDER = ["arrival_ts", "shard", "msg_offset", "pos"]
@@ -83,3 +83,49 @@ def labeled_lines(msgs: DataFrame, label: str = "text") -> DataFrame:
 def sink_labeled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labeled lines, as written by ``eventide.sinks.text.write_lines_by_day``."""
     return labeled_lines(text_messages(spark, base_dir))
+
+
+# -- the same jobs in SQL (DuckDB), used to check them ---------------------------
+# DuckDB's upper() keeps 'ß' (U+00DF) as is, where the full mapping gives 'SS',
+# so the statements spell that mapping out.
+
+_TEXT = f"text_msgs AS ({distinct_messages_sql('text_lines')})"
+_UPPER = "upper(replace({0}, 'ß', 'ss'))"
+
+_TOKENS_SQL = f"""WITH {_TEXT},
+stripped AS (
+  SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []
+                 ELSE string_split(rtrim(line, ' '), ' ') END AS parts
+  FROM text_msgs),
+tokens AS (
+  SELECT shard, msg_offset, arrival_ts, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS pos, unnest(parts) AS word
+  FROM stripped)"""
+
+MAP_UPPER_SQL = f"""WITH {_TEXT} SELECT shard, msg_offset, {_UPPER.format('line')} AS upper FROM text_msgs"""
+
+MAP_PARTITION_TAG_SQL = f"""WITH {_TEXT}
+SELECT shard, msg_offset, CAST(shard AS VARCHAR) || ':' || {_UPPER.format('line')} AS tagged FROM text_msgs"""
+
+FLAT_MAP_WORDS_SQL = _TOKENS_SQL + f"""
+SELECT shard, msg_offset, pos, {_UPPER.format('word')} AS word FROM tokens"""
+
+FILTER_PREFIX_SQL = f"""WITH {_TEXT} SELECT shard, msg_offset, line FROM text_msgs WHERE starts_with(line, 'A')"""
+
+RUNNING_WORD_COUNT_SQL = _TOKENS_SQL + """
+SELECT shard, msg_offset, pos, word,
+       CAST(count(*) OVER (PARTITION BY word ORDER BY arrival_ts, shard, msg_offset, pos ROWS UNBOUNDED PRECEDING)
+            AS BIGINT) AS count
+FROM tokens"""
+
+RUNNING_FOLD_SQL = RUNNING_WORD_COUNT_SQL
+
+WORD_COUNT_TOTALS_SQL = _TOKENS_SQL + """
+SELECT word, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY word"""
+
+UNION_ALL_SQL = """
+SELECT 'text' AS source, shard, msg_offset, timezone('UTC', arrival_ts) AS arrival_ts, line FROM text_lines
+UNION ALL
+SELECT 'control', shard, msg_offset, timezone('UTC', arrival_ts), line FROM control_lines"""
+
+SINK_LABELED_LINES_SQL = f"""WITH {_TEXT}
+SELECT shard, msg_offset, CAST(arrival_ts AS DATE) AS day, 'text> ' || line AS out_line FROM text_msgs"""
