@@ -4,48 +4,45 @@ Stream semantics make many results depend on arrival order: the watermark in
 force before a row is the running maximum of all earlier event times, a count
 window numbers rows globally, a rolling aggregate emits the aggregate so far
 for the row's key. ``Window.orderBy`` without ``partitionBy`` would send the
-whole table to one task, and ``Window.partitionBy(key)`` sends one hot key
-to one task. ``ordered_scan`` instead runs a segmented prefix scan:
-
-1. range-partition the rows on ``(*by, *order)`` into balanced buckets; the
-   full sort key is unique, so even a key holding a third of all rows is
-   split over many buckets;
-2. summarise each bucket: one partial aggregate per (bucket, key) run, from
-   which only each bucket's first and last key matter (at most 2 rows per
-   bucket);
-3. combine the summaries of earlier buckets into a carry-in per bucket with a
-   window over that tiny table (at most one row per bucket, so its size is
-   bounded by the bucket count and it is broadcast);
-4. scan each bucket's rows, sorted in place, with vectorised cumulative
-   operations (pandas over Arrow batches), starting from the carry-in.
-
-The in-bucket scan sits directly on the range exchange and is opaque to the
-optimizer, so the summary and the final join see the identical exchange and
-Spark reuses it: the shuffle runs once and the bucket ids on both sides agree.
-Exchange reuse needs a deterministic input plan; a non-deterministic input is
-first checkpointed (to ``spark.checkpoint.dir``), which fixes its rows.
-Shuffle volume is one pass over the data; the summary and carry tables are
-tiny.
+whole table to one task, and ``Window.partitionBy(key)`` sends a hot key to
+one task. ``ordered_scan`` runs a segmented prefix scan instead:
+
+1. **Bucket.** A sample of the sort key ``(*by, *order)`` gives ``B - 1``
+   boundary values (at most ``SAMPLE_PER_BUCKET * B`` sampled keys are
+   sorted, and only the ``B - 1`` boundaries reach the driver: a bound set by
+   the bucket count, not the data). Each row's bucket is the number of
+   boundaries at or below its key, found by a binary search in a JVM
+   expression. Buckets are contiguous ranges of the full sort key, which is
+   unique, so a key holding a third of all rows still spreads over about a
+   third of the buckets.
+2. **Scan in place.** Rows are hash-partitioned on the bucket and a window
+   ``partitionBy(bucket, *by).orderBy(*order)`` computes each bucket's local
+   running values (one shuffle, a codegen'd window that spills like any sort).
+3. **Carry in.** A per-(bucket, key) partial aggregate (map-side combined)
+   keeps only each bucket's first and last key, at most two rows per bucket;
+   a window over that tiny table accumulates, for each bucket, what earlier
+   buckets contribute to its first key. The result has at most one row per
+   bucket and is broadcast.
+4. **Combine** the carry with the local values, in JVM expressions.
+
+Bucket ids are a pure function of the data and the literal boundaries, so the
+result is the same however often Spark recomputes a part of the plan (after a
+lost executor, say) and wherever the scan sits inside a larger query.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterator, Sequence
+from typing import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide import ARRIVAL_ORDER
-from eventide.session import checkpoint_folder, default_parallelism
+from eventide.session import default_parallelism
 
 KINDS = ("max", "min", "sum", "count", "first", "last", "collect")
-_LONG_MIN = np.iinfo(np.int64).min
-_LONG_MAX = np.iinfo(np.int64).max
+SAMPLE_PER_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -98,24 +95,75 @@ def running_collect(name, expr, inclusive=True):
 
 
 # ---------------------------------------------------------------------------
-# Spark side: buckets, summaries and carry-in
+# buckets
 
 
-def is_deterministic(df: DataFrame) -> bool:
-    """Whether recomputing ``df`` always yields the same rows (needed for exchange reuse)."""
-    try:
-        return bool(df._jdf.queryExecution().analyzed().deterministic())
-    except Exception:
-        return False
+def sample_boundaries(df: DataFrame, sort_cols: Sequence[str], buckets: int, seed: int = 7) -> list[tuple]:
+    """Up to ``buckets - 1`` sort-key values splitting ``df`` into ranges of similar size.
+
+    One pass counts the rows and one takes a Bernoulli sample of about
+    ``SAMPLE_PER_BUCKET`` keys per bucket; the sample is ranked in Spark and
+    only the chosen boundaries are collected.
+    """
+    if buckets <= 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+    keys = df.select(*sort_cols).sample(False, fraction, seed)
+    expected = max(1, int(total * fraction))
+    step = max(1, expected // buckets)
+    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
+    picked = (keys.withColumn("_i", F.row_number().over(w))
+              .filter((F.col("_i") % step) == 0).orderBy("_i").limit(buckets - 1))
+    return [tuple(r[c] for c in sort_cols) for r in picked.collect()]
+
+
+def bucket_of(sort_cols: Sequence[str], boundaries: list[tuple], types) -> Column:
+    """Number of boundaries at or below the row's sort key (binary search, O(log B) per row)."""
+    if not boundaries:
+        return F.lit(0)
+    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(sort_cols)])
+    bounds = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))])
+                       for b in boundaries])
+    m = len(boundaries)
+    init = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = ((lo + hi + 1) / 2).cast("int")
+        go_up = F.element_at(bounds, F.greatest(mid, F.lit(1))) <= key
+        return F.when(lo >= hi, acc).otherwise(
+            F.when(go_up, F.struct(mid.alias("lo"), hi.alias("hi")))
+            .otherwise(F.struct(lo.alias("lo"), (mid - 1).alias("hi"))))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(m.bit_length())), init, step)["lo"]
 
 
-def _kind_is_numeric(kind: str, dtype: T.DataType) -> bool:
-    return kind in ("max", "min", "sum", "count") or (
-        kind in ("first", "last") and isinstance(dtype, (T.IntegralType, T.TimestampType,
-                                                          T.DateType, T.BooleanType)))
+# ---------------------------------------------------------------------------
+# aggregates
 
 
-def _summary_agg(kind: str, c: Column, order_struct: Column) -> Column:
+def _local(kind: str, c: Column, w) -> Column:
+    if kind == "max":
+        return F.max(c).over(w)
+    if kind == "min":
+        return F.min(c).over(w)
+    if kind == "sum":
+        return F.sum(c).over(w)
+    if kind == "count":
+        return F.count(c).over(w)
+    if kind == "first":
+        return F.first(c, ignorenulls=True).over(w)
+    if kind == "last":
+        return F.last(c, ignorenulls=True).over(w)
+    if kind == "collect":
+        return F.collect_list(c).over(w)
+    raise ValueError(kind)
+
+
+def _summary(kind: str, c: Column, order_struct: Column) -> Column:
     if kind == "max":
         return F.max(c)
     if kind == "min":
@@ -135,8 +183,7 @@ def _summary_agg(kind: str, c: Column, order_struct: Column) -> Column:
     raise ValueError(kind)
 
 
-def _carry_agg(kind: str, col: str, w) -> Column:
-    c = F.col(col)
+def _carry(kind: str, c: Column, w) -> Column:
     if kind == "max":
         return F.max(c).over(w)
     if kind == "min":
@@ -152,10 +199,7 @@ def _carry_agg(kind: str, col: str, w) -> Column:
     raise ValueError(kind)
 
 
-def _combine(kind: str, inclusive: bool, carry: Column, local_incl: Column,
-             local_excl: Column) -> Column:
-    """Carry-in from earlier buckets combined with the in-bucket running value."""
-    local = local_incl if inclusive else local_excl
+def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "max":
         return F.greatest(carry, local)
     if kind == "min":
@@ -171,75 +215,38 @@ def _combine(kind: str, inclusive: bool, carry: Column, local_incl: Column,
     raise ValueError(kind)
 
 
+# ---------------------------------------------------------------------------
+# the scan
+
+
 def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
                  order: Sequence[str] = ARRIVAL_ORDER, buckets: int | None = None) -> DataFrame:
     """Add one column per ``Scan``: the running aggregate along ``order`` within ``by``.
 
     ``order`` must be unique within ``by`` for the result to be deterministic
     (ties are broken arbitrarily otherwise). Rows keep all their columns.
+    Sampling the bucket boundaries runs two small jobs when this is called.
     """
     for s in scans:
         if s.kind not in KINDS:
             raise ValueError(f"unknown scan kind {s.kind!r}")
-    spark = df.sparkSession
-    n_buckets = buckets or default_parallelism(spark)
-    by = list(by)
-    order = list(order)
+    n_buckets = buckets or default_parallelism(df.sparkSession)
+    by, order = list(by), list(order)
     key_cols = by if by else ["_k"]
+    sort_cols = key_cols + order
     base_cols = df.columns
-    sort_cols = [F.col(c).asc_nulls_first() for c in key_cols + order]
 
-    if not is_deterministic(df):
-        checkpoint_folder(spark)
-        df = df.checkpoint(eager=True)
     work = df if by else df.withColumn("_k", F.lit(0))
     for i, s in enumerate(scans):
         work = work.withColumn(f"_in{i}", s.column())
-    in_types = {i: work.schema[f"_in{i}"].dataType for i in range(len(scans))}
-    numeric = {}
-    for i, s in enumerate(scans):
-        dtype = in_types[i]
-        numeric[i] = s.kind != "collect" and _kind_is_numeric(s.kind, dtype)
-        c = F.col(f"_in{i}")
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            c = F.unix_micros(c.cast("timestamp"))
-        elif isinstance(dtype, T.DateType):
-            c = F.unix_date(c).cast("long")
-        elif numeric[i]:
-            c = c.cast("long")
-        work = work.withColumn(f"_in{i}", c)
-        if numeric[i]:
-            # Numeric inputs travel as non-null longs plus a presence flag: Arrow
-            # would otherwise turn nullable longs into doubles on the Python side.
-            work = (work.withColumn(f"_nn{i}", F.col(f"_in{i}").isNotNull())
-                    .withColumn(f"_in{i}", F.coalesce(F.col(f"_in{i}"), F.lit(0)).cast("long")))
-
-    # One range exchange; the opaque in-bucket scan sits directly on top of it,
-    # so every branch below shares (reuses) the identical exchange.
-    ranged = (work.repartitionByRange(n_buckets, *sort_cols)
-              .withColumn("_bucket", F.lit(0))
-              .sortWithinPartitions(*sort_cols))
-    out_fields = list(ranged.schema.fields)
-    plan = []
-    for i, s in enumerate(scans):
-        if s.kind in ("sum", "count") or numeric[i]:
-            out_t = T.LongType()
-        elif s.kind == "collect":
-            out_t = T.ArrayType(ranged.schema[f"_in{i}"].dataType)
-        else:
-            out_t = ranged.schema[f"_in{i}"].dataType
-        plan.append((s.kind, numeric[i]))
-        out_fields += [T.StructField(f"_l{i}", out_t), T.StructField(f"_le{i}", out_t)]
-    local = ranged.mapInPandas(_make_scanner(key_cols, plan, [f.name for f in out_fields]),
-                               T.StructType(out_fields))
-
-    # Per (bucket, key) summaries; only each bucket's first and last key matter.
+    types = [work.schema[c].dataType for c in sort_cols]
+    boundaries = sample_boundaries(work.select(*sort_cols), sort_cols, n_buckets)
+    work = work.withColumn("_bucket", bucket_of(sort_cols, boundaries, types))
+
+    # Carry-in per bucket: what earlier buckets hold for the bucket's first key.
     order_struct = F.struct(*[F.col(c) for c in order])
-    aggs = []
-    for i, s in enumerate(scans):
-        src = F.when(F.col(f"_nn{i}"), F.col(f"_in{i}")) if numeric[i] else F.col(f"_in{i}")
-        aggs.append(_summary_agg(s.kind, src, order_struct).alias(f"_a{i}"))
-    runs = local.groupBy("_bucket", *key_cols).agg(*aggs)
+    runs = work.groupBy("_bucket", *key_cols).agg(
+        *[_summary(s.kind, F.col(f"_in{i}"), order_struct).alias(f"_a{i}") for i, s in enumerate(scans)])
     wb = Window.partitionBy("_bucket")
     runs = (runs.withColumn("_kk", F.struct(*[F.col(c) for c in key_cols]))
             .withColumn("_is_first", F.col("_kk").eqNullSafe(F.min("_kk").over(wb)))
@@ -249,200 +256,33 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
     probes = runs.filter("_is_first").select("_bucket", *key_cols).withColumn("_tag", F.lit(0))
     for i in range(len(scans)):
         probes = probes.withColumn(f"_a{i}", F.lit(None).cast(tails.schema[f"_a{i}"].dataType))
-    wk = (Window.partitionBy(*key_cols).orderBy("_bucket", "_tag")
-          .rowsBetween(Window.unboundedPreceding, -1))
+    wk = Window.partitionBy(*key_cols).orderBy("_bucket", "_tag").rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.unionByName(probes).select(
-        "_bucket", *key_cols, "_tag", F.sum(F.col("_tag")).over(wk).alias("_ntails"),
-        *[_carry_agg(s.kind, f"_a{i}", wk).alias(f"_c{i}") for i, s in enumerate(scans)])
-    # At most one row per bucket: its size is bounded by the bucket count.
+        "_bucket", *key_cols, "_tag", F.sum("_tag").over(wk).alias("_ntails"),
+        *[_carry(s.kind, F.col(f"_a{i}"), wk).alias(f"_c{i}") for i, s in enumerate(scans)])
+    # At most one row per bucket, so its size is bounded by the bucket count.
     carry = (carry.filter((F.col("_tag") == 0) & (F.col("_ntails") > 0))
              .select(F.col("_bucket").alias("_cb"), *[F.col(c).alias(f"_ck_{c}") for c in key_cols],
                      *[f"_c{i}" for i in range(len(scans))]))
 
+    # Local running values: one shuffle on the bucket, then a window per (bucket, key).
+    spread = work.repartition(n_buckets, "_bucket")
+    incl = Window.partitionBy("_bucket", *key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    excl = Window.partitionBy("_bucket", *key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = spread.select("*", *[_local(s.kind, F.col(f"_in{i}"), incl if s.inclusive else excl).alias(f"_l{i}")
+                                 for i, s in enumerate(scans)])
+
     cond = F.col("_bucket") == F.col("_cb")
     for c in key_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_ck_{c}"))
     joined = local.join(F.broadcast(carry), cond, "left")
-
-    result = joined
+    out = []
     for i, s in enumerate(scans):
         carry_c = F.col(f"_c{i}")
         if s.kind == "collect":
             carry_c = F.coalesce(carry_c, F.array().cast(joined.schema[f"_l{i}"].dataType))
-        col = _combine(s.kind, s.inclusive, carry_c, F.col(f"_l{i}"), F.col(f"_le{i}"))
-        dtype = in_types[i]
+        col = _combine(s.kind, carry_c, F.col(f"_l{i}"))
         if s.kind in ("max", "min", "first", "last"):
-            if isinstance(dtype, T.TimestampType):
-                col = F.timestamp_micros(col)
-            elif isinstance(dtype, T.TimestampNTZType):
-                col = F.timestamp_micros(col).cast("timestamp_ntz")
-            elif isinstance(dtype, T.DateType):
-                col = F.date_from_unix_date(col.cast("int"))
-            elif isinstance(dtype, (T.IntegralType, T.BooleanType)):
-                col = col.cast(dtype)
-        result = result.withColumn(s.name, col)
-    return result.select(*base_cols, *[s.name for s in scans])
-
-
-# ---------------------------------------------------------------------------
-# Python side: the in-bucket scan
-
-
-def _same_as_previous(frame: pd.DataFrame, key_cols: list[str]) -> np.ndarray:
-    """True where the row's key equals the previous row's key (nulls equal)."""
-    same = np.ones(len(frame), dtype=bool)
-    for c in key_cols:
-        s = frame[c]
-        prev = s.shift(1)
-        eq = (s == prev).to_numpy(dtype=bool, na_value=False) | (s.isna() & prev.isna()).to_numpy()
-        same &= eq
-    if len(frame):
-        same[0] = False
-    return same
-
-
-def _make_scanner(key_cols: list[str], plan: list[tuple[str, bool]], out_names: list[str]):
-    """In-bucket scan: inclusive and exclusive running values per key run, no carry-in."""
-    n = len(plan)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The bucket is the range partition this task reads; it is set here, inside
-        # the opaque scan, so the plan stays deterministic for exchange reuse.
-        bucket = TaskContext.get().partitionId()
-        prev_key = None
-        prev_state: list = [None] * n  # inclusive state of the previous batch's last key
-        for pdf in batches:
-            m = len(pdf)
-            if m == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            same = _same_as_previous(pdf, key_cols)
-            cont = False
-            if prev_key is not None:
-                cont = _keys_equal(tuple(pdf[c].iloc[0] for c in key_cols), prev_key)
-            run = np.cumsum(~same)  # 1-based run id within the batch
-            first_run = run == 1
-            no_base = np.zeros(m, dtype=bool)
-            for i, (kind, numeric) in enumerate(plan):
-                if numeric:
-                    vals = pdf[f"_in{i}"].to_numpy(dtype=np.int64)
-                    present = pdf[f"_nn{i}"].to_numpy(dtype=bool)
-                    base_v = np.zeros(m, dtype=np.int64)
-                    base_p = no_base.copy()
-                    if cont:
-                        pv, pp = prev_state[i]
-                        base_v[first_run] = pv
-                        base_p[first_run] = pp
-                    incl_v, incl_p = _numeric_scan(kind, vals, present, run, base_v, base_p)
-                    excl_v, excl_p = _exclusive(incl_v, incl_p, run, base_v, base_p)
-                    pdf[f"_l{i}"] = _nullable_long(incl_v, incl_p)
-                    pdf[f"_le{i}"] = _nullable_long(excl_v, excl_p)
-                    prev_state[i] = (incl_v[-1], bool(incl_p[-1]))
-                else:
-                    vals = pdf[f"_in{i}"].tolist()
-                    incl, excl, last_state = _object_scan(kind, vals, run,
-                                                          prev_state[i] if cont else None)
-                    pdf[f"_l{i}"] = incl
-                    pdf[f"_le{i}"] = excl
-                    prev_state[i] = last_state
-            prev_key = tuple(pdf[c].iloc[-1] for c in key_cols)
-            pdf["_bucket"] = np.int32(bucket)
-            yield pdf[out_names]
-
-    return scan
-
-
-def _nullable_long(values: np.ndarray, present: np.ndarray) -> pd.arrays.IntegerArray:
-    return pd.arrays.IntegerArray(np.where(present, values, 0).astype(np.int64), ~present)
-
-
-def _keys_equal(a: tuple, b: tuple) -> bool:
-    for x, y in zip(a, b):
-        xn = x is None or (isinstance(x, float) and np.isnan(x))
-        yn = y is None or (isinstance(y, float) and np.isnan(y))
-        if xn or yn:
-            if not (xn and yn):
-                return False
-        elif x != y:
-            return False
-    return True
-
-
-def _numeric_scan(kind, vals, present, run, base_v, base_p):
-    """Inclusive running aggregate per run, combined with a per-row base state."""
-    s = pd.Series(vals)
-    g = pd.Series(run)
-    if kind == "max":
-        x = pd.Series(np.where(present, vals, _LONG_MIN))
-        local = x.groupby(g).cummax().to_numpy()
-        lp = pd.Series(present).groupby(g).cummax().to_numpy().astype(bool)
-        v = np.where(base_p & lp, np.maximum(base_v, local), np.where(lp, local, base_v))
-        return v, lp | base_p
-    if kind == "min":
-        x = pd.Series(np.where(present, vals, _LONG_MAX))
-        local = x.groupby(g).cummin().to_numpy()
-        lp = pd.Series(present).groupby(g).cummax().to_numpy().astype(bool)
-        v = np.where(base_p & lp, np.minimum(base_v, local), np.where(lp, local, base_v))
-        return v, lp | base_p
-    if kind in ("sum", "count"):
-        x = np.where(present, vals if kind == "sum" else 1, 0).astype(np.int64)
-        local = pd.Series(x).groupby(g).cumsum().to_numpy()
-        v = local + np.where(base_p, base_v, 0)
-        return v, np.ones(len(vals), dtype=bool)
-    if kind == "first":
-        pres = pd.Series(present)
-        nth = pres.astype(np.int64).groupby(g).cumsum()
-        marker = s.where(pres & (nth == 1))
-        local = marker.groupby(g).ffill()
-        lp = local.notna().to_numpy()
-        local_v = local.fillna(0).to_numpy(dtype=np.int64)
-        v = np.where(base_p, base_v, local_v)
-        return v, base_p | lp
-    if kind == "last":
-        local = s.where(pd.Series(present)).groupby(g).ffill()
-        lp = local.notna().to_numpy()
-        local_v = local.fillna(0).to_numpy(dtype=np.int64)
-        v = np.where(lp, local_v, base_v)
-        return v, lp | base_p
-    raise ValueError(kind)
-
-
-def _exclusive(incl_v, incl_p, run, base_v, base_p):
-    """Shift an inclusive scan by one row within each run; a run's first row gets its base."""
-    m = len(incl_v)
-    out_v = np.empty(m, dtype=np.int64)
-    out_p = np.empty(m, dtype=bool)
-    out_v[1:] = incl_v[:-1]
-    out_p[1:] = incl_p[:-1]
-    starts = np.ones(m, dtype=bool)
-    starts[1:] = run[1:] != run[:-1]
-    out_v[starts] = base_v[starts]
-    out_p[starts] = base_p[starts]
-    return out_v, out_p
-
-
-def _object_scan(kind, vals, run, cont_state):
-    """Running first/last/collect over arbitrary values (strings, arrays)."""
-    m = len(vals)
-    incl = [None] * m
-    excl = [None] * m
-    state = None
-    current_run = None
-    for j, v in enumerate(vals):
-        if run[j] != current_run:
-            current_run = run[j]
-            if cont_state is not None and run[j] == 1:
-                state = cont_state
-            else:
-                state = [] if kind == "collect" else None
-        before = state
-        if v is not None and not (isinstance(v, float) and np.isnan(v)):
-            if kind == "first":
-                state = v if state is None else state
-            elif kind == "last":
-                state = v
-            else:
-                state = before + [v]
-        incl[j] = state
-        excl[j] = before
-    return incl, excl, state
+            col = col.cast(joined.schema[f"_in{i}"].dataType)
+        out.append(col.alias(s.name))
+    return joined.select(*base_cols, *out)
