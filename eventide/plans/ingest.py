@@ -102,3 +102,7 @@ INGEST_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join([
     _quality_sql("device_lines", VALID_LOGINS_SQL, "logins"),
     _quality_sql("amount_lines", VALID_AMOUNTS_SQL, "amounts"),
 ])
+
+INGEST_TOPIC_MESSAGES_SQL = """
+SELECT shard, msg_offset, timezone('UTC', max(arrival_ts)) AS arrival_ts, max(line) AS value
+FROM visit_lines GROUP BY shard, msg_offset"""

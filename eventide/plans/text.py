@@ -129,3 +129,7 @@ SELECT 'control', shard, msg_offset, timezone('UTC', arrival_ts), line FROM cont
 
 SINK_LABELED_LINES_SQL = f"""WITH {_TEXT}
 SELECT shard, msg_offset, CAST(arrival_ts AS DATE) AS day, 'text> ' || line AS out_line FROM text_msgs"""
+
+LAND_TEXT_STREAM_SQL = f"""WITH {_TEXT} SELECT shard, msg_offset, line FROM text_msgs"""
+
+READ_TEXT_FILE_SQL = f"""WITH {_TEXT} SELECT line FROM text_msgs"""
