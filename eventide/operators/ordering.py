@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide import ARRIVAL_ORDER
-from eventide.session import default_parallelism
+from eventide.session import checkpoint_folder, default_parallelism
 
 KINDS = ("max", "min", "sum", "count", "first", "last", "collect")
 SAMPLE_PER_BUCKET = 64
@@ -220,7 +220,8 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
-                 order: Sequence[str] = ARRIVAL_ORDER, buckets: int | None = None) -> DataFrame:
+                 order: Sequence[str] = ARRIVAL_ORDER, buckets: int | None = None,
+                 materialize: bool = True) -> DataFrame:
     """Add one column per ``Scan``: the running aggregate along ``order`` within ``by``.
 
     ``order`` must be unique within ``by`` for the result to be deterministic
@@ -240,6 +241,10 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
     for i, s in enumerate(scans):
         work = work.withColumn(f"_in{i}", s.column())
     types = [work.schema[c].dataType for c in sort_cols]
+    if materialize and checkpoint_folder(df.sparkSession, required=False):
+        # Sampling and the scan both read the input; write it once to the shared
+        # checkpoint folder instead of recomputing its lineage (scans, shuffles) twice.
+        work = work.checkpoint(eager=True)
     boundaries = sample_boundaries(work.select(*sort_cols), sort_cols, n_buckets)
     work = work.withColumn("_bucket", bucket_of(sort_cols, boundaries, types))
 
