@@ -8,8 +8,6 @@ valid plus quarantined rows always equal the input messages.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +18,6 @@ from eventide.functions.text import field, split_keep_all
 ENVELOPE = ["shard", "msg_offset", "arrival_ts"]
 
 
-@dataclass(frozen=True)
-class LineFormat:
-    """A landing table's line format: how to type it and which columns it yields."""
-
-    name: str
-    columns: tuple[str, ...]
-
-    def parse(self, df: DataFrame) -> DataFrame:
-        return PARSERS[self.name](df)
-
-
 def _nonempty(c):
     return c.isNotNull() & (c != "")
 

@@ -117,3 +117,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def select_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return df.select(*fields)
+
+
+def map_with_resources(df: DataFrame, open_fn: Callable[[], object], fn, schema,
+                       close_fn: Callable[[object], None] | None = None) -> DataFrame:
+    """Apply ``fn(resource, batch) -> batch`` to Arrow batches of pandas rows.
+
+    ``open_fn`` runs once per task before the first batch (a connection, a
+    model, a lookup table) and ``close_fn`` once after the last, even when a
+    batch fails. Use it only for per-row work that has no built-in column
+    expression: the rows cross into Python.
+    """
+    def run(batches):
+        resource = open_fn()
+        try:
+            for batch in batches:
+                yield fn(resource, batch)
+        finally:
+            if close_fn is not None:
+                close_fn(resource)
+
+    return df.mapInPandas(run, schema)

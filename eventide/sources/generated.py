@@ -61,3 +61,23 @@ def cyclic_sharded(words: DataFrame, shards: int, rounds: int, prefix: Column) -
             .select("*", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
             .select(F.col("shard").cast("int"), F.col("round").cast("int"), F.col("pos").cast("int"),
                     F.concat(prefix, F.col("word")).alias("text")))
+
+
+def shard_counter(spark: SparkSession, shards: int, per_shard: int) -> DataFrame:
+    """Each shard counts 0, 1, 2, ... : ``per_shard`` values per shard, generated in parallel."""
+    ids = spark.range(0, shards * per_shard)
+    return ids.select((F.col("id") % shards).cast("int").alias("shard"),
+                      F.floor(F.col("id") / shards).cast("long").alias("count"))
+
+
+def shard_counter_stream(spark: SparkSession, shards: int, rows_per_batch: int) -> DataFrame:
+    """The same counters as an unbounded stream that resumes where it stopped.
+
+    The micro-batch rate source numbers rows without gaps and keeps its
+    position in the query's checkpoint, so a restarted query continues each
+    shard's count from its saved offset instead of starting again at 0.
+    """
+    rows = (spark.readStream.format("rate-micro-batch")
+            .option("rowsPerBatch", str(rows_per_batch)).option("numPartitions", str(shards)).load())
+    return rows.select((F.col("value") % shards).cast("int").alias("shard"),
+                       F.floor(F.col("value") / shards).cast("long").alias("count"))

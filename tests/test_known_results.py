@@ -126,20 +126,20 @@ def test_unkeyed_windows_and_watermark_rules(spark):
 
 
 def test_distinct_items_in_first_seen_order(spark):
-    rows = [("user1", "spark"), ("user2", "flink"), ("user1", "hive"), ("user2", "java"), ("user1", "spark"),
-            ("user2", "hive")]
+    rows = [("user1", "alpha"), ("user2", "beta"), ("user1", "gamma"), ("user2", "delta"), ("user1", "alpha"),
+            ("user2", "gamma")]
     df = arrivals(spark, rows, "user string, item string")
     out = running.running_distinct_list(df, ["user"], "item").orderBy("msg_offset").collect()
-    assert [r["items"] for r in out] == [["spark"], ["flink"], ["spark", "hive"], ["flink", "java"],
-                                         ["spark", "hive"], ["flink", "java", "hive"]]
+    assert [r["items"] for r in out] == [["alpha"], ["beta"], ["alpha", "gamma"], ["beta", "delta"],
+                                         ["alpha", "gamma"], ["beta", "delta", "gamma"]]
 
 
 def test_distinct_items_prefixes_stay_distinct(spark):
     # made-up item names: one is a prefix of the other, one has a trailing space
-    df = arrivals(spark, [("u", "javascript"), ("u", "java"), ("u", "java "), ("u", "java")],
+    df = arrivals(spark, [("u", "dorzimar"), ("u", "dorzi"), ("u", "dorzi "), ("u", "dorzi")],
                   "user string, item string")
     out = running.running_distinct_list(df, ["user"], "item").orderBy("msg_offset").collect()
-    assert out[-1]["items"] == ["javascript", "java", "java "]
+    assert out[-1]["items"] == ["dorzimar", "dorzi", "dorzi "]
 
 
 def test_daily_distinct_users(spark):
@@ -238,3 +238,26 @@ def test_prior_max_is_global_and_exclusive(spark):
     df = readings(spark, [(5000, 1), (1000, 1), (9000, 1), (2000, 1)])
     out = ordered_scan(df, [running_max("pm", "ts", inclusive=False)]).orderBy("msg_offset").collect()
     assert [None if r.pm is None else int(r.pm.timestamp() * 1000) % 100000 for r in out] == [None, 5000, 5000, 9000]
+
+
+def test_shard_counter_and_resources(spark):
+    from eventide.sources.generated import shard_counter
+    rows = shard_counter(spark, 3, 4).collect()
+    assert sorted((r.shard, r["count"]) for r in rows) == [(s, c) for s in range(3) for c in range(4)]
+    closed = []
+    df = spark.createDataFrame([("ab",), ("c",)], "line string")
+    out = transforms.map_with_resources(
+        df, lambda: {"prefix": "x:"}, lambda res, b: b.assign(line=res["prefix"] + b["line"]), "line string",
+        lambda res: closed.append(True))
+    assert sorted(r.line for r in out.collect()) == ["x:ab", "x:c"]
+
+
+def test_shard_counter_stream_resumes(spark, tmp_path):
+    from eventide.sources.generated import shard_counter_stream
+    for _ in range(2):
+        q = (shard_counter_stream(spark, 2, 4).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+        q.awaitTermination(120)
+    seen = [(r.shard, r["count"]) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    # the second run continues from the saved offsets: no count is emitted twice
+    assert len(seen) >= 8 and len(seen) == len(set(seen))
