@@ -33,7 +33,7 @@ lost executor, say) and wherever the scan sits inside a larger query.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,9 +228,25 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
     (ties are broken arbitrarily otherwise). Rows keep all their columns.
     Sampling the bucket boundaries runs two small jobs when this is called.
     """
-    for s in scans:
-        if s.kind not in KINDS:
-            raise ValueError(f"unknown scan kind {s.kind!r}")
+    return ordered_scan_steps(df, [(None, scans)], by=by, order=order, buckets=buckets,
+                              materialize=materialize)
+
+
+def ordered_scan_steps(df: DataFrame, steps: Sequence[tuple[Callable[[DataFrame], DataFrame] | None,
+                                                             Sequence[Scan]]],
+                       by: Sequence[str] = (), order: Sequence[str] = ARRIVAL_ORDER,
+                       buckets: int | None = None, materialize: bool = True) -> DataFrame:
+    """Several scans in sequence over the same key and order, sharing one bucketing.
+
+    Each step is ``(prepare, scans)``: ``prepare`` (row-wise, optional) adds
+    columns from the previous steps' results, then ``scans`` run. All steps
+    reuse the same boundaries and the same shuffle; only the tiny carry tables
+    are computed per step.
+    """
+    for _, scans in steps:
+        for s in scans:
+            if s.kind not in KINDS:
+                raise ValueError(f"unknown scan kind {s.kind!r}")
     n_buckets = buckets or default_parallelism(df.sparkSession)
     by, order = list(by), list(order)
     key_cols = by if by else ["_k"]
@@ -238,8 +254,6 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
     base_cols = df.columns
 
     work = df if by else df.withColumn("_k", F.lit(0))
-    for i, s in enumerate(scans):
-        work = work.withColumn(f"_in{i}", s.column())
     types = [work.schema[c].dataType for c in sort_cols]
     if materialize and checkpoint_folder(df.sparkSession, required=False):
         # Sampling and the scan both read the input; write it once to the shared
@@ -247,10 +261,27 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
         work = work.checkpoint(eager=True)
     boundaries = sample_boundaries(work.select(*sort_cols), sort_cols, n_buckets)
     work = work.withColumn("_bucket", bucket_of(sort_cols, boundaries, types))
+    # One shuffle on the bucket; every step's windows run on this partitioning.
+    current = work.repartition(n_buckets, "_bucket")
+    added: list[str] = []
+    for prepare, scans in steps:
+        if prepare is not None:
+            before = set(current.columns)
+            current = prepare(current)
+            added += [c for c in current.columns if c not in before]
+        current = _scan_step(current, scans, key_cols, order)
+        added += [s.name for s in scans]
+    return current.select(*base_cols, *[c for c in dict.fromkeys(added) if c not in base_cols])
+
+
+def _scan_step(current: DataFrame, scans: Sequence[Scan], key_cols: list[str], order: list[str]) -> DataFrame:
+    keep = current.columns
+    for i, s in enumerate(scans):
+        current = current.withColumn(f"_in{i}", s.column())
 
     # Carry-in per bucket: what earlier buckets hold for the bucket's first key.
     order_struct = F.struct(*[F.col(c) for c in order])
-    runs = work.groupBy("_bucket", *key_cols).agg(
+    runs = current.groupBy("_bucket", *key_cols).agg(
         *[_summary(s.kind, F.col(f"_in{i}"), order_struct).alias(f"_a{i}") for i, s in enumerate(scans)])
     wb = Window.partitionBy("_bucket")
     runs = (runs.withColumn("_kk", F.struct(*[F.col(c) for c in key_cols]))
@@ -270,12 +301,11 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
              .select(F.col("_bucket").alias("_cb"), *[F.col(c).alias(f"_ck_{c}") for c in key_cols],
                      *[f"_c{i}" for i in range(len(scans))]))
 
-    # Local running values: one shuffle on the bucket, then a window per (bucket, key).
-    spread = work.repartition(n_buckets, "_bucket")
+    # Local running values: a window per (bucket, key) on the bucket partitioning.
     incl = Window.partitionBy("_bucket", *key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     excl = Window.partitionBy("_bucket", *key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = spread.select("*", *[_local(s.kind, F.col(f"_in{i}"), incl if s.inclusive else excl).alias(f"_l{i}")
-                                 for i, s in enumerate(scans)])
+    local = current.select("*", *[_local(s.kind, F.col(f"_in{i}"), incl if s.inclusive else excl)
+                                  .alias(f"_l{i}") for i, s in enumerate(scans)])
 
     cond = F.col("_bucket") == F.col("_cb")
     for c in key_cols:
@@ -290,4 +320,4 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], by: Sequence[str] = (),
         if s.kind in ("max", "min", "first", "last"):
             col = col.cast(joined.schema[f"_in{i}"].dataType)
         out.append(col.alias(s.name))
-    return joined.select(*base_cols, *out)
+    return joined.select(*keep, *out)

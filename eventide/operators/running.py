@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide import ARRIVAL_ORDER
-from eventide.operators.ordering import (ordered_scan, running_collect, running_count, running_first,
+from eventide.operators.ordering import (ordered_scan, ordered_scan_steps, running_collect, running_count, running_first,
                                          running_last, running_min, running_sum)
 
 
@@ -53,10 +53,13 @@ def running_min_by(df: DataFrame, by: Sequence[str], value: str, fields: Sequenc
     The best record only changes on a row whose value is strictly below every
     earlier value of its key, so it is the latest such row at or before each row.
     """
-    step = ordered_scan(df, [running_min("_prev_min", value, inclusive=False)], by=by, order=order)
-    step = step.withColumn("_new_best", F.col("_prev_min").isNull() | (F.col(value) < F.col("_prev_min")))
+    def new_best(d):
+        return d.withColumn("_new_best", F.col("_prev_min").isNull() | (F.col(value) < F.col("_prev_min")))
+
     scans = [running_last(f"{prefix}{f}", F.when(F.col("_new_best"), F.col(f))) for f in fields]
-    return ordered_scan(step, scans, by=by, order=order).drop("_prev_min", "_new_best")
+    out = ordered_scan_steps(df, [(None, [running_min("_prev_min", value, inclusive=False)]), (new_best, scans)],
+                             by=by, order=order)
+    return out.drop("_prev_min", "_new_best")
 
 
 def running_distinct_list(df: DataFrame, by: Sequence[str], item: str, out: str = "items",

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from eventide import ARRIVAL_ORDER
 from eventide.operators.event_time import MS, shift
-from eventide.operators.ordering import ordered_scan, running_count, running_last, running_max
+from eventide.operators.ordering import (ordered_scan, ordered_scan_steps, running_count, running_last,
+                                         running_max)
 
 
 def sum_and_count(value: str = "value") -> list[Column]:
@@ -42,10 +43,14 @@ def sessions(df: DataFrame, by: Sequence[str], ts: str, gap_us: int,
     closes them into one row each.
     """
     order = [ts, *tiebreak]
-    step = ordered_scan(df, [running_max("_prev_ts", ts, inclusive=False)], by=by, order=order)
-    step = step.withColumn("_opens", F.col("_prev_ts").isNull()
-                           | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts")) > gap_us))
-    out = ordered_scan(step, [running_last(start, F.when(F.col("_opens"), F.col(ts)))], by=by, order=order)
+
+    def opens(d):
+        return d.withColumn("_opens", F.col("_prev_ts").isNull()
+                            | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts")) > gap_us))
+
+    out = ordered_scan_steps(df, [(None, [running_max("_prev_ts", ts, inclusive=False)]),
+                                  (opens, [running_last(start, F.when(F.col("_opens"), F.col(ts)))])],
+                             by=by, order=order)
     return out.drop("_prev_ts", "_opens")
 
 
