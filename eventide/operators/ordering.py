@@ -37,6 +37,7 @@ from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide import ARRIVAL_ORDER
 from eventide.session import checkpoint_folder, default_parallelism
@@ -98,20 +99,45 @@ def running_collect(name, expr, inclusive=True):
 # buckets
 
 
+def _exact(c: str, t) -> Column:
+    """Sort-key column in a form that survives a trip to the driver unchanged."""
+    if isinstance(t, T.TimestampType):
+        return F.unix_micros(F.col(c))
+    if isinstance(t, T.TimestampNTZType):
+        return F.unix_micros(F.col(c).cast("timestamp"))
+    if isinstance(t, T.DateType):
+        return F.unix_date(F.col(c))
+    return F.col(c)
+
+
+def _literal(v, t) -> Column:
+    if v is None:
+        return F.lit(None).cast(t)
+    if isinstance(t, T.TimestampType):
+        return F.timestamp_micros(F.lit(v))
+    if isinstance(t, T.TimestampNTZType):
+        return F.timestamp_micros(F.lit(v)).cast("timestamp_ntz")
+    if isinstance(t, T.DateType):
+        return F.date_from_unix_date(F.lit(v))
+    return F.lit(v).cast(t)
+
+
 def sample_boundaries(df: DataFrame, sort_cols: Sequence[str], buckets: int, seed: int = 7) -> list[tuple]:
     """Up to ``buckets - 1`` sort-key values splitting ``df`` into ranges of similar size.
 
     One pass counts the rows and one takes a Bernoulli sample of about
     ``SAMPLE_PER_BUCKET`` keys per bucket; the sample is ranked in Spark and
-    only the chosen boundaries are collected.
+    only the chosen boundaries are collected. Times travel as epoch numbers,
+    so the boundaries keep their exact order whatever the driver's zone.
     """
     if buckets <= 1:
         return []
     total = df.count()
     if total == 0:
         return []
+    types = [df.schema[c].dataType for c in sort_cols]
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
-    keys = df.select(*sort_cols).sample(False, fraction, seed)
+    keys = df.select(*[_exact(c, t).alias(c) for c, t in zip(sort_cols, types)]).sample(False, fraction, seed)
     expected = max(1, int(total * fraction))
     step = max(1, expected // buckets)
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
@@ -125,7 +151,7 @@ def bucket_of(sort_cols: Sequence[str], boundaries: list[tuple], types) -> Colum
     if not boundaries:
         return F.lit(0)
     key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(sort_cols)])
-    bounds = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))])
+    bounds = F.array(*[F.struct(*[_literal(v, t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))])
                        for b in boundaries])
     m = len(boundaries)
     init = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))

@@ -203,25 +203,36 @@ class BufferedGroups:
             released = counts.read_before(batch_id, self.RELEASED)
             numbered = ordered_scan(pending, [running_count("_rank", None, inclusive=False)], by=["shard"],
                                     order=["msg_offset"])
-            sizes = pending.groupBy("shard").agg(F.count(F.lit(1)).alias("_size"))
-            numbered = (numbered.join(F.broadcast(sizes), "shard").join(F.broadcast(released), "shard", "left")
-                        .withColumn("_g", F.floor(F.col("_rank") / F.lit(self.n)).cast("long"))
-                        .withColumn("_full", F.floor(F.col("_size") / F.lit(self.n)).cast("long")))
+            # Per-shard numbers: one entry per shard, passed to the tasks as literal maps.
+            sizes = {r.shard: r["count"] for r in pending.groupBy("shard").count().collect()}
+            before = {r.shard: r.released for r in released.collect()}
+            size_of = _lookup(sizes)
+            released_of = _lookup(before)
+            numbered = (numbered.withColumn("_g", F.floor(F.col("_rank") / F.lit(self.n)).cast("long"))
+                        .withColumn("_full", F.floor(size_of / F.lit(self.n)).cast("long")))
             out = numbered.filter(F.col("_g") < F.col("_full")).select(
-                "shard", "msg_offset", (F.col("_g") + F.coalesce("released", F.lit(0))).alias("group_index"),
-                "line")
+                "shard", "msg_offset", (F.col("_g") + released_of).alias("group_index"), "line")
             write_batch_output(out, f"{self.out_dir}/results", batch_id)
             held.write(batch_id, numbered.filter(F.col("_g") >= F.col("_full")).select("shard", "msg_offset",
                                                                                       "line"))
-            new_counts = (sizes.join(released, "shard", "full").select(
-                "shard", (F.coalesce("released", F.lit(0))
-                          + F.floor(F.coalesce("_size", F.lit(0)) / F.lit(self.n))).cast("long").alias("released")))
-            counts.write(batch_id, new_counts)
+            shards = set(sizes) | set(before)
+            counts.write(batch_id, spark.createDataFrame(
+                [(s, before.get(s, 0) + sizes.get(s, 0) // self.n) for s in sorted(shards)], self.RELEASED))
 
     def results(self, spark: SparkSession) -> DataFrame:
         return read_outputs(spark, f"{self.out_dir}/results", self.RESULT)
 
 
+def _lookup(values: dict):
+    """``values[shard]`` for the row's shard (0 when absent), as a literal map."""
+    if not values:
+        return F.lit(0).cast("long")
+    pairs = []
+    for k, v in values.items():
+        pairs += [F.lit(k).cast("int"), F.lit(v).cast("long")]
+    return F.coalesce(F.element_at(F.create_map(*pairs), F.col("shard")), F.lit(0).cast("long"))
+
+
 def start_foreach_batch(stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
     """Start ``fn`` on each micro-batch of ``stream`` with a durable checkpoint."""
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)

@@ -28,3 +28,20 @@ def test_scan_is_stable_inside_larger_plans(spark):
     a = ordered_scan(df, [running_max("m", "v")], by=["k"], order=["seq"], buckets=6)
     b = ordered_scan(df, [running_max("m", "v")], by=["k"], order=["seq"], buckets=5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hot_key_spreads_over_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.operators.ordering import bucket_of, sample_boundaries
+    # one key holds a third of the rows
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string")))
+        .alias("key"), F.col("id").alias("seq"))
+    bounds = sample_boundaries(df, ["key", "seq"], 16)
+    types = [df.schema["key"].dataType, df.schema["seq"].dataType]
+    sizes = df.withColumn("b", bucket_of(["key", "seq"], bounds, types)).groupBy("b").count()
+    hot_buckets = df.filter("key = 'hot'").withColumn("b", bucket_of(["key", "seq"], bounds, types)) \
+        .select("b").distinct().count()
+    assert hot_buckets >= 4
+    assert sizes.agg(F.max("count")).first()[0] < 30000 / 16 * 2
