@@ -287,27 +287,44 @@ def ordered_scan_steps(df: DataFrame, steps: Sequence[tuple[Callable[[DataFrame]
         work = work.checkpoint(eager=True)
     boundaries = sample_boundaries(work.select(*sort_cols), sort_cols, n_buckets)
     work = work.withColumn("_bucket", bucket_of(sort_cols, boundaries, types))
-    # One shuffle on the bucket; every step's windows run on this partitioning.
-    current = work.repartition(n_buckets, "_bucket")
     added: list[str] = []
-    for prepare, scans in steps:
-        if prepare is not None:
-            before = set(current.columns)
-            current = prepare(current)
-            added += [c for c in current.columns if c not in before]
-        current = _scan_step(current, scans, key_cols, order)
+    current = None
+    for n, (prepare, scans) in enumerate(steps):
+        if n == 0:
+            if prepare is not None:
+                before = set(work.columns)
+                work = prepare(work)
+                added += [c for c in work.columns if c not in before]
+            work = _with_inputs(work, scans)
+            # One shuffle on the bucket; every step's windows run on this partitioning.
+            # The first step's summaries come from the rows before that shuffle
+            # (partial aggregation), so the full data crosses the network once.
+            current = work.repartition(n_buckets, "_bucket")
+            source = work
+        else:
+            if prepare is not None:
+                before = set(current.columns)
+                current = prepare(current)
+                added += [c for c in current.columns if c not in before]
+            current = _with_inputs(current, scans)
+            source = current
+        current = _scan_step(current, source, scans, key_cols, order)
         added += [s.name for s in scans]
     return current.select(*base_cols, *[c for c in dict.fromkeys(added) if c not in base_cols])
 
 
-def _scan_step(current: DataFrame, scans: Sequence[Scan], key_cols: list[str], order: list[str]) -> DataFrame:
-    keep = current.columns
-    for i, s in enumerate(scans):
-        current = current.withColumn(f"_in{i}", s.column())
+def _with_inputs(df: DataFrame, scans: Sequence[Scan]) -> DataFrame:
+    return df.select("*", *[s.column().alias(f"_in{i}") for i, s in enumerate(scans)])
+
+
+def _scan_step(current: DataFrame, source: DataFrame, scans: Sequence[Scan], key_cols: list[str],
+               order: list[str]) -> DataFrame:
+    inputs = {f"_in{i}" for i in range(len(scans))}
+    keep = [c for c in current.columns if c not in inputs]
 
     # Carry-in per bucket: what earlier buckets hold for the bucket's first key.
     order_struct = F.struct(*[F.col(c) for c in order])
-    runs = current.groupBy("_bucket", *key_cols).agg(
+    runs = source.groupBy("_bucket", *key_cols).agg(
         *[_summary(s.kind, F.col(f"_in{i}"), order_struct).alias(f"_a{i}") for i, s in enumerate(scans)])
     wb = Window.partitionBy("_bucket")
     runs = (runs.withColumn("_kk", F.struct(*[F.col(c) for c in key_cols]))
