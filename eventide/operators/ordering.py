@@ -330,13 +330,19 @@ def _scan_step(current: DataFrame, source: DataFrame, scans: Sequence[Scan], key
     runs = (runs.withColumn("_kk", F.struct(*[F.col(c) for c in key_cols]))
             .withColumn("_is_first", F.col("_kk").eqNullSafe(F.min("_kk").over(wb)))
             .withColumn("_is_last", F.col("_kk").eqNullSafe(F.max("_kk").over(wb))))
-    tails = (runs.filter("_is_last").select("_bucket", *key_cols, *[f"_a{i}" for i in range(len(scans))])
-             .withColumn("_tag", F.lit(1)))
-    probes = runs.filter("_is_first").select("_bucket", *key_cols).withColumn("_tag", F.lit(0))
-    for i in range(len(scans)):
-        probes = probes.withColumn(f"_a{i}", F.lit(None).cast(tails.schema[f"_a{i}"].dataType))
+    # Each bucket's last key is a tail (its aggregates feed later buckets) and its
+    # first key a probe (it receives the carry); one pass emits both.
+    n_aggs = len(scans)
+    entries = F.array(
+        F.struct(F.lit(1).alias("_tag"), F.col("_is_last").alias("_use"),
+                 *[F.col(f"_a{i}").alias(f"_a{i}") for i in range(n_aggs)]),
+        F.struct(F.lit(0).alias("_tag"), F.col("_is_first").alias("_use"),
+                 *[F.lit(None).cast(runs.schema[f"_a{i}"].dataType).alias(f"_a{i}") for i in range(n_aggs)]))
+    both = (runs.select("_bucket", *key_cols, F.explode(entries).alias("_e"))
+            .filter(F.col("_e._use"))
+            .select("_bucket", *key_cols, "_e._tag", *[F.col(f"_e._a{i}").alias(f"_a{i}") for i in range(n_aggs)]))
     wk = Window.partitionBy(*key_cols).orderBy("_bucket", "_tag").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.unionByName(probes).select(
+    carry = both.select(
         "_bucket", *key_cols, "_tag", F.sum("_tag").over(wk).alias("_ntails"),
         *[_carry(s.kind, F.col(f"_a{i}"), wk).alias(f"_c{i}") for i, s in enumerate(scans)])
     # At most one row per bucket, so its size is bounded by the bucket count.
