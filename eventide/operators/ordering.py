@@ -44,6 +44,7 @@ from eventide.session import checkpoint_folder, default_parallelism
 
 KINDS = ("max", "min", "sum", "count", "first", "last", "collect")
 SAMPLE_PER_BUCKET = 64
+NESTED_SEARCH_LIMIT = 255
 
 
 @dataclass(frozen=True)
@@ -154,6 +155,18 @@ def bucket_of(sort_cols: Sequence[str], boundaries: list[tuple], types) -> Colum
     bounds = F.array(*[F.struct(*[_literal(v, t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))])
                        for b in boundaries])
     m = len(boundaries)
+    if m <= NESTED_SEARCH_LIMIT:
+        # A balanced tree of comparisons: whole-stage codegen compiles it.
+        lits = [F.struct(*[_literal(v, t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))])
+                for b in boundaries]
+
+        def tree(lo, hi):
+            if lo >= hi:
+                return F.lit(lo)
+            mid = (lo + hi + 1) // 2
+            return F.when(lits[mid - 1] <= key, tree(mid, hi)).otherwise(tree(lo, mid - 1))
+
+        return tree(0, m)
     init = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))
 
     def step(acc, _):

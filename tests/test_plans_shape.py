@@ -45,3 +45,11 @@ def test_hot_key_spreads_over_buckets(spark):
         .select("b").distinct().count()
     assert hot_buckets >= 4
     assert sizes.agg(F.max("count")).first()[0] < 30000 / 16 * 2
+
+
+def test_many_buckets_use_the_array_search(spark):
+    rows = [(f"k{i % 7}" if i % 5 else "hot", i, (i * 53) % 211) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    few = ordered_scan(df, [running_max("m", "v")], by=["k"], order=["seq"], buckets=4)
+    many = ordered_scan(df, [running_max("m", "v")], by=["k"], order=["seq"], buckets=300)
+    assert few.exceptAll(many).count() == 0 and many.exceptAll(few).count() == 0
