@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide import ARRIVAL_ORDER
 from eventide.operators.event_time import MS
-from eventide.operators.ordering import ordered_scan, running_count, running_first
+from eventide.operators.ordering import ordered_scan, running_count
 
 
 def _us(c) -> Column:
@@ -46,7 +46,10 @@ def periodic_fire_times(df: DataFrame, by: Sequence[str], interval_us: int, ts:
     yet); the window's last firing is at ``end - 1 ms``.
     """
     i = F.lit(int(interval_us))
-    step = ordered_scan(df, [running_first("_t0", ts)], by=by, order=order)
+    # The window's first arrival, as a grouped aggregate joined back on the window
+    # (partial aggregation; a hot window is split by the adaptive skew join).
+    firsts = df.groupBy(*by).agg(F.min_by(F.col(ts), F.struct(*[F.col(c) for c in order])).alias("_t0"))
+    step = df.join(firsts, list(by))
     t0 = _us("_t0")
     f = t0 - F.pmod(t0, i) + i
     wm = _us(watermark)
