@@ -69,11 +69,14 @@ def running_distinct_list(df: DataFrame, by: Sequence[str], item: str, out: str
     Items are compared as whole values, so a prefix or substring of another
     item is a different item.
     """
-    marked = ordered_scan(df, [running_count("_seen", None, inclusive=False)], by=[*by, item],
-                          order=order)
-    marked = marked.withColumn("_first", F.col("_seen") == 0)
+    # A row is its item's first sighting when its position equals the smallest
+    # position of that (key, item): a grouped aggregate joined back (partial
+    # aggregation; the adaptive skew join splits a hot pair).
+    pos = F.struct(*[F.col(c) for c in order])
+    firsts = df.groupBy(*by, item).agg(F.min(pos).alias("_first_pos"))
+    marked = df.join(firsts, [*by, item]).withColumn("_first", pos == F.col("_first_pos"))
     return ordered_scan(marked, [running_collect(out, F.when(F.col("_first"), F.col(item)))],
-                        by=by, order=order).drop("_seen", "_first")
+                        by=by, order=order).drop("_first_pos", "_first")
 
 
 def running_distinct_count(df: DataFrame, by: Sequence[str], member: str, out: str = "users",

@@ -76,7 +76,8 @@ def union_text_and_control(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labeled_lines(msgs: DataFrame, label: str = "text") -> DataFrame:
     """Each message as ``label> line`` with the UTC day of its arrival."""
-    return msgs.select("shard", "msg_offset", F.to_date("arrival_ts").alias("day"),
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int"))
+    return msgs.select("shard", "msg_offset", utc_day.alias("day"),
                        F.concat(F.lit(label + "> "), F.col("line")).alias("out_line"))
 
 

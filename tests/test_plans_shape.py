@@ -53,3 +53,24 @@ def test_many_buckets_use_the_array_search(spark):
     few = ordered_scan(df, [running_max("m", "v")], by=["k"], order=["seq"], buckets=4)
     many = ordered_scan(df, [running_max("m", "v")], by=["k"], order=["seq"], buckets=300)
     assert few.exceptAll(many).count() == 0 and many.exceptAll(few).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from eventide.plans import text
+
+    def digest(df):
+        cols = [F.unix_micros(c) if t.startswith("timestamp") else (F.unix_date(c) if t == "date" else F.col(c))
+                for c, t in df.dtypes]
+        return df.select(F.sum(F.xxhash64(*cols) % 1000003)).first()[0]
+
+    base = f"{data_root}/sf0.001"
+    jobs = [text.sink_labeled_lines, visits.lateness_audit, readings.watermark_seeded]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = [digest(j(spark, base)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shifted == [digest(j(spark, base)) for j in jobs]
