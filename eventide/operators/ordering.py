@@ -27,7 +27,11 @@ one task. ``ordered_scan`` runs a segmented prefix scan instead:
 
 Bucket ids are a pure function of the data and the literal boundaries, so the
 result is the same however often Spark recomputes a part of the plan (after a
-lost executor, say) and wherever the scan sits inside a larger query.
+lost executor, say) and wherever the scan sits inside a larger query. When the
+session names a ``spark.checkpoint.dir``, the input is checkpointed there
+first, so sampling and scanning read one materialized copy instead of
+recomputing its lineage; ``ordered_scan_steps`` runs several scans with the
+same key and order on one bucketing and one shuffle.
 """
 
 from __future__ import annotations

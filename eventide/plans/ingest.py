@@ -59,8 +59,8 @@ def _quality(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """
     raw = read_landing(spark, base_dir, table)
     per_message = raw.groupBy("shard", "msg_offset").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("line").alias("line"),
-        F.first("arrival_ts").alias("arrival_ts"))
+        F.count(F.lit(1)).alias("_copies"), F.max("line").alias("line"),
+        F.max("arrival_ts").alias("arrival_ts"))
     checked = PARSERS[table](per_message)
     return checked.agg(
         F.sum("_copies").cast("long").alias("rows"),
