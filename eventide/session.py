@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings every eventide job relies on. UTC keeps event-time arithmetic and
@@ -48,6 +50,21 @@ def checkpoint_folder(spark: SparkSession, required: bool = True) -> str | None:
     return folder
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session that names none gets a temporary one.
+
+    On a cluster the folder must be shared by all machines, so it has to be named there.
+    """
+    folder = checkpoint_folder(spark, required=False)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            return checkpoint_folder(spark)
+        folder = tempfile.mkdtemp(prefix="eventide-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Number of buckets used for order-dependent scans: the session's shuffle width."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
