@@ -19,24 +19,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W_]+")
+#: ASCII white space, control characters and punctuation part words.
+APART = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+WORD = re.compile(rb"[^ ]+")
 SEED_WORDS = 3
 ITEMS_PER_BLOCK = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
+def _plain(text: str | None) -> bytes:
+    """Lower-case UTF-8 with spaces between words."""
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(APART)
+
+
 @dataclass
 class Items:
     """Benchmark items as word numbers, and where each seed occurs in them. Number 0 is any other word."""
 
     ids: list
-    words: dict[str, int]
+    words: dict[bytes, int]
     texts: list[np.ndarray]
     seeds: np.ndarray  # sorted
     places: list[list[tuple[int, int]]]  # by seed: item and position
 
     def read(self, text: str | None) -> np.ndarray:
-        words = WORD.findall(text.lower()) if text else []
+        words = _plain(text).split()
         return np.fromiter(map(self.words.get, words, [0] * len(words)), np.int64, len(words))
 
     def seeds_in(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +72,8 @@ def _codes(numbers: np.ndarray, base: int) -> np.ndarray:
 
 def index_items(ids: Sequence, texts: Sequence[str | None]) -> Items:
     """Items of fewer words than a seed can't be told from ordinary text; they have no seeds and are never found."""
-    words: dict[str, int] = {}
-    numbers = [np.array([words.setdefault(w, len(words) + 1) for w in WORD.findall((t or "").lower())], np.int64) for t in texts]
+    words: dict[bytes, int] = {}
+    numbers = [np.array([words.setdefault(w, len(words) + 1) for w in _plain(t).split()], np.int64) for t in texts]
     places: dict[int, list[tuple[int, int]]] = {}
     for i, item in enumerate(numbers):
         for position, code in enumerate(_codes(item, len(words) + 1).tolist()):
@@ -176,8 +183,9 @@ def contaminated_passages(df: DataFrame, benchmark: DataFrame, least_score: floa
                 for i, value in enumerate(batch.column(1)):
                     text = value.as_py()
                     if found := find_items(shared.value.read(text), shared.value, least_score):
-                        spans = [m.span() for m in WORD.finditer(text.lower())]
-                        rows += [(i, shared.value.ids[item], score, spans[a][0], spans[b - 1][1]) for item, score, a, b in found]
+                        plain = _plain(text)
+                        spans = [m.span() for m in WORD.finditer(plain)]
+                        rows += [(i, shared.value.ids[item], score, *(len(plain[:x].decode("utf-8", "replace")) for x in (spans[a][0], spans[b - 1][1]))) for item, score, a, b in found]
                 if rows:
                     at, item, score, start, end = zip(*rows)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *map(pa.array, (item, score, start, end))],

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tokens import WordEncoder, tokenizer_file
+from eventide.llm.tokens import tokenizer_file, word_encoder
 
 END_OF_DOCUMENT = np.array([0], "<u4").tobytes()
 
@@ -106,7 +106,7 @@ def pack(df: DataFrame, tokenizer_path: str, capacity: Capacity = Capacity(), id
     kind = df.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, n_held, id_type = WordEncoder(tokenizer_path), [], 0, None
+        encoder, held, n_held, id_type = word_encoder(tokenizer_path), [], 0, None
         first = TaskContext.get().partitionId() << 40
 
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
@@ -124,8 +124,8 @@ def pack(df: DataFrame, tokenizer_path: str, capacity: Capacity = Capacity(), id
 
         for batch in batches:
             id_type = batch.column(0).type
-            for document, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + END_OF_DOCUMENT
+            for document, ids in zip(batch.column(0).to_pylist(), encoder.encode(x.as_py() for x in batch.column(1))):
+                ids += END_OF_DOCUMENT
                 held.extend(_cut(document, ids, capacity.tokens))
                 n_held += len(ids) // 4
                 if n_held >= window_tokens:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tokens import WordEncoder, tokenizer_file
+from eventide.llm.tokens import tokenizer_file, word_encoder
 
 LENGTHS_PER_BLOCK = 4096
 
@@ -21,10 +21,10 @@ LENGTHS_PER_BLOCK = 4096
 def length_histogram(df: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
     """``(length, n_documents)``; a null or empty text has length 0."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = WordEncoder(tokenizer_path), {}
+        encoder, total = word_encoder(tokenizer_path), {}
         for batch in batches:
-            for text in batch.column(0):
-                length = len(encoder.encode(text.as_py() or "")) // 4
+            for ids in encoder.encode(x.as_py() for x in batch.column(0)):
+                length = len(ids) // 4
                 total[length] = total.get(length, 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], names=["length", "n"])
 

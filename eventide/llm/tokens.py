@@ -7,12 +7,14 @@ looked up in a bounded cache and only new words reach the tokenizer.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 600_000
+CHARS_AT_ONCE = 1 << 20
 LONGEST_CACHED = 64
 
 
@@ -22,30 +24,68 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never joins words across it.
+    """Encodes texts with a tokenizer that lower-cases, drops white space and never joins words across it.
 
-    Strings of special tokens within a text are ordinary text.
+    Such a tokenizer also parts a word from the full stops and commas after it, so only the word is tokenized.
+    Strings of special tokens within a text are ordinary text. The cache has two generations: when the younger is
+    full it replaces the older, and words still in use move over.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: Sequence[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        cache = self.cache
-        new = [w for w in set(words) if w not in cache]
-        if new:
-            if len(cache) + len(new) > CACHED_WORDS:
-                cache = self.cache = {"": b""}
-                new = [w for w in set(words) if w]
-            found = dict(zip(new, self._encode(new)))
-            cache.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_CACHED)
-            if len(new) > CACHED_WORDS or max(map(len, new)) > LONGEST_CACHED:
-                return b"".join([found[w] if w in found else cache[w] for w in words])
-        return b"".join([cache[w] for w in words])
+        self.young: dict[str, bytes] = {"": b""}
+        self.old: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        young, old, parts, new = self.young, self.old, {}, set()
+        for word in words:
+            if (ids := old.get(word)) is not None:
+                young[word] = ids
+                continue
+            core = word.rstrip(".,")
+            if core and len(core) < len(word) and core[-1].isalpha():
+                parts[word] = core, word[len(core):]
+                new.update(parts[word])
+            else:
+                new.add(word)
+        unknown = []
+        for word in new - young.keys():
+            if (ids := old.get(word)) is not None:
+                young[word] = ids
+            else:
+                unknown.append(word)
+        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            young[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (core, end) in parts.items():
+            young[word] = young[core] + young[end]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
+        texts = iter(texts)
+        while group := list(_until(texts, CHARS_AT_ONCE)):
+            if len(self.young) > CACHED_WORDS:
+                self.old, self.young = self.young, {"": b""}
+            new = set().union(*group) - self.young.keys()
+            self._learn(new)
+            ids = self.young.__getitem__
+            yield from [b"".join(map(ids, words)) for words in group]
+            for word in new:
+                if len(word) > LONGEST_CACHED:
+                    del self.young[word]
+
+
+def _until(texts: Iterator[str | None], characters: int) -> Iterator[list[str]]:
+    """The words of the next texts, up to about so many characters."""
+    for text in texts:
+        # the tokenizer lower-cases letter by letter, Python has another small sigma at the end of words
+        yield (text or "").replace("\n", " ").replace("\u03a3", "\u03c3").lower().split(" ")
+        characters -= len(text or "")
+        if characters <= 0:
+            return
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each worker process, so that tasks go on with the words of earlier ones."""
+    return WordEncoder(path)

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from eventide.llm.packing import Capacity, best_fit, pack
@@ -9,20 +11,29 @@ from eventide.llm.tokens import WordEncoder, tokenizer_file
 
 PATH = tokenizer_file("word_bpe_49k.json")
 TEXTS = [None, "", " ", "One two,  THREE\n\nfour's 'tis 42!", "été ÉTÉ été ΑΣ Σ x y\x1cz\tq", "<|endoftext|> a<|startoftext|>b", "a ́b", "x" * 300 + " it's" * 3,
-         "words and more words " * 2500, "###$$$ \x85 İstanbul ǅ"]
+         "words and more words " * 2500, "###$$$ \x85 İstanbul ǅ", "A., b.. .,. K. Å, I\u0307., 7., x\u0301., 's. n't,"]
+
+
+ENCODER = WordEncoder(PATH)
+PLAIN = Tokenizer.from_file(PATH)
+PLAIN.encode_special_tokens = True
 
 
 def exact(text):
-    tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*PLAIN.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("text", TEXTS)
 def test_words_encode_like_whole_texts(text):
     encoder = WordEncoder(PATH)
     for _ in range(2):
-        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == exact(text)[:-1]
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == exact(text)[:-1]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(max_size=40))
+def test_random_texts(text):
+    assert np.frombuffer(next(ENCODER.encode([text])), "<u4").tolist() == exact(text)[:-1]
 
 
 def test_best_fit_keeps_every_capacity():
