@@ -9,8 +9,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 600_000
@@ -56,7 +56,7 @@ class WordEncoder:
             else:
                 unknown.append(word)
         for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            young[word] = np.array(found.ids, "<u4").tobytes()
+            young[word] = pack(f"<{len(found)}I", *found.ids)
         for word, (core, end) in parts.items():
             young[word] = young[core] + young[end]
 
