@@ -124,8 +124,8 @@ def pack(df: DataFrame, tokenizer_path: str, capacity: Capacity = Capacity(), id
 
         for batch in batches:
             id_type = batch.column(0).type
-            for document, ids in zip(batch.column(0).to_pylist(), encoder.encode(x.as_py() for x in batch.column(1))):
-                ids += END_OF_DOCUMENT
+            for document, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                ids = ids.tobytes() + END_OF_DOCUMENT
                 held.extend(_cut(document, ids, capacity.tokens))
                 n_held += len(ids) // 4
                 if n_held >= window_tokens:

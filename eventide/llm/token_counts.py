@@ -23,9 +23,8 @@ def length_histogram(df: DataFrame, tokenizer_path: str, text_col: str = "text")
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = word_encoder(tokenizer_path), {}
         for batch in batches:
-            for ids in encoder.encode(x.as_py() for x in batch.column(0)):
-                length = len(ids) // 4
-                total[length] = total.get(length, 0) + 1
+            for ids in encoder.encode(batch.column(0)):
+                total[len(ids)] = total.get(len(ids), 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], names=["length", "n"])
 
     return df.select(text_col).mapInArrow(count, "length long, n long").groupBy("length").agg(F.sum("n").alias("n_documents"))

@@ -7,14 +7,17 @@ looked up in a bounded cache and only new words reach the tokenizer.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 600_000
-CHARS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 23
 LONGEST_CACHED = 64
 
 
@@ -60,29 +63,39 @@ class WordEncoder:
         for word, (core, end) in parts.items():
             young[word] = young[core] + young[end]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
-        texts = iter(texts)
-        while group := list(_until(texts, CHARS_AT_ONCE)):
-            if len(self.young) > CACHED_WORDS:
-                self.old, self.young = self.young, {"": b""}
-            new = set().union(*group) - self.young.keys()
-            self._learn(new)
-            ids = self.young.__getitem__
-            yield from [b"".join(map(ids, words)) for words in group]
-            for word in new:
-                if len(word) > LONGEST_CACHED:
-                    del self.young[word]
-
-
-def _until(texts: Iterator[str | None], characters: int) -> Iterator[list[str]]:
-    """The words of the next texts, up to about so many characters."""
-    for text in texts:
-        # the tokenizer lower-cases letter by letter, Python has another small sigma at the end of words
-        yield (text or "").replace("\n", " ").replace("\u03a3", "\u03c3").lower().split(" ")
-        characters -= len(text or "")
-        if characters <= 0:
-            return
+    def _ids(self, words: list[str]) -> list[bytes]:
+        if len(self.young) > CACHED_WORDS:
+            self.old, self.young = self.young, {"": b""}
+        new = set(words) - self.young.keys()
+        self._learn(new)
+        ids = list(map(self.young.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.young[word]
+        return ids
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; none for a null text.
+
+        Arrow parts the texts into words and numbers the distinct ones, so each is looked up once in a group of texts.
+        """
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BYTES_AT_ONCE)))
+            group = pc.replace_substring(pc.fill_null(texts[start:stop], ""), "\n", " ")
+            words = pc.split_pattern(group, " ")
+            numbered = words.flatten().dictionary_encode()
+            # the tokenizer lower-cases letter by letter, Python has another small sigma at the end of words
+            ids = self._ids([w.replace("\u03a3", "\u03c3").lower() for w in numbered.dictionary.to_pylist()])
+            flat, length = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            number = numbered.indices.to_numpy()
+            wanted = length[number]
+            after = np.concatenate(([0], np.cumsum(wanted)))
+            found = flat[np.repeat((np.cumsum(length) - length)[number] - after[:-1], wanted) + np.arange(after[-1])]
+            bounds = after[np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))]
+            yield from (found[a:b] for a, b in zip(bounds, bounds[1:]))
+            start = stop
 
 
 @cache

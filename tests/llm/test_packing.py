@@ -1,6 +1,7 @@
 """Sequences: exact token ids, every capacity kept, few sequences."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,13 +28,19 @@ def exact(text):
 def test_words_encode_like_whole_texts(text):
     encoder = WordEncoder(PATH)
     for _ in range(2):
-        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == exact(text)[:-1]
+        assert next(encoder.encode(pa.array([text], pa.string()))).tolist() == exact(text)[:-1]
+
+
+def test_many_texts_at_once(monkeypatch):
+    monkeypatch.setattr("eventide.llm.tokens.BYTES_AT_ONCE", 30)
+    texts = pa.array(TEXTS * 3, pa.string())[2:]
+    assert [x.tolist() for x in WordEncoder(PATH).encode(texts)] == [exact(t)[:-1] for t in texts.to_pylist()]
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=40))
 def test_random_texts(text):
-    assert np.frombuffer(next(ENCODER.encode([text])), "<u4").tolist() == exact(text)[:-1]
+    assert next(ENCODER.encode(pa.array([text]))).tolist() == exact(text)[:-1]
 
 
 def test_best_fit_keeps_every_capacity():
