@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 BYTES_AT_ONCE = 1 << 23
 LONGEST_CACHED = 64
 
