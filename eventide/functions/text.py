@@ -32,7 +32,7 @@ def split_tokens(line, sep: str = " ") -> Column:
     """
     line = _col(line)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(line, f"(?:{esc})+\\z", "")
     return (F.when(line.isNull(), F.lit(None))
             .when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))

@@ -93,21 +93,22 @@ def cumulative_over_firings(firings: DataFrame, deltas: DataFrame, by: Sequence[
 
 
 def evict_keep_last(df: DataFrame, by: Sequence[str], n: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Count evictor: keep each key and window's ``n`` latest rows in arrival order."""
-    rev = []
-    for c in order:
-        name = f"_rev_{c}"
-        df = df.withColumn(name, -_us(c) if c == "arrival_ts" else -F.col(c))
-        rev.append(name)
-    numbered = ordered_scan(df, [running_count("_rn_desc")], by=by, order=rev)
-    return numbered.filter(F.col("_rn_desc") <= n).drop("_rn_desc", *rev)
+    """Count evictor: keep each key and window's ``n`` latest rows in arrival order.
+
+    Every task keeps only its own ``n`` latest rows of a group before the shuffle, so a hot key moves no more than others.
+    """
+    latest = Window.partitionBy(*by).orderBy(*[F.desc(c) for c in order])
+    return df.withColumn("_place", F.row_number().over(latest)).filter(F.col("_place") <= n).drop("_place")
 
 
 def evict_older_than(df: DataFrame, by: Sequence[str], keep_us: int, ts: str = "ts") -> DataFrame:
-    """Time evictor: keep rows with ``ts > max_ts - keep`` (strict) within each key and window."""
-    w = Window.partitionBy(*by)
-    return (df.withColumn("_max_ts", F.max(ts).over(w))
-            .filter(_us(ts) > _us("_max_ts") - F.lit(int(keep_us))).drop("_max_ts"))
+    """Time evictor: keep rows with ``ts > max_ts - keep`` (strict) within each key and window.
+
+    The latest times come from an aggregate joined back, so the rows of a hot key needn't meet in one task.
+    """
+    latest = df.groupBy(*by).agg(F.max(ts).alias("_max_ts"))
+    return (df.join(latest, list(by))
+            .filter(_us(ts) > _us("_max_ts") - F.lit(int(keep_us))).select(*df.columns))
 
 
 def evict_where(df: DataFrame, predicate: Column) -> DataFrame:

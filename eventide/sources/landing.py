@@ -9,7 +9,6 @@ a replay; the copies are identical, so ``(shard, msg_offset)`` names a message.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LANDING_SCHEMA = T.StructType([
@@ -32,29 +31,10 @@ def read_landing(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(table_path(base_dir, table))
 
 
-def read_landing_stream(spark: SparkSession, base_dir: str, table: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing table's folder as an unbounded stream of messages."""
-    reader = (spark.readStream.schema(LANDING_SCHEMA)
-              .option("pathGlobFilter", "*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir if table is None else table_path(base_dir, table))
-
-
-def distinct_messages(df: DataFrame, key: tuple[str, ...] = ("shard", "msg_offset")) -> DataFrame:
+def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message: replays are identical copies, so keep one of them.
 
-    The copies agree in every column, so taking ``max`` of each column is the
-    copy itself; unlike ``dropDuplicates`` (which keeps an arbitrary ``first``)
-    this keeps the plan deterministic, which lets Spark reuse its exchanges.
-    The shuffle is on ``(shard, msg_offset)``, a near-unique key, so it is
-    balanced whatever the skew of the payload, and partial aggregation drops
-    copies before the shuffle.
+    The copies agree in every column, so distinct rows are distinct messages. Unlike a
+    maximum of each column this needs no sorting, and partial aggregation drops copies before the shuffle.
     """
-    others = [c for c in df.columns if c not in key]
-    return df.groupBy(*key).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
-
-
-def with_source(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("source", F.lit(name))
+    return df.distinct()

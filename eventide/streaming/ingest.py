@@ -4,16 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.sources.landing import LANDING_SCHEMA
-from eventide.streaming.visits import deduplicated_messages
-
-RAW_SCHEMA = T.StructType([
-    T.StructField("shard", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
-    T.StructField("arrival_ts", T.TimestampType()), T.StructField("value", T.StringType()),
-])
-
+from eventide.streaming.messages import MessageLog, start_on_new_messages
 
 def read_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of landing parquet files as a stream with the declared schema (no inference)."""
@@ -42,24 +35,23 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, group_id: str,
 
 
 def land_raw_messages(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    """Append each distinct message once to a raw parquet table (exactly-once file sink).
+    """Append each distinct message once to the message log in ``table_path``.
 
-    Replays are removed within a bounded horizon; the file sink's commit log
-    and the checkpointed source offsets make a restarted job resume without
-    loss or repeats. Nothing is parsed or trimmed: ``value`` is the line as sent.
+    The checkpointed source offsets and the log make a restarted job resume without loss or repeats,
+    however late a message is replayed. Nothing is parsed or trimmed.
     """
-    out = deduplicated_messages(stream).select("shard", "msg_offset", "arrival_ts",
-                                               F.col("line").alias("value"))
-    writer = (out.writeStream.format("parquet").option("path", table_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_on_new_messages(stream, lambda new, batch_id: None, MessageLog(table_path), checkpoint,
+                                 in_order=False, available_now=available_now)
+
+
+def raw_messages(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed messages; ``value`` is the line as sent."""
+    return MessageLog(table_path).read(spark).withColumnRenamed("line", "value")
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of text files as a bounded set of lines (empty lines are empty strings)."""
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+    return spark.read.text(folder, lineSep="\n").select(F.col("value").alias("line"))
 
 
 LINE_FILE_PATTERN = r"shard=(-?[0-9]+)/first=([0-9]+)/"
@@ -81,7 +73,7 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     lines = files.select(
         F.regexp_extract("path", LINE_FILE_PATTERN, 1).cast("int").alias("shard"),
         F.regexp_extract("path", LINE_FILE_PATTERN, 2).cast("long").alias("first"),
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("pos", "line"))
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"))
     return lines.select("shard", (F.col("first") + F.col("pos")).alias("msg_offset"), "line")
 
 

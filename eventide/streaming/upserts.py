@@ -231,11 +231,3 @@ def _lookup(values: dict):
     for k, v in values.items():
         pairs += [F.lit(k).cast("int"), F.lit(v).cast("long")]
     return F.coalesce(F.element_at(F.create_map(*pairs), F.col("shard")), F.lit(0).cast("long"))
-
-
-def start_foreach_batch(stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
-    """Start ``fn`` on each micro-batch of ``stream`` with a durable checkpoint."""
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

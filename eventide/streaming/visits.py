@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.event_time import (MINUTE, is_behind, is_late, shift, strategy_watermark, with_prior_max,
+from eventide.operators.event_time import (MINUTE, is_late, shift, strategy_watermark, with_prior_max,
                                            with_tumbling_window)
 from eventide.operators.parsing import parse_visit, quarantine, typed
+from eventide.streaming.messages import MessageLog, start_on_new_messages
 from eventide.streaming.state import VersionedTable, read_outputs, write_batch_output
 
 RESULT_SCHEMA = T.StructType([
@@ -32,18 +33,7 @@ RESULT_SCHEMA = T.StructType([
 ])
 PAIRS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                              T.StructField("user", T.StringType())])
-META_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
-
-
-def deduplicated_messages(stream: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """Drop replayed messages from a stream of landing rows.
-
-    A replay is an identical copy, arrival time included, so duplicates are
-    tracked per ``(shard, msg_offset)`` only while ``arrival_ts`` is within
-    ``horizon`` of the newest arrival; state stays bounded.
-    """
-    return (stream.withWatermark("arrival_ts", horizon)
-            .dropDuplicatesWithinWatermark(["shard", "msg_offset"]))
+META_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -73,23 +63,23 @@ class DistinctUsersPerMinute:
         write_batch_output(quarantine(parsed), f"{self.out_dir}/quarantine", batch_id)
         visits = typed(parsed, "visit_lines")
 
-        seed = meta.read_before(batch_id, META_SCHEMA).select(F.max("max_ts")).first()[0]
+        seed = meta.read_before(batch_id, META_SCHEMA).select(F.max("max_us")).first()[0]
         scanned = with_prior_max(visits)
         if seed is not None:
-            scanned = scanned.withColumn("prior_max", F.greatest("prior_max", F.lit(seed)))
+            scanned = scanned.withColumn("prior_max", F.greatest("prior_max", F.timestamp_micros(F.lit(seed))))
         scanned = scanned.withColumn("watermark", strategy_watermark("prior_max", self.delay_us))
         scanned = with_tumbling_window(scanned, self.window_us)
         kept = scanned.filter(~is_late("window_end", "watermark"))
 
         pairs = (kept.select("window_start", "user")
                  .unionByName(open_pairs.read_before(batch_id, PAIRS_SCHEMA)).distinct())
-        batch_max = visits.select(F.max("ts")).first()[0]
+        batch_max = visits.select(F.max(F.unix_micros("ts"))).first()[0]
         new_max = max([t for t in (seed, batch_max) if t is not None], default=None)
         if new_max is None:
             closes = F.lit(False)
         else:
             # A window closes once no later row can be kept in it: end + delay <= max so far.
-            closes = shift(shift(F.col("window_start"), self.window_us), self.delay_us) <= F.lit(new_max)
+            closes = shift(shift(F.col("window_start"), self.window_us), self.delay_us) <= F.timestamp_micros(F.lit(new_max))
         pairs = pairs.withColumn("_closed", closes)
         write_batch_output(self._counts(pairs.filter("_closed")), f"{self.out_dir}/results", batch_id)
         open_pairs.write(batch_id, pairs.filter(~F.col("_closed")).drop("_closed"))
@@ -113,15 +103,4 @@ def start_distinct_users_per_minute(stream: DataFrame, out_dir: str, checkpoint:
                                     available_now: bool = True):
     """Start the flagship stream over raw visit messages (replays are removed first)."""
     job = DistinctUsersPerMinute(out_dir)
-    writer = (deduplicated_messages(stream).writeStream.foreachBatch(job)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), job
-
-
-def lateness_flags(visits: DataFrame, delay_us: int = MINUTE, window_us: int = MINUTE) -> DataFrame:
-    """Per-row lateness columns of one batch (exposed for audits of a stream's input)."""
-    out = with_prior_max(visits).withColumn("watermark", strategy_watermark("prior_max", delay_us))
-    out = with_tumbling_window(out, window_us)
-    return out.withColumn("behind", is_behind("ts", "watermark")).withColumn("late", is_late("window_end",
-                                                                                             "watermark"))
+    return start_on_new_messages(stream, job, MessageLog(f"{out_dir}/messages"), checkpoint, available_now=available_now), job
