@@ -94,7 +94,7 @@ def _batches(pieces: list[_Piece], sequence: np.ndarray, first: int, kind: pa.Da
 
 
 def pack(df: DataFrame, tokenizer_path: str, capacity: Capacity = Capacity(), id_col: str = "doc_id", text_col: str = "text",
-         window_tokens: int = 1 << 22, partition_bytes: int = 32 << 20) -> DataFrame:
+         window_tokens: int = 1 << 21, partition_bytes: int = 32 << 20) -> DataFrame:
     """One row for each piece of each document: ``(id_col, piece, start, length, ids, sequence_id, offset)``.
 
     A document is its token ids and an end mark, id 0; a null or empty text is the end mark alone.

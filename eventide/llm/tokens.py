@@ -16,9 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
-BYTES_AT_ONCE = 1 << 23
+CACHED_WORDS = 150_000
+BYTES_AT_ONCE = 1 << 21
 LONGEST_CACHED = 64
+#: An encoding takes about a kilobyte until its ids are copied.
+WORDS_AT_ONCE = 4096
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,8 +60,10 @@ class WordEncoder:
                 young[word] = ids
             else:
                 unknown.append(word)
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            young[word] = pack(f"<{len(found)}I", *found.ids)
+        for i in range(0, len(unknown), WORDS_AT_ONCE):
+            part = unknown[i:i + WORDS_AT_ONCE]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                young[word] = pack(f"<{len(found)}I", *found.ids)
         for word, (core, end) in parts.items():
             young[word] = young[core] + young[end]
 
