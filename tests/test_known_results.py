@@ -39,25 +39,29 @@ def window_sums(df, by=("key", "window_start")):
 
 
 def test_count_evictor(spark):
-    df = kept(readings(spark, [(1000, 1), (2000, 2), (2111, 3), (2222, 4), (3000, 5)]), 3 * SECOND)
+    # the second window gets its rows out of order: the last two to arrive stay
+    df = kept(readings(spark, [(100, 7), (1200, 1), (4800, 20), (5000, 3), (9000, 4), (7000, 50)]), 5 * SECOND)
     survivors = panes.evict_keep_last(df, ["key", "window_start"], 2)
-    assert window_sums(survivors) == [7, 5]
+    assert window_sums(survivors) == [21, 54]
+    assert survivors.columns == df.columns
 
 
 def test_time_evictor(spark):
-    df = kept(readings(spark, [(1000, 1), (1500, 2), (2000, 3), (2500, 4), (3000, 5)]), 3 * SECOND)
+    # 3500 is exactly a second before the latest row and goes
+    df = kept(readings(spark, [(200, 1), (3500, 2), (4100, 4), (4500, 8), (6000, 16)]), 5 * SECOND)
     survivors = panes.evict_older_than(df, ["key", "window_start"], SECOND)
-    assert window_sums(survivors) == [7, 5]
+    assert window_sums(survivors) == [12, 16]
 
 
 def test_predicate_evictor_empties_window(spark):
-    df = kept(readings(spark, [(1000, 1), (1500, 2), (2000, 3), (2500, 4), (2600, 5), (3000, 6)]), 3 * SECOND)
+    df = kept(readings(spark, [(100, 3), (200, 8), (300, 5), (5100, 2), (5200, 6), (10100, 9)]), 5 * SECOND)
     survivors = panes.evict_where(df, F.pmod("value", F.lit(2)) == 0)
-    assert window_sums(survivors) == [9]
+    assert window_sums(survivors) == [8, 9]
 
 
 def _periodic(spark):
-    df = kept(readings(spark, [(1000 * i, i) for i in range(1, 11)]), 4 * SECOND)
+    """Windows of 6 s that fire every 2 s; 3000 arrives when the timer at 4000 has passed."""
+    df = kept(readings(spark, [(500, 1), (2500, 2), (4100, 4), (3000, 8), (6500, 16), (9000, 32)]), 6 * SECOND)
     return panes.periodic_fire_times(df, ["key", "window_start"], 2 * SECOND)
 
 
@@ -65,8 +69,8 @@ def test_purging_periodic_trigger(spark):
     fired = _periodic(spark)
     rows = (fired.groupBy("window_start", "fire_time").agg(F.sum("value").alias("s"))
             .orderBy("fire_time").collect())
-    assert [r.s for r in rows] == [3, 3, 15, 7, 27]
-    assert [int(r.fire_time.timestamp() * 1000) % 100000 for r in rows] == [2000, 3999, 6000, 7999, 10000]
+    assert [r.s for r in rows] == [3, 4, 8, 48]
+    assert [int(r.fire_time.timestamp() * 1000) % 100000 for r in rows] == [2000, 4000, 5999, 8000]
 
 
 def test_cumulative_periodic_trigger(spark):
@@ -75,19 +79,19 @@ def test_cumulative_periodic_trigger(spark):
     firings = panes.window_firings(fired, by, 2 * SECOND)
     deltas = fired.groupBy(*by, "fire_time").agg(F.sum(F.col("value").cast("long")).alias("value_sum"))
     rows = panes.cumulative_over_firings(firings, deltas, by).orderBy("fire_time").collect()
-    assert [r.value_sum for r in rows] == [3, 6, 15, 22, 27, 27]
+    assert [r.value_sum for r in rows] == [3, 7, 15, 48, 48, 48]
 
 
 def test_count_trigger_per_key_and_window(spark):
-    df = kept(readings(spark, [(1000 * i, i) for i in range(1, 11)]), 3 * SECOND)
+    df = kept(readings(spark, [(100, 1), (200, 2), (300, 4), (5100, 8), (5200, 16), (5300, 32), (5400, 64)]), 5 * SECOND)
     p = panes.count_panes(df, ["key", "window_start"], 2)
     rows = p.groupBy("window_start", "pane_index").agg(F.sum("value").alias("s")).orderBy(
         "window_start", "pane_index").collect()
-    assert [r.s for r in rows] == [3, 7, 5, 13, 8, 19]
+    assert [r.s for r in rows] == [3, 4, 24, 96]
 
 
 def _visits(spark, entries):
-    rows = [(u, dt.datetime(2021, 1, 5, 20, int(t[:2]), int(t[3:]))) for u, t in entries]
+    rows = [(u, dt.datetime(2026, 1, 1, 9, int(t[:2]), int(t[3:]))) for u, t in entries]
     return arrivals(spark, rows, "user string, ts timestamp")
 
 
@@ -98,40 +102,37 @@ def _distinct_per_minute(df):
     return {r.window_start.minute: r.u for r in rows}
 
 
-def test_out_of_order_visits_a(spark):
-    a = [("User1", "42:23"), ("User1", "44:23"), ("User5", "42:45"), ("User2", "45:23"), ("User4", "45:54"),
-         ("User5", "46:32"), ("User3", "45:44"), ("User2", "47:32"), ("User3", "47:44"), ("User1", "46:20"),
-         ("User2", "47:53"), ("User5", "48:03")]
-    assert _distinct_per_minute(_visits(spark, a)) == {42: 1, 44: 1, 45: 3, 46: 2, 47: 2, 48: 1}
+def test_late_visits(spark):
+    # dee and the second visit of cy come exactly when their windows have closed
+    visits = [("ann", "10:05"), ("bo", "10:50"), ("ann", "10:59"), ("cy", "12:00"), ("dee", "10:30"), ("ann", "11:10"), ("bo", "14:00"),
+              ("cy", "12:59"), ("ann", "13:20"), ("ann", "13:40")]
+    assert _distinct_per_minute(_visits(spark, visits)) == {10: 2, 11: 1, 12: 1, 13: 1, 14: 1}
 
 
-def test_out_of_order_visits_b(spark):
-    b = [("User1", "44:23"), ("User2", "45:23"), ("User4", "45:54"), ("User5", "46:32"), ("User3", "45:44"),
-         ("User2", "47:32"), ("User3", "47:44"), ("User1", "46:20"), ("User5", "44:54")]
-    assert _distinct_per_minute(_visits(spark, b)) == {44: 1, 45: 3, 46: 2, 47: 2}
+def test_a_jump_of_event_time_closes_earlier_windows(spark):
+    visits = [("ann", "05:00"), ("bo", "30:00"), ("cy", "05:30"), ("dee", "29:10"), ("eve", "28:59")]
+    assert _distinct_per_minute(_visits(spark, visits)) == {5: 1, 29: 1, 30: 1}
 
 
 def test_unkeyed_windows_and_watermark_rules(spark):
-    base = 1603036800000
-    df = readings(spark, [(base + d, 1) for d in (0, 2899, 2999, 3999, 4499, 4999, 5999)])
-    tumbling = kept(df, 3 * SECOND)
-    assert window_sums(tumbling, by=("window_start",)) == [3, 4]
-    # Under the strategy rule (one millisecond lower) the row at 2999 still counts.
+    in_order = readings(spark, [(t, 1) for t in (100, 2500, 3100, 2999, 5900, 6100)])
+    assert window_sums(kept(in_order, 3 * SECOND), by=("window_start",)) == [2, 2, 1]
+    # a watermark at the window's last instant closes it; the strategy rule is one millisecond lower
+    df = readings(spark, [(100, 1), (2999, 1), (2000, 1)])
+    assert window_sums(kept(df, 3 * SECOND), by=("window_start",)) == [2]
     strat = et.with_prior_max(df).withColumn("watermark", et.strategy_watermark("prior_max", 0))
     strat = et.with_tumbling_window(strat, 3 * SECOND).filter(~et.is_late("window_end", "watermark"))
-    assert window_sums(strat, by=("window_start",)) == [3, 4]
-    wm = et.with_prior_max(df).withColumn("watermark", et.bounded_watermark("prior_max", 0))
+    assert window_sums(strat, by=("window_start",)) == [3]
+    wm = et.with_prior_max(readings(spark, [(t, 1) for t in (101_000, 106_000, 112_000)])).withColumn("watermark", et.bounded_watermark("prior_max", 0))
     pairs = et.with_sliding_windows(wm, 10 * SECOND, 5 * SECOND).filter(~et.is_late("window_end", "watermark"))
-    assert window_sums(pairs, by=("window_start",)) == [6, 7, 1]
+    assert window_sums(pairs, by=("window_start",)) == [1, 2, 2, 1]
 
 
 def test_distinct_items_in_first_seen_order(spark):
-    rows = [("user1", "alpha"), ("user2", "beta"), ("user1", "gamma"), ("user2", "delta"), ("user1", "alpha"),
-            ("user2", "gamma")]
+    rows = [("mia", "kettle"), ("mia", "lamp"), ("tom", "lamp"), ("mia", "kettle"), ("tom", "rope"), ("mia", "rope"), ("tom", "lamp")]
     df = arrivals(spark, rows, "user string, item string")
     out = running.running_distinct_list(df, ["user"], "item").orderBy("msg_offset").collect()
-    assert [r["items"] for r in out] == [["alpha"], ["beta"], ["alpha", "gamma"], ["beta", "delta"],
-                                         ["alpha", "gamma"], ["beta", "delta", "gamma"]]
+    assert [" ".join(r["items"]) for r in out] == ["kettle", "kettle lamp", "lamp", "kettle lamp", "lamp rope", "kettle lamp rope", "lamp rope"]
 
 
 def test_distinct_items_prefixes_stay_distinct(spark):
@@ -143,34 +144,30 @@ def test_distinct_items_prefixes_stay_distinct(spark):
 
 
 def test_daily_distinct_users(spark):
-    day = [10, 10, 11, 12, 13, 10, 12, 11, 14, 13, 10, 10, 11, 10, 14]
-    user = [1, 1, 1, 2, 3, 1, 4, 2, 1, 2, 5, 1, 2, 3, 1]
-    rows = [(dt.date(2020, 12, d), f"user{u}") for d, u in zip(day, user)]
+    rows = [(dt.date(2026, 1, d), u) for d, u in ((3, "a"), (3, "b"), (4, "a"), (3, "a"), (3, "c"), (4, "a"), (4, "d"))]
     df = arrivals(spark, rows, "day date, user string")
     out = running.running_distinct_count(df, ["day"], "user").orderBy("msg_offset").collect()
-    assert [r.users for r in out] == [1, 1, 1, 1, 1, 1, 2, 2, 1, 2, 2, 2, 2, 3, 1]
-    assert [r.visits for r in out] == [1, 2, 1, 1, 1, 3, 1, 1, 1, 1, 1, 4, 2, 1, 2]
+    assert [(r.users, r.visits) for r in out] == [(1, 1), (2, 1), (1, 1), (2, 2), (3, 1), (1, 2), (2, 1)]
 
 
 def test_daily_running_total_widens(spark):
-    day = [12, 20, 21, 13, 14, 17, 12, 12, 12]
-    amount = [10, 10, 40, 20, 40, 50, 10, 40, 2147483647]
-    df = arrivals(spark, [(dt.date(2020, 10, d), a) for d, a in zip(day, amount)], "day date, amount int")
+    rows = [(dt.date(2026, 1, d), a) for d, a in ((1, 5), (1, 2_000_000_000), (2, 7), (1, 1_000_000_000))]
+    df = arrivals(spark, rows, "day date, amount int")
     out = running.running_total(df, ["day"], "amount").orderBy("msg_offset").collect()
-    assert [r.total for r in out] == [10, 10, 40, 20, 40, 50, 20, 60, 60 + 2147483647]
+    assert [r.total for r in out] == [5, 2_000_000_005, 7, 3_000_000_005]
 
 
 def test_literal_inputs(spark):
     a = spark.createDataFrame([(i,) for i in range(1, 6)], "value int")
-    b = spark.createDataFrame([(i,) for i in (11, 22, 33, 44, 55, 11)], "value int")
-    assert transforms.union_all([a, b]).count() == 11
+    b = spark.createDataFrame([(i,) for i in (70, 80, 70)], "value int")
+    assert transforms.union_all([a, b]).count() == 8
     ints = spark.createDataFrame([(i,) for i in range(1, 6)], "value int")
-    words = spark.createDataFrame([("hello",), ("str",), ("good",)], "value string")
+    words = spark.createDataFrame([("north",), ("east",)], "value string")
     merged = transforms.connect_co_map(
         ints, words, lambda d: d.select(F.concat(F.lit("hhhh1"), F.col("value").cast("string")).alias("out")),
         lambda d: d.select(F.concat(F.lit("11111"), "value").alias("out")))
     assert sorted(r.out for r in merged.collect()) == sorted(
-        [f"hhhh1{i}" for i in range(1, 6)] + ["11111hello", "11111str", "11111good"])
+        [f"hhhh1{i}" for i in range(1, 6)] + ["11111north", "11111east"])
     nums = spark.createDataFrame([(i,) for i in range(1, 10)], "value int")
     tagged = transforms.split_by_tags(nums, F.array(transforms.parity_tag("value")))
     assert sorted(r.value for r in transforms.select_tag(tagged, "ODD").collect()) == [1, 3, 5, 7, 9]
