@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.tokens import tokenizer_file, word_encoder
+from eventide.session import ensure_checkpoint_folder
 
 LENGTHS_PER_BLOCK = 4096
 
@@ -56,5 +57,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token totals, quantiles and truncated totals of all documents for every context limit."""
-    return context_limits(length_histogram(spark.read.parquet(f"{base_dir}/documents.parquet"), tokenizer_file("word_bpe_49k.json")))
+    """Token totals, quantiles and truncated totals of all documents for every context limit.
+
+    The limits look at the histogram twice, so it is kept in the checkpoint folder and texts are encoded once.
+    """
+    ensure_checkpoint_folder(spark)
+    histogram = length_histogram(spark.read.parquet(f"{base_dir}/documents.parquet"), tokenizer_file("word_bpe_49k.json"))
+    return context_limits(histogram.checkpoint())
