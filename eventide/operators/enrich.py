@@ -22,7 +22,7 @@ def attach_latest_control(data: DataFrame, control: DataFrame, value: str = "lin
     are merged and a single ordered scan carries the last control value
     forward, so the cost is one pass over data and control together.
     """
-    d = data.select("*", F.lit(1).alias("_side"), F.lit(None).cast("string").alias("_cv"))
+    d = data.select("*", F.lit(1).alias("_side"), F.lit(None).cast(control.schema[value].dataType).alias("_cv"))
     c = control.select("arrival_ts", "shard", "msg_offset", F.col(value).alias("_cv"))
     for col in data.columns:
         if col not in ("arrival_ts", "shard", "msg_offset"):

@@ -14,7 +14,7 @@ watermark whose window is still open counts.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,23 @@ def with_prior_max(df: DataFrame, ts_col: str = "ts", order: Sequence[str] = ARR
                         buckets=buckets)
 
 
+def with_shard_watermarks(df: DataFrame, shards: Sequence[int], delay_us: int = 0, reached: Mapping[int, int] | None = None,
+                          ts_col: str = "ts", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Add ``shard_watermark`` and ``watermark``, the least one of all ``shards``.
+
+    A shard's watermark is its greatest event time strictly earlier in arrival order, less the delay. The common one
+    waits for the slowest shard, and is null until each has a row. ``reached`` gives the greatest event times in
+    epoch microseconds from before ``df``, where a stream goes on. There is one running maximum for each shard.
+    """
+    reached = reached or {}
+    scanned = ordered_scan(df, [running_max(f"_reached{i}", F.when(F.col("shard") == s, F.col(ts_col)), inclusive=False)
+                                for i, s in enumerate(shards)], order=order) if shards else df
+    latest = [F.greatest(F.col(f"_reached{i}"), F.timestamp_micros(F.lit(reached.get(s)).cast("long"))) for i, s in enumerate(shards)]
+    own = F.coalesce(*[F.when(F.col("shard") == s, t) for s, t in zip(shards, latest)], F.lit(None).cast("timestamp"))
+    least = F.when(F.forall(F.array(*latest), lambda t: t.isNotNull()), F.array_min(F.array(*latest))) if shards else F.lit(None).cast("timestamp")
+    return scanned.select(*df.columns, shift(own, -delay_us).alias("shard_watermark"), shift(least, -delay_us).alias("watermark"))
+
+
 def bounded_watermark(prior_max, delay_us: int) -> Column:
     """Bounded out-of-orderness: ``prior_max - delay``; null before the first row."""
     if delay_us < 0:

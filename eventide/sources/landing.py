@@ -19,7 +19,7 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 LANDING_TABLES = ("visit_lines", "reading_lines", "item_lines", "device_lines",
-                  "amount_lines", "text_lines", "control_lines")
+                  "amount_lines", "text_lines", "control_lines", "relay_lines")
 
 
 def table_path(base_dir: str, table: str) -> str:

@@ -10,7 +10,7 @@ import pytest
 from eventide.session import local_session
 
 LANDING = ["visit_lines", "reading_lines", "item_lines", "device_lines", "amount_lines", "text_lines",
-           "control_lines"]
+           "control_lines", "relay_lines"]
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import generated, ingest, keyed, readings, sinks, text, visits
+from eventide.plans import activity, generated, ingest, keyed, readings, sensors, sinks, text, visits
 from tests.conftest import assert_matches_sql
 
 JOBS = [
@@ -85,6 +85,9 @@ JOBS = [
     (generated.source_cyclic, generated.SOURCE_CYCLIC_SQL),
     (generated.source_cyclic_sharded, generated.SOURCE_CYCLIC_SHARDED_SQL),
     (sinks.sink_buffered_groups, sinks.SINK_BUFFERED_GROUPS_SQL),
+    (activity.daily_user_activity, activity.DAILY_USER_ACTIVITY_SQL),
+    (activity.control_setting_durations, activity.CONTROL_SETTING_DURATIONS_SQL),
+    (sensors.watermark_per_shard, sensors.WATERMARK_PER_SHARD_SQL),
 ]
 
 
@@ -96,7 +99,8 @@ def test_small_scale(spark, data_root, job, sql):
 
 ODD = ["lateness_audit", "distinct_users_per_minute", "user_visit_sessions", "broadcast_latest_control",
        "running_min_by_key", "tumbling_keyed", "trigger_periodic_cumulative", "user_distinct_items",
-       "daily_distinct_users", "running_word_count", "ingest_quality_summary", "sink_buffered_groups"]
+       "daily_distinct_users", "running_word_count", "ingest_quality_summary", "sink_buffered_groups",
+       "daily_user_activity", "control_setting_durations", "watermark_per_shard"]
 
 
 @pytest.mark.parametrize("job,sql", [j for j in JOBS if j[0].__name__ in ODD],
