@@ -15,7 +15,7 @@ one task. ``ordered_scan`` runs a segmented prefix scan instead:
    expression. Buckets are contiguous ranges of the full sort key, which is
    unique, so a key holding a third of all rows still spreads over about a
    third of the buckets.
-2. **Scan in place.** Rows are hash-partitioned on the bucket and a window
+2. **Scan in place.** Each bucket is one partition, and a window
    ``partitionBy(bucket, *by).orderBy(*order)`` computes each bucket's local
    running values (one shuffle, a codegen'd window that spills like any sort).
 3. **Carry in.** A per-(bucket, key) partial aggregate (map-side combined)
@@ -316,7 +316,7 @@ def ordered_scan_steps(df: DataFrame, steps: Sequence[tuple[Callable[[DataFrame]
             # One shuffle on the bucket; every step's windows run on this partitioning.
             # The first step's summaries come from the rows before that shuffle
             # (partial aggregation), so the full data crosses the network once.
-            current = work.repartition(n_buckets, "_bucket")
+            current = work.repartitionById(n_buckets, "_bucket")
             source = work
         else:
             if prepare is not None:

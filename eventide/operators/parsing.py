@@ -2,8 +2,8 @@
 
 Each ``parse_*`` function takes distinct messages (one row per
 ``(shard, msg_offset)``) and returns the same rows with typed columns and a
-``valid`` flag. ``split_valid`` separates the typed table from the quarantine;
-valid plus quarantined rows always equal the input messages.
+``valid`` flag. ``typed`` picks the valid records and ``quarantine`` the rest, so
+both together always equal the input messages.
 """
 
 from __future__ import annotations
@@ -105,15 +105,3 @@ def typed(parsed: DataFrame, table: str) -> DataFrame:
 def quarantine(parsed: DataFrame) -> DataFrame:
     """The rows that failed to parse, with the raw line kept for inspection."""
     return parsed.filter(~F.col("valid")).select(*ENVELOPE, "line")
-
-
-def split_valid(parsed: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    return typed(parsed, table), quarantine(parsed)
-
-
-def write_parsed(parsed: DataFrame, table: str, typed_path: str, quarantine_path: str,
-                 mode: str = "overwrite") -> None:
-    """Write the typed table and the quarantine side by side as parquet."""
-    good, bad = split_valid(parsed, table)
-    good.write.mode(mode).parquet(typed_path)
-    bad.write.mode(mode).parquet(quarantine_path)

@@ -1,11 +1,13 @@
-"""Row transforms, routing and stream merging; all narrow (no shuffle) and JVM-side."""
+"""Row transforms, routing and stream merging; all narrow (no shuffle)."""
 
 from __future__ import annotations
 
-from typing import Callable, Iterable, Sequence
+from typing import Callable, Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.text import split_tokens, upper_full
 
@@ -59,11 +61,6 @@ def select_tag(df: DataFrame, tag: str, tags_col: str = "tags") -> DataFrame:
     return df.filter(F.array_contains(F.col(tags_col), tag))
 
 
-def write_routes(df: DataFrame, path: str, tag_col: str = "tag", mode: str = "overwrite") -> None:
-    """Write each tag's rows to its own folder (``tag=<value>``) in one pass."""
-    df.write.mode(mode).partitionBy(tag_col).parquet(path)
-
-
 def iterate_until_nonpositive(value) -> tuple[Column, Column]:
     """Closed form of the feedback loop ``n -> n - 1`` while ``n > 0``.
 
@@ -76,28 +73,24 @@ def iterate_until_nonpositive(value) -> tuple[Column, Column]:
     return result, rounds
 
 
-def iterate(df: DataFrame, step: Callable[[Column], Column], keep_going: Callable[[Column], Column],
-            value: str = "value", out: str = "result", rounds: str = "rounds",
-            max_iterations: int = 64) -> DataFrame:
-    """General feedback loop for a step with no closed form, evaluated without a driver loop.
+def iterate(df: DataFrame, step: Callable[[pd.Series], pd.Series], keep_going: Callable[[pd.Series], pd.Series],
+            value: str = "value", out: str = "result", rounds: str = "rounds") -> DataFrame:
+    """General feedback loop for a step with no closed form: rows go round until ``keep_going`` is false for them.
 
-    The loop is unrolled into one JVM expression with ``aggregate`` over a
-    bounded sequence; rows still going round after ``max_iterations`` raise,
-    so no row is silently cut short.
+    Both functions take the values of all rows that are still going round, so each round is one vectorised call.
+    A null goes round no further than once and stays null.
     """
-    v = F.col(value).cast("long")
-    init = F.struct(v.alias("n"), F.lit(0).cast("long").alias("r"), F.lit(False).alias("done"))
-
-    def body(acc, _):
-        n2 = step(acc["n"])
-        return F.when(acc["done"], acc).otherwise(
-            F.struct(n2.alias("n"), (acc["r"] + 1).alias("r"), (~keep_going(n2)).alias("done")))
-
-    state = F.aggregate(F.sequence(F.lit(1), F.lit(max_iterations)), init, body)
-    return (df.withColumn("_it", state)
-            .withColumn(out, F.when(F.col("_it.done"), F.col("_it.n"))
-                        .otherwise(F.raise_error(F.lit("feedback loop exceeded max_iterations"))))
-            .withColumn(rounds, F.col("_it.r")).drop("_it"))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values, times = batch[value].astype("Int64").copy(), pd.Series(0, index=batch.index, dtype="int64")
+            left = batch.index
+            while len(left):
+                values[left] = step(values[left])
+                times[left] += 1
+                left = left[keep_going(values[left]).fillna(False).to_numpy(dtype=bool)]
+            yield batch.assign(**{out: values, rounds: times})
+
+    return df.mapInPandas(run, T.StructType([*df.schema.fields, T.StructField(out, T.LongType()), T.StructField(rounds, T.LongType())]))
 
 
 def connect_co_map(left: DataFrame, right: DataFrame, left_fn: Callable[[DataFrame], DataFrame],

@@ -7,48 +7,46 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.parsing import PARSERS, TYPED_COLUMNS, quarantine, typed
+from eventide.operators.parsing import ENVELOPE, PARSERS, TYPED_COLUMNS, typed
 from eventide.plans.common import (VALID_AMOUNTS_SQL, VALID_ITEMS_SQL, VALID_LOGINS_SQL, VALID_READINGS_SQL,
                                    VALID_VISITS_SQL, parsed)
+from eventide.sinks.tables import new_folder, written
 from eventide.sources.landing import read_landing
 
 
-def parse_visit_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_table(spark: SparkSession, base_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
+    """Write the distinct messages of ``table`` to ``out_dir`` in one pass and return the valid records.
+
+    ``valid=true`` holds typed records and ``valid=false``, the quarantine, the lines that do not parse.
+    """
+    checked = parsed(spark, base_dir, table)
+    columns = [*ENVELOPE, *TYPED_COLUMNS[table], F.when(~F.col("valid"), F.col("line")).alias("line"), "valid"]
+    return typed(written(checked.select(*columns), out_dir or new_folder(spark, table), ["valid"]), table)
+
+
+def parse_visit_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed visits ``(user, ts)``; lines that do not parse go to the quarantine."""
-    return typed(parsed(spark, base_dir, "visit_lines"), "visit_lines")
+    return ingest_table(spark, base_dir, "visit_lines", out_dir)
 
 
-def parse_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_reading_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed readings ``(ts_ms, key, value, ts)``."""
-    return typed(parsed(spark, base_dir, "reading_lines"), "reading_lines")
+    return ingest_table(spark, base_dir, "reading_lines", out_dir)
 
 
-def parse_item_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_item_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed item sightings ``(user, item)``."""
-    return typed(parsed(spark, base_dir, "item_lines"), "item_lines")
+    return ingest_table(spark, base_dir, "item_lines", out_dir)
 
 
-def parse_device_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_device_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed logins ``(day, user, device)`` from the nested ``day&user||device`` format."""
-    return typed(parsed(spark, base_dir, "device_lines"), "device_lines")
+    return ingest_table(spark, base_dir, "device_lines", out_dir)
 
 
-def parse_amount_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_amount_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed amounts ``(day, user, amount)`` from the nested ``day&user||amount`` format."""
-    return typed(parsed(spark, base_dir, "amount_lines"), "amount_lines")
-
-
-def quarantined_lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """The distinct messages of ``table`` that fail its parser, with their raw line."""
-    return quarantine(parsed(spark, base_dir, table))
-
-
-def ingest_table(spark: SparkSession, base_dir: str, table: str, out_dir: str,
-                 mode: str = "overwrite") -> None:
-    """Write ``<out_dir>/<table>/typed`` and ``<out_dir>/<table>/quarantine`` in one job each."""
-    p = parsed(spark, base_dir, table)
-    typed(p, table).write.mode(mode).parquet(f"{out_dir}/{table}/typed")
-    quarantine(p).write.mode(mode).parquet(f"{out_dir}/{table}/quarantine")
+    return ingest_table(spark, base_dir, "amount_lines", out_dir)
 
 
 def _quality(spark: SparkSession, base_dir: str, table: str) -> DataFrame:

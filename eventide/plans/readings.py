@@ -18,10 +18,11 @@ from eventide.operators.ordering import ordered_scan, running_sum
 from eventide.operators.panes import (count_panes, cumulative_over_firings, evict_keep_last,
                                       evict_older_than, evict_where, periodic_fire_times, window_firings)
 from eventide.operators.running import running_min_by, running_minimum
-from eventide.operators.transforms import iterate_until_nonpositive, parity_tag, write_routes
+from eventide.operators.transforms import iterate_until_nonpositive, parity_tag
 from eventide.operators.windows import (complete_count_windows, count_windows, first_by_arrival,
                                         min_row_last_wins, report_line, session_aggregate, sum_and_count,
                                         truncated_mean, window_aggregate, window_apply)
+from eventide.sinks.tables import new_folder, written
 from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_READINGS_SQL, distinct_messages_sql, messages,
                                    valid_readings, window_start_sql)
 
@@ -95,19 +96,10 @@ def project_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_readings(spark, base_dir).select("key", "value")
 
 
-def split_select_parity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each reading tagged ``EVEN`` or ``ODD``; ``select_parity`` picks one route."""
-    return valid_readings(spark, base_dir).select("shard", "msg_offset", "value",
-                                                  parity_tag("value").alias("tag"))
-
-
-def select_parity(tagged: DataFrame, tag: str) -> DataFrame:
-    return tagged.filter(F.col("tag") == tag)
-
-
-def write_parity_routes(spark: SparkSession, base_dir: str, out_path: str) -> None:
-    """Write each tag's readings to its own folder in one pass."""
-    write_routes(split_select_parity(spark, base_dir), out_path)
+def split_select_parity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each reading tagged ``EVEN`` or ``ODD``, written to a folder for each tag; a filter on ``tag`` reads only its folder."""
+    tagged = valid_readings(spark, base_dir).select("shard", "msg_offset", "value", parity_tag("value").alias("tag"))
+    return written(tagged, out_dir or new_folder(spark, "parity"), ["tag"])
 
 
 def iterate_until_nonpositive_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
-"""Sink jobs: buffered groups per shard and labeled text lines."""
+"""Sink jobs: buffered groups per shard."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans.common import distinct_messages_sql, messages
-from eventide.plans.text import labeled_lines
 from eventide.sinks.buffered import full_groups
-from eventide.sinks.text import write_lines_by_day
 
 
 def sink_buffered_groups(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -16,11 +14,6 @@ def sink_buffered_groups(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
     return out.select("shard", "msg_offset", "group_index", "line")
 
 
-def write_labeled_lines(spark: SparkSession, base_dir: str, out_path: str, label: str = "text") -> None:
-    """Write each text message as ``label> line`` into text files partitioned by arrival day."""
-    write_lines_by_day(labeled_lines(messages(spark, base_dir, "text_lines"), label), out_path)
-
-
 # -- the same jobs in SQL (DuckDB), used to check them ---------------------------
 
 SINK_BUFFERED_GROUPS_SQL = f"""WITH m AS ({distinct_messages_sql('reading_lines')}),

@@ -9,6 +9,8 @@ from eventide.functions.text import split_tokens
 from eventide.operators.ordering import ordered_scan, running_count
 from eventide.operators.transforms import filter_prefix, map_upper, tag_with_shard
 from eventide.plans.common import distinct_messages_sql, messages
+from eventide.sinks.tables import new_folder
+from eventide.sinks.text import write_lines_by_day
 from eventide.sources.landing import read_landing
 
 TOKEN_ORDER = ["arrival_ts", "shard", "msg_offset", "pos"]
@@ -81,9 +83,11 @@ def labeled_lines(msgs: DataFrame, label: str = "text") -> DataFrame:
                        F.concat(F.lit(label + "> "), F.col("line")).alias("out_line"))
 
 
-def sink_labeled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The labeled lines, as written by ``eventide.sinks.text.write_lines_by_day``."""
-    return labeled_lines(text_messages(spark, base_dir))
+def sink_labeled_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each message as ``text> line`` into text files by arrival day and return what was written, with its message."""
+    labeled = labeled_lines(text_messages(spark, base_dir))
+    write_lines_by_day(labeled, out_dir or new_folder(spark, "labeled_lines"))
+    return labeled
 
 
 # -- the same jobs in SQL (DuckDB), used to check them ---------------------------

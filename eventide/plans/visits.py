@@ -20,6 +20,7 @@ from eventide.operators.panes import cumulative_over_firings, periodic_fire_time
 from eventide.operators.parsing import parse_visit
 from eventide.operators.sketches import approx_distinct
 from eventide.operators.windows import session_aggregate
+from eventide.sinks.tables import new_folder, written
 from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_READINGS_SQL, VALID_VISITS_SQL, distinct_messages_sql,
                                    messages, valid_readings, valid_visits, window_start_sql)
 
@@ -44,11 +45,12 @@ def watermark_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
                       strategy_watermark("prior_max", DELAY).alias("watermark"))
 
 
-def lateness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per visit: window bounds, prior max, watermark, behind the watermark, dropped as late."""
-    return audited_visits(valid_visits(spark, base_dir)).select(
+def lateness_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per visit: window bounds, prior max, watermark, behind the watermark, dropped as late; kept as a table in ``out_dir``."""
+    audit = audited_visits(valid_visits(spark, base_dir)).select(
         "shard", "msg_offset", "ts", "window_start", "window_end", "prior_max", "watermark",
         "behind", "late")
+    return written(audit, out_dir or new_folder(spark, "lateness_audit"))
 
 
 def drop_late_visits(spark: SparkSession, base_dir: str) -> DataFrame:

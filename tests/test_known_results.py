@@ -201,13 +201,13 @@ def test_min_and_min_by(spark):
     assert [r.best_label for r in best] == ["x", "y", "y"]
 
 
-@pytest.mark.parametrize("value,result", [(3, 0), (1, 0), (0, -1), (-2, -3)])
+@pytest.mark.parametrize("value,result", [(1000, 0), (1, 0), (0, -1), (-2, -3)])
 def test_feedback_loop(spark, value, result):
     df = spark.createDataFrame([(value,)], "value long")
     closed, rounds = transforms.iterate_until_nonpositive("value")
     assert df.select(closed.alias("r")).first().r == result
-    general = transforms.iterate(df, lambda n: n - 1, lambda n: n > 0, max_iterations=8).first()
-    assert general.result == result
+    general = transforms.iterate(df, lambda n: n - 1, lambda n: n > 0).first()
+    assert (general.result, general.rounds) == (result, max(value, 1))
 
 
 def test_count_window_all(spark):
