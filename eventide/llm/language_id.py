@@ -153,8 +153,19 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_undetermined(df: DataFrame) -> DataFrame:
-    """The documents that have a language: all but null texts and texts without a letter. Rows stay as they are."""
+    """All documents but null texts and texts without a letter. Rows stay as they are.
+
+    If no document is labelled there are no languages to choose from, and every text with a letter stays.
+    """
     model = train(df.where(~_held_out()))
+    if not model.languages:
+        at = df.columns.index("text")
+
+        def lettered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([bool(LETTER.search(x.as_py() or "")) for x in batch.column(at)], pa.bool_()))
+
+        return df.mapInArrow(lettered, df.schema)
     rows = df.select(F.struct([F.col(c) for c in df.columns if c != "text"]).alias("row"), "text")
     found = identify(rows, model, keep=("row", "text")).where(F.col("lang_pred") != UNDETERMINED)
     return found.select([F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in df.columns])

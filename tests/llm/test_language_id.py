@@ -44,6 +44,14 @@ def test_without_labels_or_rows(spark):
     assert language_id.identify(df.limit(0), model).collect() == []
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(i, f"text {i}", None) for i in range(20)] + [(20, None, None), (21, "", None), (22, "12 !", None), (None, "é", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.drop_undetermined(df)
+    assert kept.columns == df.columns
+    assert {tuple(r) for r in kept.collect()} == {*rows[:20], rows[23]}
+
+
 def test_real_prose(spark, data_root):
     found = language_id.document_languages(spark, f"{data_root}/sf0.01")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
