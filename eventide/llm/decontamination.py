@@ -98,18 +98,41 @@ def keep_rare(items: Items, frequency: np.ndarray, documents: int, common_share:
     return Items(items.ids, items.words, items.texts, items.seeds[keep], [p for p, k in zip(items.places, keep) if k])
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Smith-Waterman: the best local score of two word sequences, and where it ends in ``text``."""
-    best, end, steps = 0, 0, -GAP * np.arange(1, len(text) + 1)
-    above = np.zeros(len(text) + 1, np.int64)
-    for word in item:
+def align(item: np.ndarray, text: np.ndarray, from_start: bool = False) -> tuple[int, int, int]:
+    """Smith-Waterman: the best local score of two word sequences, and where it ends in ``text`` and in ``item``.
+
+    Of equally good ends in ``text`` it is the middle one. With ``from_start``, only alignments that begin with the first
+    words of both count, and it is the first end.
+    """
+    least = -MATCH * (len(item) + len(text) + 1) if from_start else 0
+    best, end, item_end, steps = 0, 0, 0, -GAP * np.arange(1, len(text) + 1)
+    above = np.full(len(text) + 1, least)
+    above[0] = 0
+    for row, word in enumerate(item):
         score = np.maximum(above[:-1] + np.where(text == word, MATCH, MISMATCH), above[1:] + GAP)
-        score = np.maximum.accumulate(np.maximum(score, 0) + steps) - steps  # gaps along the text
-        k = int(score.argmax())
-        if score[k] > best:
-            best, end = int(score[k]), k + 1
-        above = np.concatenate(([0], score))
-    return best, end
+        score = np.maximum.accumulate(np.maximum(score, least) + steps) - steps  # gaps along the text
+        top = int(score.max(initial=0))
+        if top > best:
+            ends = np.flatnonzero(score == top)
+            best, end, item_end = top, int(ends[0 if from_start else len(ends) // 2]) + 1, row + 1
+        above = np.concatenate(([least], score))
+    return best, end, item_end
+
+
+def _places(words: np.ndarray, text: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+    """``(score, start, end)`` of an item's best alignment with a text, and of the best ones in what is left before and after it."""
+    parts = [(0, len(text))]
+    while parts:
+        start, end = parts.pop()
+        part = text[start:end]
+        if MATCH * min(np.isin(part, words).sum(), np.isin(words, part).sum()) < least:
+            continue  # no alignment can reach the score
+        score, stop, item_stop = align(words, part)
+        if score >= least:
+            # gaps cost less than the matches give, so an alignment is shorter than three items
+            _, back, _ = align(words[:item_stop][::-1], part[max(0, stop - 3 * len(words)):stop][::-1], from_start=True)
+            yield score, start + stop - back, start + stop
+            parts += [(start + stop, end), (start, start + stop - back)]
 
 
 def find_items(numbers: np.ndarray, items: Items, least_score: float = 0.5) -> list[tuple[int, float, int, int]]:
@@ -117,28 +140,23 @@ def find_items(numbers: np.ndarray, items: Items, least_score: float = 0.5) -> l
 
     The score is the alignment's share of what an exact copy would get.
     """
-    regions: dict[int, list[list[int]]] = {}
+    near: dict[int, list[tuple[int, int]]] = {}
     for position, seed in zip(*(x.tolist() for x in items.seeds_in(numbers))):
         for item, offset in items.places[seed]:
             length = len(items.texts[item])
-            start, end = max(0, position - offset - length // 2), position - offset + length + length // 2
-            mine = regions.setdefault(item, [])
-            if mine and start <= mine[-1][1]:
-                mine[-1][1] = max(end, mine[-1][1])
-            else:
-                mine.append([start, end])
+            near.setdefault(item, []).append((max(0, position - offset - length // 2), position - offset + length + length // 2))
     found = []
-    for item, spans in regions.items():
+    for item, spans in near.items():
+        regions: list[list[int]] = []
+        for start, end in sorted(spans):
+            if regions and start <= regions[-1][1]:
+                regions[-1][1] = max(end, regions[-1][1])
+            else:
+                regions.append([start, end])
         words = items.texts[item]
         most = MATCH * len(words)
-        for start, end in spans:
-            text = numbers[start:end]
-            if MATCH * min(np.isin(text, words).sum(), np.isin(words, text).sum()) < least_score * most:
-                continue  # no alignment can reach the score
-            score, stop = align(words, text)
-            if score >= least_score * most:
-                _, back = align(words[::-1], text[:stop][::-1])
-                found.append((item, score / most, start + stop - back, start + stop))
+        for start, end in regions:
+            found += [(item, score / most, start + a, start + b) for score, a, b in _places(words, numbers[start:end], least_score * most)]
     return found
 
 

@@ -22,6 +22,21 @@ def test_alignment():
         assert d.align(a, b)[0] == plain_score(a, b)
 
 
+def test_every_copy_has_its_own_place():
+    item = [f"w{i}" for i in range(20)]
+    items = d.index_items([7], [" ".join(item)])
+    changed = [*item[:9], "other", *item[10:]]
+    for between in (0, 1, 15, 60):
+        text, starts = [], []
+        for copy in (item, changed, item, item, changed, item[:-1], item):
+            text += ["so"] * between
+            starts.append((len(text), len(text) + len(copy)))
+            text += copy
+        found = d.find_items(items.read(" ".join(text)), items)
+        assert sorted((a, b) for _, _, a, b in found) == starts
+        assert sum(score == 1 for _, score, _, _ in found) == 4
+
+
 def words(pick, n):
     return ["the" if pick.random() < 0.3 else f"w{pick.randrange(5000)}" for _ in range(n)]
 
