@@ -1,7 +1,7 @@
 """Finds benchmark items in training documents, also when they were edited or paraphrased.
 
 A document is a candidate for an item where both share a seed, a run of three words that is
-rare in the corpus. Around the seeds, Smith-Waterman alignment compares the words of the item with
+rare in the corpus. In scripts without spaces, every character counts as a word. Around the seeds, Smith-Waterman alignment compares the words of the item with
 those of the document; its score says how much of the item survives there.
 
 Benchmarks are small next to a corpus. They are sent to the tasks in blocks of a fixed number of items,
@@ -21,15 +21,28 @@ from pyspark.sql import functions as F
 
 #: ASCII white space, control characters and punctuation part words.
 APART = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
-WORD = re.compile(rb"[^ ]+")
+#: So do the wide punctuation marks of East Asian scripts.
+WIDE_APART = r"\u3000-\u3004\u3008-\u3020\u3030\u303d\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65"
+#: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese. Each character is a word.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3021-\u302f\u3031-\u303c\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+WIDE_MARK, UNSPACED_CHARACTER = re.compile(f"[{WIDE_APART}]"), re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"[{UNSPACED}]|[^\x00-/:-@\[-`{{-\x7f{WIDE_APART}{UNSPACED}]+")
 SEED_WORDS = 3
 ITEMS_PER_BLOCK = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
-def _plain(text: str | None) -> bytes:
-    """Lower-case UTF-8 with spaces between words."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(APART)
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text in lower case, as UTF-8."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED_CHARACTER.sub(r" \g<0> ", WIDE_MARK.sub(" ", text))
+    return text.encode("utf-8", "surrogatepass").translate(APART).split()
+
+
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where each of the ``_words`` stands in a text, as character positions."""
+    return [m.span() for m in WORD.finditer(text.lower())]
 
 
 @dataclass
@@ -43,27 +56,29 @@ class Items:
     places: list[list[tuple[int, int]]]  # by seed: item and position
 
     def read(self, text: str | None) -> np.ndarray:
-        words = _plain(text).split()
+        words = _words(text)
         return np.fromiter(map(self.words.get, words, [0] * len(words)), np.int64, len(words))
 
     def seeds_in(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of seeds in a text, and which they are."""
-        codes = _codes(numbers, len(self.words) + 1)
-        at = np.flatnonzero(codes)
-        if not len(at) or not len(self.seeds):
-            return at[:0], at[:0]
-        found = np.minimum(np.searchsorted(self.seeds, codes[at]), len(self.seeds) - 1)
-        known = self.seeds[found] == codes[at]
-        return at[known], found[known]
-
-
-def _codes(numbers: np.ndarray, base: int) -> np.ndarray:
-    """One number for each run of SEED_WORDS words; 0 if it has an unknown word."""
-    n = len(numbers) - SEED_WORDS + 1
+        """Positions of seeds in a text, in ascending order for each length of seed, and which they are."""
+        positions, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for length in sorted({min(len(t), SEED_WORDS) for t in self.texts} - {0}) if len(self.seeds) else ():
+            codes = _codes(numbers, len(self.words) + 1, length)
+            at = np.flatnonzero(codes)
+            found = np.minimum(np.searchsorted(self.seeds, codes[at]), len(self.seeds) - 1)
+            known = self.seeds[found] == codes[at]
+            positions.append(at[known])
+            seeds.append(found[known])
+        return np.concatenate(positions), np.concatenate(seeds)
+
+
+def _codes(numbers: np.ndarray, base: int, length: int) -> np.ndarray:
+    """One number for each run of ``length`` words, which no run of another length has; 0 if it has an unknown word."""
+    n = len(numbers) - length + 1
     if n < 1:
         return np.zeros(0, np.int64)
     code, known = np.zeros(n, np.int64), np.ones(n, bool)
-    for i in range(SEED_WORDS):
+    for i in range(length):
         part = numbers[i:n + i]
         code = code * base + part
         known &= part > 0
@@ -71,30 +86,32 @@ def _codes(numbers: np.ndarray, base: int) -> np.ndarray:
 
 
 def index_items(ids: Sequence, texts: Sequence[str | None]) -> Items:
-    """Items of fewer words than a seed can't be told from ordinary text; they have no seeds and are never found."""
+    """The seed of an item of fewer words than a seed is the whole item. Items without a word are never found."""
     words: dict[bytes, int] = {}
-    numbers = [np.array([words.setdefault(w, len(words) + 1) for w in _plain(t).split()], np.int64) for t in texts]
+    numbers = [np.array([words.setdefault(w, len(words) + 1) for w in _words(t)], np.int64) for t in texts]
     places: dict[int, list[tuple[int, int]]] = {}
     for i, item in enumerate(numbers):
-        for position, code in enumerate(_codes(item, len(words) + 1).tolist()):
+        for position, code in enumerate(_codes(item, len(words) + 1, min(len(item), SEED_WORDS)).tolist() if len(item) else ()):
             places.setdefault(code, []).append((i, position))
     seeds = sorted(places)
     return Items(list(ids), words, numbers, np.array(seeds, np.int64), [places[s] for s in seeds])
 
 
-def keep_rare(items: Items, frequency: np.ndarray, documents: int, common_share: float = 1e-4) -> Items:
+def keep_rare(items: Items, frequency: np.ndarray, documents: int, common_share: float = 1e-4, common_short_share: float = 0.01) -> Items:
     """Drops everyday phrases: seeds in more than ``common_share`` of the documents and in far more than their item's others.
 
     Copies of an item raise the frequency of all its seeds alike, so an item keeps them even if
-    a large part of the corpus holds a copy.
+    a large part of the corpus holds a copy. An item that is shorter than a seed has no others to compare with: it is
+    an everyday phrase if more than ``common_short_share`` of the documents hold it.
     """
     keep = frequency <= max(2, common_share * documents)
     by_item: dict[int, list[int]] = {}
     for seed, places in enumerate(items.places):
         for item, _ in places:
             by_item.setdefault(item, []).append(seed)
-    for seeds in by_item.values():
-        keep[seeds] |= frequency[seeds] <= 4 * np.median(frequency[seeds])
+    for item, seeds in by_item.items():
+        short = len(items.texts[item]) < SEED_WORDS
+        keep[seeds] |= frequency[seeds] <= (max(2, common_short_share * documents) if short else 4 * np.median(frequency[seeds]))
     return Items(items.ids, items.words, items.texts, items.seeds[keep], [p for p, k in zip(items.places, keep) if k])
 
 
@@ -138,7 +155,7 @@ def _places(words: np.ndarray, text: np.ndarray, least: float) -> Iterator[tuple
 def find_items(numbers: np.ndarray, items: Items, least_score: float = 0.5) -> list[tuple[int, float, int, int]]:
     """``(item, score, first word, word after the last)`` for every place where an item survives.
 
-    The score is the alignment's share of what an exact copy would get.
+    The score is the alignment's share of what an exact copy would get. Items shorter than a seed count only as exact copies.
     """
     near: dict[int, list[tuple[int, int]]] = {}
     for position, seed in zip(*(x.tolist() for x in items.seeds_in(numbers))):
@@ -155,8 +172,9 @@ def find_items(numbers: np.ndarray, items: Items, least_score: float = 0.5) -> l
                 regions.append([start, end])
         words = items.texts[item]
         most = MATCH * len(words)
+        least = most if len(words) < SEED_WORDS else least_score * most
         for start, end in regions:
-            found += [(item, score / most, start + a, start + b) for score, a, b in _places(words, numbers[start:end], least_score * most)]
+            found += [(item, score / most, start + a, start + b) for score, a, b in _places(words, numbers[start:end], least)]
     return found
 
 
@@ -201,9 +219,8 @@ def contaminated_passages(df: DataFrame, benchmark: DataFrame, least_score: floa
                 for i, value in enumerate(batch.column(1)):
                     text = value.as_py()
                     if found := find_items(shared.value.read(text), shared.value, least_score):
-                        plain = _plain(text)
-                        spans = [m.span() for m in WORD.finditer(plain)]
-                        rows += [(i, shared.value.ids[item], score, *(len(plain[:x].decode("utf-8", "replace")) for x in (spans[a][0], spans[b - 1][1]))) for item, score, a, b in found]
+                        spans = _spans(text)
+                        rows += [(i, shared.value.ids[item], score, spans[a][0], spans[b - 1][1]) for item, score, a, b in found]
                 if rows:
                     at, item, score, start, end = zip(*rows)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *map(pa.array, (item, score, start, end))],

@@ -37,6 +37,23 @@ def test_every_copy_has_its_own_place():
         assert sum(score == 1 for _, score, _, _ in found) == 4
 
 
+def test_scripts_without_spaces_and_short_items(spark):
+    # texts made up for the test
+    items = [(1, "水星は太陽に最も近い惑星である。"), (2, "ดาวพุธอยู่ใกล้ดวงอาทิตย์"), (3, "北京"), (4, "Mount Grumpf"), (5, "的")]
+    rows = [(0, "問い:水星は太陽に、最も近い惑星である。答え"), (1, "ก่อน ดาวพุธอยู่ใกล้ดวงอาทิตย์ หลัง"), (2, "我在北京。"), (3, "On mount GRUMPF, a grumpf."), (4, "北 京, the mountain and a mount")]
+    rows += [(i, f"好的 {i} 个") for i in range(10, 60)]
+    found = d.contaminated_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    texts = dict(rows)
+    assert {(r.doc_id, r.item_id, texts[r.doc_id][r.start:r.end]) for r in found} == {
+        (0, 1, "水星は太陽に、最も近い惑星である"), (1, 2, items[1][1]), (2, 3, "北京"), (3, 4, "mount GRUMPF"), (4, 3, "北 京")}
+    assert all(r.score == 1 for r in found)
+
+
+def test_words_and_their_spans_agree():
+    for text in ["", "One, two_three\x00x", "中文abc、def ไทย 1", "“É” — ａｂｃ！ｄ\u3000x\x7fy[z]`q{", "カﾀｶﾅ々〇 한국어 말"]:
+        assert [text.lower()[a:b].encode() for a, b in d._spans(text)] == d._words(text)
+
+
 def words(pick, n):
     return ["the" if pick.random() < 0.3 else f"w{pick.randrange(5000)}" for _ in range(n)]
 
