@@ -5,9 +5,9 @@ the squared lengths of its documents. Pieces are placed from the longest to the
 among the open sequences that can take a piece under every capacity, it goes to the one
 that is left with the smallest weighted residual norm.
 
-Packing needs no shuffle: every task packs the documents it reads, a window of some million
-tokens at a time, and carries the pieces of badly filled sequences over to its next window.
-Small partitions are merged first, so that few sequences stay open at the end.
+Documents are spread over the tasks, and ordered within them, by a hash, so that long and short ones are mixed however
+the table is sorted. Every task packs a window of some million tokens at a time, and carries the pieces of
+badly filled sequences over to its next window. There are few tasks, so that few sequences stay open at the end.
 """
 
 from __future__ import annotations
@@ -114,9 +114,8 @@ def pack(df: DataFrame, tokenizer_path: str, capacity: Capacity = Capacity(), id
             lengths = np.array([len(p.ids) // 4 for p in held], np.int64)
             sequence = best_fit(lengths, capacity)
             filled = np.bincount(sequence, lengths)
-            done = np.ones(len(held), bool) if last else filled[sequence] >= 0.99 * capacity.tokens
-            if not done.any():
-                done[:] = True  # nothing fills up under these capacities
+            # at least the better half leaves, also if nothing fills up under these capacities
+            done = np.ones(len(held), bool) if last else filled[sequence] >= min(0.99 * capacity.tokens, np.median(filled))
             yield from _batches([p for p, d in zip(held, done) if d], sequence[done], first, id_type)
             first += len(filled)
             held = [p for p, d in zip(held, done) if not d]
@@ -133,8 +132,9 @@ def pack(df: DataFrame, tokenizer_path: str, capacity: Capacity = Capacity(), id
         if held:
             yield from packed(last=True)
 
-    merged = df.select(id_col, text_col).coalesce(max(1, total // partition_bytes))
-    return merged.mapInArrow(run, f"document {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long").withColumnRenamed("document", id_col)
+    place = F.xxhash64(id_col, text_col)
+    mixed = df.select(id_col, text_col, place.alias("place")).repartition(max(1, total // partition_bytes), "place").sortWithinPartitions("place")
+    return mixed.select(id_col, text_col).mapInArrow(run, f"document {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long").withColumnRenamed("document", id_col)
 
 
 def pack_documents(df: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

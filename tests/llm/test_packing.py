@@ -56,6 +56,13 @@ def test_best_fit_keeps_every_capacity():
         best_fit(np.array([101]), Capacity(100, 100, 10_000))
 
 
+def test_documents_sorted_by_length_fill_sequences(spark):
+    df = spark.range(1400).selectExpr("id AS doc_id", "repeat('a ', IF(id < 700, 109, 89)) AS text").coalesce(1)
+    got = pack(df, PATH, Capacity(204, 204, 204 * 204), window_tokens=20_000).select("length", "sequence_id").collect()
+    assert {r.length for r in got} == {110, 90}
+    assert len({r.sequence_id for r in got}) <= 1.03 * 700
+
+
 @pytest.mark.parametrize("window", [1 << 22, 4000])
 def test_pieces_rebuild_every_document(spark, window):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS * 3)] + [(None, "no id", "y"), (3, "same id", "y")]
