@@ -2,8 +2,8 @@
 
 Every node of a page's tree gets a density: its characters per tag, lowered the more of
 them stand in links. The main text is the subtree whose children have the largest sum of
-densities, out of the nodes that are at least as dense as the sparsest node between the densest
-part and the body. Elements that by their tag, role or class hold menus, adverts, forms, comments and the like
+densities, and likewise the largest such subtree within every other part of the page that is at least as
+dense as the sparsest node between the densest part and the body. Elements that by their tag, role or class hold menus, adverts, forms, comments and the like
 are left out before.
 """
 
@@ -132,6 +132,7 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
             else:
                 nodes.append(_Node(tag, parent))
                 parent = len(nodes) - 1
+        nodes[0].tags += parent < 0 and tag not in RAW  # furniture makes the body sparser than the main text
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -163,19 +164,30 @@ def _densities(nodes: list[_Node]) -> None:
             nodes[node.parent].sum += node.density
 
 
-def _main_node(nodes: list[_Node]) -> int:
-    """The node with the largest sum of child densities among those as dense as the path to it allows."""
-    densest, least = max(range(len(nodes)), key=lambda i: (nodes[i].sum, -i)), math.inf
-    node = densest
+def _main_nodes(nodes: list[_Node]) -> set[int]:
+    """The roots of the main text: from the body down through all nodes at or above the threshold, the node with the largest sum within each.
+
+    The threshold is the least density between the node with the largest sum of all and the body. Here density is plain
+    characters per tag, as the composite one grows with the size of a node and would leave out the smaller parts of a text.
+    """
+    density = [(node.chars - node.link_chars) / node.tags for node in nodes]
+    largest = list(range(len(nodes)))  # by node: the one with the largest sum within it
+    for i in range(len(nodes) - 1, 0, -1):
+        up = nodes[i].parent
+        largest[up] = max(largest[up], largest[i], key=lambda k: (nodes[k].sum, -k))
+    node, least = largest[0], math.inf
     while node >= 0:
-        least, node = min(least, nodes[node].density), nodes[node].parent
-    best = max((i for i in range(len(nodes)) if nodes[i].density >= least), key=lambda i: (nodes[i].sum, -i), default=0)
-    node = best
-    while node >= 0:  # an article or main element around it is the author's own mark of the main text
-        if nodes[node].tag in ("article", "main"):
-            best = node
-        node = nodes[node].parent
-    return best
+        least, node = min(least, density[node]), nodes[node].parent
+    dense, found, author = [False] * len(nodes), set(), [-1] * len(nodes)
+    for i, node in enumerate(nodes):
+        dense[i] = density[i] >= least and (node.parent < 0 or dense[node.parent])
+        if dense[i]:
+            found.add(largest[i])
+        # the outermost article or main element around a node
+        author[i] = author[node.parent] if node.parent >= 0 and author[node.parent] >= 0 else i if node.tag in ("article", "main") else -1
+    if author[largest[0]] >= 0:  # the author's own mark of the main text
+        return {author[i] for i in found if author[i] >= 0}
+    return found
 
 
 def main_text(page: str | None) -> str:
@@ -187,10 +199,9 @@ def main_text(page: str | None) -> str:
         return ""
     nodes, texts = _tree(page)
     _densities(nodes)
-    inside = [False] * len(nodes)
-    inside[_main_node(nodes)] = True
+    main, inside = _main_nodes(nodes), [False] * len(nodes)
     for i, node in enumerate(nodes):
-        inside[i] = inside[i] or node.parent >= 0 and inside[node.parent]
+        inside[i] = i in main or node.parent >= 0 and inside[node.parent]
     blocks: dict[int, list[str]] = {}
     for node, block, content in texts:
         if inside[node]:

@@ -18,6 +18,8 @@ PROSE = " ".join(LONG.split())
     (f"<article><h1>H</h1><p><b>Open<br><p>{LONG}</p></article>", f"H\n\nOpen\n\n{PROSE}"),
     (f"<div id=content><h1>H</h1><p>{LONG}<p>{LONG}</div>", f"H\n\n{PROSE}\n\n{PROSE}"),
     (f"<main><header><h1>H</h1></header><section><p>{LONG}</p></section><section><ul><li>a<li>b</ul></section></main>", f"H\n\n{PROSE}\n\na\n\nb"),
+    (f"<div>{f'<p>{LONG}</p>' * 10}</div><div>{f'<p>{LONG}</p>' * 8}</div>", "\n\n".join([PROSE] * 18)),
+    (f"<article><p>{LONG}</p><p>{LONG}</p></article><article><p>{LONG}</p></article>", "\n\n".join([PROSE] * 3)),
     ("<article><p>Short.</p></article>", "Short."),
     ("<article></article>", ""),
 ])
