@@ -1,8 +1,8 @@
-"""Chats with tool calls, as one canonical JSON text for each conversation.
+"""Chats with tool calls, as one canonical JSON text for each message.
 
 Calls and results arrive as two tables. They are joined by conversation and call id, ordered so
 that every call follows those whose results it uses, checked against the tools' schemas, and written
-with sorted keys and without spare white space, so that equal chats give equal texts.
+with sorted keys and without spare white space, so that equal messages give equal texts.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from graphlib import CycleError, TopologicalSorter
+from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,59 +65,125 @@ def _parse(text: str | None):
         return text, ["/: not JSON"]
 
 
-def format_calls(rows: list[dict], schemas: dict[str, dict]) -> dict:
-    """The chat of one conversation from its linked calls, with counts of what is amiss.
+def arrange(edges: list[tuple[tuple, tuple]]) -> tuple[list[tuple[tuple, tuple, int]], bool]:
+    """Which calls of a conversation must wait for others: ``(call, last call that it waits for, rank among those that wait for it)``.
 
-    Calls keep their order of arrival unless one uses a later one's result. If calls use each other's
-    results in a circle, the conversation keeps the order of arrival and is ``cyclic``.
+    ``edges`` are pairs of a call and one whose result it uses, each given by its place in the order of arrival. All other
+    calls keep that order. If calls use each other's results in a circle, none is moved, and the second value is true.
     """
-    rows = sorted(rows, key=lambda r: (r["position"] is None, r["position"], r["call_id"] or ""))
-    rank = {r["call_id"]: i for i, r in reversed(list(enumerate(rows)))}
-    parsed = [_parse(r["arguments"]) for r in rows]
-    sorter, order, cyclic = TopologicalSorter({i: {rank[x] for x in references(a) if x in rank} for i, (a, _) in enumerate(parsed)}), [], False
+    graph: dict[tuple, set] = {}
+    for call, used in edges:
+        graph.setdefault(call, set()).add(used)
+    sorter, ready, moved, latest, rank = TopologicalSorter(graph), [], [], (), 0
     try:
         sorter.prepare()
-        ready = []
-        while sorter.is_active():
-            ready = sorted([*ready, *sorter.get_ready()], reverse=True)
-            order.append(ready.pop())
-            sorter.done(order[-1])
     except CycleError:
-        order, cyclic = list(range(len(rows))), True
-    messages, invalid = [], 0
-    for i in order:
-        row, (arguments, wrong) = rows[i], parsed[i]
-        schema = schemas.get(row["tool"])
-        wrong = wrong or (["/: unknown tool"] if schema is None else problems(arguments, schema))
-        wrong = wrong + [f"/: no earlier call {x}" for x in sorted(references(arguments)) if x not in rank]
-        invalid += bool(wrong)
-        call = {"id": row["call_id"], "name": row["tool"], "arguments": arguments}
-        messages.append({"role": "assistant", "tool_calls": [call | ({"problems": wrong} if wrong else {})]})
-        if row["linked"]:
-            messages.append({"role": "tool", "tool_call_id": row["call_id"], "content": row["content"]})
-    return {"chat": canonical(messages), "n_calls": len(rows), "n_unanswered": sum(not r["linked"] for r in rows), "n_invalid": invalid, "cyclic": cyclic}
+        return [], True
+    while sorter.is_active():
+        for call in sorter.get_ready():
+            heappush(ready, call)
+        call = heappop(ready)
+        sorter.done(call)
+        if call > latest:
+            latest, rank = call, 0
+        else:
+            rank += 1
+            moved.append((call, latest, rank))
+    return moved, False
+
+
+def call_messages(call: dict, schemas: dict[str, dict]) -> tuple[list[str], bool]:
+    """A call and its result, if it has one, as canonical messages, and whether the call is valid."""
+    arguments, wrong = _parse(call["arguments"])
+    schema = schemas.get(call["tool"])
+    wrong = wrong or (["/: unknown tool"] if schema is None else problems(arguments, schema))
+    wrong = wrong + [f"/: no earlier call {x}" for x in sorted(call["missing"] or ())]
+    made = {"id": call["call_id"], "name": call["tool"], "arguments": arguments}
+    messages = [{"role": "assistant", "tool_calls": [made | ({"problems": wrong} if wrong else {})]}]
+    if call["answered"]:
+        messages.append({"role": "tool", "tool_call_id": call["call_id"], "content": call["content"]})
+    return [canonical(m) for m in messages], not wrong
+
+
+PLACE = "struct<unplaced:boolean,position:bigint,call_id:string,call:string>"
+
+
+def _references(calls: DataFrame) -> DataFrame:
+    """``(conv_id, call, place, used)`` for each call and each id whose result it uses."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, x) for i, text in enumerate(batch.column(3)) if REFERENCE in (text.as_py() or "") or "\\u" in (text.as_py() or "")
+                     for x in sorted(references(_parse(text.as_py())[0]))]
+            at = pa.array([i for i, _ in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(at) for k in range(3)), pa.array([x for _, x in found], pa.string())], names=["conv_id", "call", "place", "used"])
+
+    kind = calls.schema["conv_id"].dataType.simpleString()
+    return calls.select("conv_id", "call", "place", "arguments").mapInArrow(read, f"conv_id {kind}, call string, place {PLACE}, used string")
+
+
+def _moves(edges: DataFrame) -> DataFrame:
+    """``(call, after, step, cyclic)`` for calls that don't stand in the order of arrival, or in a conversation with a circle.
+
+    Only conversations in which a call uses a later one's result are looked at, and of them only the places of the
+    calls that use results.
+    """
+    late = edges.where("used_place >= place").select("conv_id").distinct()
+    grouped = edges.join(late, "conv_id", "left_semi").groupBy("conv_id").agg(F.collect_list(F.struct("place", "used_place")).alias("edges"))
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.column(0):
+                edges = [(tuple(e["place"].values()), tuple(e["used_place"].values())) for e in row.as_py()]
+                moved, cyclic = arrange(edges)
+                rows += [(call, call, 0, True) for call in {c for c, _ in edges}] if cyclic else [(*m, False) for m in moved]
+            names = ["unplaced", "position", "call_id", "call"]
+            yield pa.RecordBatch.from_pylist(
+                [{"call": call[-1], "after": dict(zip(names, after)), "step": step, "cyclic": cyclic} for call, after, step, cyclic in rows],
+                pa.schema([("call", pa.string()), ("after", pa.struct([("unplaced", pa.bool_()), ("position", pa.int64()), ("call_id", pa.string()), ("call", pa.string())])),
+                           ("step", pa.int64()), ("cyclic", pa.bool_())]))
+
+    return grouped.select("edges").mapInArrow(order, f"call string, after {PLACE}, step long, cyclic boolean")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row for each conversation with calls: ``(conv_id, chat, n_calls, n_unanswered, n_invalid, cyclic)``.
+    """One row for each message: ``(conv_id, place, message, answered, valid, cyclic)``. A conversation is its messages by ``place``.
 
     ``calls`` has ``(conv_id, call_id, position, tool, arguments)``, ``results`` has ``(conv_id, call_id, content)``;
     ``schemas`` gives the JSON schema of each tool's arguments. Repeated rows count once; of several results for a call the
-    smallest text is used. Calls without an id can't be answered, and results without a call are left out. A
-    conversation is one training example, so it is put together in one piece.
+    smallest text is used. Calls without an id or a conversation can't be answered, and results without a call are left out.
+
+    Calls keep their order of arrival unless one uses a later one's result. If calls use each other's results in a
+    circle, the conversation keeps the order of arrival, and those that use results are ``cyclic``. ``answered``, ``valid`` and
+    ``cyclic`` are null for messages that aren't calls. No step puts the texts of a conversation together, so it can be of any size.
     """
-    calls = calls.select("conv_id", "call_id", "position", "tool", "arguments").distinct()
-    results = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("content"), F.lit(True).alias("linked"))
-    linked = calls.join(results.hint("shuffle_hash"), ["conv_id", "call_id"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
-    chats = linked.groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "position", "tool", "arguments", "content", "linked")).alias("calls"))
+    columns = ["conv_id", "call_id", "position", "tool", "arguments"]
+    calls = calls.select(*columns).distinct().withColumn("call", F.md5(F.to_json(F.struct(*columns))))
+    calls = calls.withColumn("place", F.struct(F.col("position").isNull().alias("unplaced"), F.coalesce(F.col("position").cast("long"), F.lit(0)).alias("position"),
+                                               F.coalesce("call_id", F.lit("")).alias("call_id"), "call"))
+    firsts = calls.where("call_id IS NOT NULL").groupBy("conv_id", F.col("call_id").alias("used")).agg(F.min("place").alias("used_place"))
+    edges = _references(calls).join(firsts, ["conv_id", "used"], "left")
+    missing = edges.where("used_place IS NULL").groupBy("call").agg(F.collect_set("used").alias("missing"))
+    results = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    linked = (calls.join(results, ["conv_id", "call_id"], "left").join(missing, "call", "left").join(_moves(edges.where("used_place IS NOT NULL")), "call", "left")
+              .select("conv_id", F.coalesce("after", "place").alias("place"), F.coalesce("step", F.lit(0)).alias("step"), F.coalesce("cyclic", F.lit(False)).alias("cyclic"),
+                      F.coalesce("answered", F.lit(False)).alias("answered"), F.struct("call_id", "tool", "arguments", "content", "answered", "missing").alias("call")))
     kind = calls.schema["conv_id"].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [format_calls(x.as_py(), schemas) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([m[k] for m in made], type_) for k, type_ in
-                                    (("chat", pa.string()), ("n_calls", pa.int64()), ("n_unanswered", pa.int64()), ("n_invalid", pa.int64()), ("cyclic", pa.bool_())))],
-                names=["conv_id", "chat", "n_calls", "n_unanswered", "n_invalid", "cyclic"])
+            made = [call_messages(x.as_py(), schemas) for x in batch.column(5)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array([m for m, _ in made], pa.list_(pa.string())), pa.array([v for _, v in made], pa.bool_())],
+                                             names=["conv_id", "place", "step", "cyclic", "answered", "messages", "valid"])
+
+    written = linked.mapInArrow(write, f"conv_id {kind}, place {PLACE}, step long, cyclic boolean, answered boolean, messages array<string>, valid boolean")
+    is_call = F.col("part") == 0
+    return written.select("*", F.posexplode("messages").alias("part", "message")).select(
+        "conv_id", F.struct("place.*", "step", "part").alias("place"), "message",
+        *(F.when(is_call, F.col(c)).alias(c) for c in ("answered", "valid", "cyclic")))
+
 
-    return chats.mapInArrow(write, f"conv_id {kind}, chat string, n_calls long, n_unanswered long, n_invalid long, cyclic boolean")
+def conversation_counts(messages: DataFrame) -> DataFrame:
+    """``(conv_id, n_calls, n_unanswered, n_invalid, cyclic)`` for each conversation of ``link_tool_calls``."""
+    return messages.groupBy("conv_id").agg(F.count("valid").alias("n_calls"), F.count_if(~F.col("answered")).alias("n_unanswered"),
+                                           F.count_if(~F.col("valid")).alias("n_invalid"), F.coalesce(F.max("cyclic"), F.lit(False)).alias("cyclic"))

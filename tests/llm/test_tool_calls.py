@@ -2,7 +2,7 @@
 
 import json
 
-from eventide.llm.tool_calls import canonical, link_tool_calls, problems
+from eventide.llm.tool_calls import arrange, canonical, conversation_counts, link_tool_calls, problems
 
 SCHEMAS = {"add": {"type": "object", "properties": {"a": {"type": ["number", "string"]}, "n": {"type": "integer", "minimum": 1}},
                    "required": ["a"], "additionalProperties": False}}
@@ -21,6 +21,26 @@ def test_canonical():
     assert canonical({"b": [1, {"é": None}], "a": "x"}) == '{"a":"x","b":[1,{"é":null}]}'
 
 
+def test_calls_that_wait():
+    assert arrange([((0,), (1,)), ((1,), (3,)), ((4,), (2,)), ((5,), (6,))]) == ([((1,), (3,), 1), ((0,), (3,), 2), ((5,), (6,), 1)], False)
+    assert arrange([((0,), (0,))]) == ([], True)
+
+
+def chats(messages):
+    """The messages of each conversation in order, as one JSON text."""
+    found = {}
+    for r in sorted(messages.collect(), key=lambda r: r.place):
+        found.setdefault(r.conv_id, []).append(r.message)
+    return {k: f"[{','.join(v)}]" for k, v in found.items()}
+
+
+def test_a_large_conversation_is_never_one_row(spark):
+    calls = spark.range(3000).selectExpr("1L AS conv_id", "concat('c', id) AS call_id", "id AS position", "'add' AS tool", "'{\"a\": 1}' AS arguments")
+    messages = link_tool_calls(calls, calls.selectExpr("conv_id", "call_id", "repeat('x', 1000) AS content"), SCHEMAS)
+    assert messages.count() == 6000
+    assert max(len(r.message) for r in messages.select("message").collect()) < 1100
+
+
 def test_conversations(spark):
     call = lambda conv, i, at, arguments, tool="add": (conv, i, at, tool, arguments)
     calls = spark.createDataFrame([
@@ -30,11 +50,12 @@ def test_conversations(spark):
     ], "conv_id long, call_id string, position int, tool string, arguments string")
     results = spark.createDataFrame([(1, "early", "two"), (1, "early", "two"), (1, "late", None), (2, "z", "nobody asked"), (3, "v", "b"), (3, "v", "a"), (None, "n", "x")],
                                     "conv_id long, call_id string, content string")
-    got = {r.conv_id: r for r in link_tool_calls(calls, results, SCHEMAS).collect()}
-    order = lambda r: [m["tool_calls"][0]["id"] if "tool_calls" in m else m["content"] for m in json.loads(r.chat)]
+    messages = link_tool_calls(calls, results, SCHEMAS)
+    got, chat = {r.conv_id: r for r in conversation_counts(messages).collect()}, chats(messages)
+    order = lambda r: [m["tool_calls"][0]["id"] if "tool_calls" in m else m["content"] for m in json.loads(chat[r.conv_id])]
     assert order(got[1]) == ["early", "two", "late", None, "last"]
     assert (got[1].n_calls, got[1].n_unanswered, got[1].n_invalid, got[1].cyclic) == (3, 1, 0, False)
-    assert got[1].chat.startswith('[{"role":"assistant","tool_calls":[{"arguments":{"a":2,"n":1},"id":"early","name":"add"}]},')
+    assert chat[1].startswith('[{"role":"assistant","tool_calls":[{"arguments":{"a":2,"n":1},"id":"early","name":"add"}]},')
     assert got[2].cyclic and order(got[2]) == ["x", "y"]
     assert order(got[3]) == ["u", "v", "a", None] and got[3].n_invalid == 3
     assert got[None].n_unanswered == 1
