@@ -1,6 +1,6 @@
 """Chats with tool calls, as one canonical JSON text for each message.
 
-Calls and results arrive as two tables. They are joined by conversation and call id, ordered so
+Calls, results and the turns without a call arrive as tables. Calls and results are joined by conversation and call id, ordered so
 that every call follows those whose results it uses, checked against the tools' schemas, and written
 with sorted keys and without spare white space, so that equal messages give equal texts.
 """
@@ -99,7 +99,8 @@ def call_messages(call: dict, schemas: dict[str, dict]) -> tuple[list[str], bool
     wrong = wrong or (["/: unknown tool"] if schema is None else problems(arguments, schema))
     wrong = wrong + [f"/: no earlier call {x}" for x in sorted(call["missing"] or ())]
     made = {"id": call["call_id"], "name": call["tool"], "arguments": arguments}
-    messages = [{"role": "assistant", "tool_calls": [made | ({"problems": wrong} if wrong else {})]}]
+    said = {} if call["text"] is None else {"content": call["text"]}
+    messages = [{"role": "assistant", "tool_calls": [made | ({"problems": wrong} if wrong else {})]} | said]
     if call["answered"]:
         messages.append({"role": "tool", "tool_call_id": call["call_id"], "content": call["content"]})
     return [canonical(m) for m in messages], not wrong
@@ -146,18 +147,36 @@ def _moves(edges: DataFrame) -> DataFrame:
     return grouped.select("edges").mapInArrow(order, f"call string, after {PLACE}, step long, cyclic boolean")
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+def _plain_messages(turns: DataFrame) -> DataFrame:
+    """Turns without a call in the form of ``link_tool_calls``."""
+    kind = turns.schema["conv_id"].dataType.simpleString()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [canonical({"role": role, "content": text}) for role, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(made, pa.string())], names=["conv_id", "position", "message"])
+
+    written = turns.select("conv_id", F.col("position").cast("long"), "role", "text").mapInArrow(write, f"conv_id {kind}, position long, message string")
+    place = F.struct(F.col("position").isNull().alias("unplaced"), F.coalesce("position", F.lit(0)).alias("position"), F.lit("").alias("call_id"), F.lit("").alias("call"),
+                     F.lit(0).cast("long").alias("step"), F.lit(0).alias("part"))
+    return written.select("conv_id", place.alias("place"), "message", *(F.lit(None).cast("boolean").alias(c) for c in ("answered", "valid", "cyclic")))
+
+
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict], turns: DataFrame | None = None) -> DataFrame:
     """One row for each message: ``(conv_id, place, message, answered, valid, cyclic)``. A conversation is its messages by ``place``.
 
     ``calls`` has ``(conv_id, call_id, position, tool, arguments)``, ``results`` has ``(conv_id, call_id, content)``;
-    ``schemas`` gives the JSON schema of each tool's arguments. Repeated rows count once; of several results for a call the
+    ``schemas`` gives the JSON schema of each tool's arguments. ``calls`` can also have a ``text``, what the assistant said beside the
+    call. ``turns`` ``(conv_id, position, role, text)`` are messages without a call; they are written at their positions, as often as
+    they occur. Repeated calls and results count once; of several results for a call the
     smallest text is used. Calls without an id or a conversation can't be answered, and results without a call are left out.
 
     Calls keep their order of arrival unless one uses a later one's result. If calls use each other's results in a
     circle, the conversation keeps the order of arrival, and those that use results are ``cyclic``. ``answered``, ``valid`` and
     ``cyclic`` are null for messages that aren't calls. No step puts the texts of a conversation together, so it can be of any size.
     """
-    columns = ["conv_id", "call_id", "position", "tool", "arguments"]
+    columns = ["conv_id", "call_id", "position", "tool", "arguments", "text"]
+    calls = calls if "text" in calls.columns else calls.withColumn("text", F.lit(None).cast("string"))
     calls = calls.select(*columns).distinct().withColumn("call", F.md5(F.to_json(F.struct(*columns))))
     calls = calls.withColumn("place", F.struct(F.col("position").isNull().alias("unplaced"), F.coalesce(F.col("position").cast("long"), F.lit(0)).alias("position"),
                                                F.coalesce("call_id", F.lit("")).alias("call_id"), "call"))
@@ -167,7 +186,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     results = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     linked = (calls.join(results, ["conv_id", "call_id"], "left").join(missing, "call", "left").join(_moves(edges.where("used_place IS NOT NULL")), "call", "left")
               .select("conv_id", F.coalesce("after", "place").alias("place"), F.coalesce("step", F.lit(0)).alias("step"), F.coalesce("cyclic", F.lit(False)).alias("cyclic"),
-                      F.coalesce("answered", F.lit(False)).alias("answered"), F.struct("call_id", "tool", "arguments", "content", "answered", "missing").alias("call")))
+                      F.coalesce("answered", F.lit(False)).alias("answered"), F.struct("call_id", "tool", "arguments", "text", "content", "answered", "missing").alias("call")))
     kind = calls.schema["conv_id"].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +197,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     written = linked.mapInArrow(write, f"conv_id {kind}, place {PLACE}, step long, cyclic boolean, answered boolean, messages array<string>, valid boolean")
     is_call = F.col("part") == 0
-    return written.select("*", F.posexplode("messages").alias("part", "message")).select(
+    messages = written.select("*", F.posexplode("messages").alias("part", "message")).select(
         "conv_id", F.struct("place.*", "step", "part").alias("place"), "message",
         *(F.when(is_call, F.col(c)).alias(c) for c in ("answered", "valid", "cyclic")))
+    return messages if turns is None else messages.unionByName(_plain_messages(turns))
 
 
 def conversation_counts(messages: DataFrame) -> DataFrame:

@@ -41,6 +41,20 @@ def test_a_large_conversation_is_never_one_row(spark):
     assert max(len(r.message) for r in messages.select("message").collect()) < 1100
 
 
+def test_plain_turns_and_what_is_said_beside_a_call(spark):
+    calls = spark.createDataFrame([(1, "c", 2, "add", '{"a": 1}', "Let me add.")], "conv_id long, call_id string, position int, tool string, arguments string, text string")
+    results = spark.createDataFrame([(1, "c", "one")], "conv_id long, call_id string, content string")
+    turns = spark.createDataFrame([(1, 4, "user", "Thanks"), (1, 1, "user", "Add one"), (1, 0, "system", "Be brief"), (2, 0, "user", None), (None, None, None, "é")],
+                                  "conv_id long, position int, role string, text string")
+    messages = link_tool_calls(calls, results, SCHEMAS, turns)
+    assert chats(messages) == {
+        1: '[{"content":"Be brief","role":"system"},{"content":"Add one","role":"user"},'
+           '{"content":"Let me add.","role":"assistant","tool_calls":[{"arguments":{"a":1},"id":"c","name":"add"}]},'
+           '{"content":"one","role":"tool","tool_call_id":"c"},{"content":"Thanks","role":"user"}]',
+        2: '[{"content":null,"role":"user"}]', None: '[{"content":"é","role":null}]'}
+    assert {r.conv_id: r.n_calls for r in conversation_counts(messages).collect()} == {1: 1, 2: 0, None: 0}
+
+
 def test_conversations(spark):
     call = lambda conv, i, at, arguments, tool="add": (conv, i, at, tool, arguments)
     calls = spark.createDataFrame([
