@@ -116,8 +116,8 @@ class ToxicityModel:
         return float((votes + self.share) / (similar.sum() + 1)), [self.ids[i] for i in near.tolist()]
 
 
-def _choose_terms(examples: DataFrame, share: float, most: int, least_examples: int = 3, least_deviations: float = 5.0) -> list[str]:
-    """The terms whose number of toxic examples is furthest above what chance would give."""
+def _choose_terms(examples: DataFrame, share: float, least_examples: int = 3, least_deviations: float = 5.0) -> list[str]:
+    """All terms whose number of toxic examples is far above what chance would give."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, toxic = Counter(), Counter()
         for batch in batches:
@@ -132,10 +132,10 @@ def _choose_terms(examples: DataFrame, share: float, most: int, least_examples:
     excess = (F.col("n_toxic") - share * F.col("n")) / F.sqrt(F.col("n") * share * (1 - share))
     return [r.term for r in (examples.select("text", "toxic").mapInArrow(count, "term string, n long, n_toxic long")
                              .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-                             .where((F.col("n_toxic") >= least_examples) & (excess >= least_deviations)).orderBy(excess.desc(), "term").limit(most).collect())]
+                             .where((F.col("n_toxic") >= least_examples) & (excess >= least_deviations)).orderBy(excess.desc(), "term").collect())]
 
 
-def train(df: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 400) -> ToxicityModel:
+def train(df: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from ``labels`` ``(doc_id, toxic)`` of the documents ``df`` ``(doc_id, text)``.
 
     About ``max_examples`` labelled documents are used, picked by a hash of their id; if there are fewer, all. Null
@@ -147,7 +147,7 @@ def train(df: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
     examples = df.select("doc_id", "text").join(F.broadcast(labels.where(used)), "doc_id")
     n, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     share = (n_toxic or 0) / n if n else 0.0
-    vectorizer = Vectorizer(_choose_terms(examples, share, max_terms) if 0 < share < 1 else [])
+    vectorizer = Vectorizer(_choose_terms(examples, share) if 0 < share < 1 else [])
 
     def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()

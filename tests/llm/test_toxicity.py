@@ -42,6 +42,15 @@ def test_held_out_documents_and_odd_rows(spark):
     assert t.score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_a_large_toxic_vocabulary(spark):
+    words = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}grumpf" for i in range(150)]
+    rows = [(i, f"ba lo mi {words[i % 150]} {words[(i + 50) % 150]} en" if i < 450 else "ba lo mi tar en") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = t.train(docs, spark.createDataFrame([(i, int(i < 450)) for i, _ in rows], "doc_id long, toxic int"))
+    assert all(model.score(f"lo {w} mi")[0] >= 0.5 for w in words)
+    assert model.score("lo mi")[0] < 0.5
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
