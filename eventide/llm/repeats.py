@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.fingerprint_set import collect_set, holds
+from eventide.llm.tables import written
 from eventide.llm.words import characters, find_words, mix, run_fingerprints, text_groups, word_fingerprints
-from eventide.session import ensure_checkpoint_folder
 
 SEPARATORS = characters(" \t\n\x0b\x0c\r")
 SEED_WORDS = 8
 #: Low bits of a hash give way to the word's number while anchors are chosen. No text has more words than they can count.
 PLACE = np.uint64((1 << 30) - 1)
+#: Bits of a hash that tell texts with one id apart; a word's number fits below them.
+VERSION = (1 << 63) - (1 << 30)
 ANCHORS_AT_ONCE = 1 << 20
 
 
@@ -104,54 +106,50 @@ def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _located(docs: DataFrame, window: int, anchors: Broadcast, apart: Broadcast | None = None) -> DataFrame:
-    """Passages with one of the ``anchors``, or the single windows of those whose ``place`` is in the set ``apart``.
+    """Passages with one of the ``anchors``, or the single windows of those in the set ``apart``.
 
-    Columns: ``anchor``, ``content`` (a fingerprint of all words), ``id``, ``version``, ``start`` and ``length``, which count the document's
-    windows, and ``place``, a fingerprint of where and what this is.
+    Columns: ``anchor``, ``content`` (a fingerprint of all words), ``id``, ``place`` (the version of the text and the number of the first
+    window) and ``length`` in windows. The set names a passage by ``content ^ place``.
     """
     kind = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for passages, rows in _groups(batches, window):
             chosen = np.flatnonzero(holds(anchors, passages.anchor))
-            content = passages.fingerprints(chosen)
-            start, length = passages.start[chosen], passages.length[chosen]
-            version = rows.column("version").to_numpy().view(np.uint64)[passages.text[chosen]]
-            place = mix(content ^ mix(version + start.astype(np.uint64)))
+            content, length = passages.fingerprints(chosen), passages.length[chosen]
+            place = rows.column("version").to_numpy()[passages.text[chosen]] + passages.start[chosen]
             if apart is not None:
-                chosen, start, length, place = (x[holds(apart, place)] for x in (chosen, start, length, place))
+                among = holds(apart, content ^ place.view(np.uint64))
+                chosen, place, length = chosen[among], place[among], length[among]
                 step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
                 content = run_fingerprints(passages.words, window)[np.repeat(passages.first[chosen], length) + step]
-                start = np.repeat(start, length) + step
-                chosen, place, length = np.repeat(chosen, length), np.repeat(place, length), np.ones(len(step), np.int64)
-            of = pa.array(passages.text[chosen])
+                chosen, place, length = np.repeat(chosen, length), np.repeat(place, length) + step, np.ones(len(step), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(passages.anchor[chosen].view(np.int64)), pa.array(content.view(np.int64)), rows.column("id").take(of), rows.column("version").take(of),
-                 pa.array(start), pa.array(length), pa.array(place.view(np.int64))], names=["anchor", "content", "id", "version", "start", "length", "place"])
+                [pa.array(passages.anchor[chosen].view(np.int64)), pa.array(content.view(np.int64)), rows.column("id").take(pa.array(passages.text[chosen])),
+                 pa.array(place), pa.array(length)], names=["anchor", "content", "id", "place", "length"])
 
-    return docs.mapInArrow(run, f"anchor long, content long, id {kind}, version long, start long, length long, place long")
+    return docs.mapInArrow(run, f"anchor long, content long, id {kind}, place long, length long")
 
 
 def _earliest(located: DataFrame) -> DataFrame:
-    first = F.min(F.struct("id", "version", "start", "place")).alias("first")
-    return located.groupBy("anchor", "content").agg(first, F.count("*").alias("places"))
+    return located.groupBy("anchor", "content").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("places"))
 
 
 def _later(located: DataFrame, earliest: DataFrame) -> DataFrame:
     """Passages or windows whose words also stand further up."""
     again = earliest.where("places > 1").select("anchor", "content", "first")
-    return located.join(again, ["anchor", "content"]).where(F.struct("id", "version", "start", "place") > F.col("first")).select("id", "version", "start", "length")
+    return located.join(again, ["anchor", "content"]).where(F.struct("id", "place") > F.col("first")).select("id", "place", "length")
 
 
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``(id, version, start, length)``: ranges of repeated windows, which may overlap."""
+    """``(id, place, length)``: ranges of repeated windows, which may overlap."""
     send = docs.sparkSession.sparkContext.broadcast
     anchors = send(collect_set(_repeated_anchors(docs, window)))
-    passages = _located(docs, window, anchors).checkpoint()
-    earliest = _earliest(passages).checkpoint()
+    passages = written(_located(docs, window, anchors))
+    earliest = written(_earliest(passages))
     several = earliest.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
-    apart = send(collect_set(earliest.join(several, "anchor", "left_semi").select("first.place")))
-    windows = _located(docs, window, anchors, apart).checkpoint()
+    apart = send(collect_set(earliest.join(several, "anchor", "left_semi").select(F.col("content").bitwiseXOR(F.col("first.place")).alias("passage"))))
+    windows = written(_located(docs, window, anchors, apart))
     return _later(passages, earliest).unionByName(_later(windows, _earliest(windows)))
 
 
@@ -165,9 +163,11 @@ def keep_first(df: DataFrame, window: int = 20, id_col: str = "doc_id", text_col
     """
     if window < 1:
         raise ValueError("a window holds one word at least")
-    ensure_checkpoint_folder(df.sparkSession)
-    docs = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    found = _repeated_windows(docs, window).groupBy("id", "version").agg(F.collect_list(F.struct("start", "length")).alias("ranges"))
+    version = F.xxhash64(id_col, text_col).bitwiseAND(VERSION)
+    docs = df.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
+    start = F.col("place").bitwiseAND(int(PLACE))
+    found = _repeated_windows(docs, window).groupBy("id", F.col("place").bitwiseAND(VERSION).alias("version")).agg(
+        F.collect_list(F.struct(start.alias("start"), "length")).alias("ranges"))
     both = docs.join(found, docs["id"].eqNullSafe(found["id"]) & (docs["version"] == found["version"]), "left").select(docs["id"], "text", "ranges")
     result = pa.schema([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
                         ("spans", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))])

@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from eventide.session import ensure_checkpoint_folder
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as Parquet in the checkpoint folder: as durable as a checkpoint, and compressed."""
+    path = f"{ensure_checkpoint_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
