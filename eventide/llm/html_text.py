@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,6 +36,11 @@ ENDED_BY = {
     "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option", "optgroup"},
     "head": {"body"},
 }
+#: The other way round: open elements that end where an element of this kind begins.
+ENDS = defaultdict(list)
+for _kind, _enders in ENDED_BY.items():
+    for _ender in _enders:
+        ENDS[_ender].append(_kind)
 #: An implied end stays within these.
 SCOPE = set("table ul ol dl div article section main body td th blockquote".split())
 
@@ -44,6 +50,9 @@ DROPPED_NAMES = set(
     "ad ads advert adverts advertisement banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs sidebar "
     "footer masthead cookie cookies consent gdpr notice popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
     "comment comments disqus respond reply replies widget pagination pager toolbar search".split())
+#: Words that say nothing in an id next to those.
+NEUTRAL_NAMES = set("area bar block box container content form inner item items left list main outer right section site thread top wrap wrapper".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Node:
@@ -64,6 +73,9 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id"):
             words = {w.lower() for w in NAME.findall(value)}
+            # ids of headings and sections often repeat their titles, so other words in an id speak for content
+            if name == "id" and (tag in HEADINGS or words - DROPPED_NAMES - NEUTRAL_NAMES - {"header"}):
+                continue
             if words & DROPPED_NAMES or "header" in words and not in_article:
                 return True
         elif name == "role" and value.lower() in DROPPED_ROLES or name == "hidden" or name == "aria-hidden" and value.lower() == "true":
@@ -77,6 +89,8 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
     """The nodes of a page, parents first, and its texts as ``(node, block number, text)``, both without furniture."""
     nodes, texts, block = [_Node("body", -1)], [], 0
     open_nodes: list[tuple[str, int]] = []  # tag and node; -1 is within furniture
+    # places in it by tag, of blocks, and of elements that bound implied ends: a page can leave very many elements open
+    places, blocks, scopes = defaultdict(list), [], []
     at = links = 0
 
     def current() -> int:
@@ -86,6 +100,10 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
         nonlocal links
         for tag, node in open_nodes[down_to:]:
             links -= tag == "a" and node >= 0
+            places[tag].pop()
+        for held in (blocks, scopes):
+            while held and held[-1] >= down_to:
+                held.pop()
         del open_nodes[down_to:]
 
     def text(end: int) -> None:
@@ -105,19 +123,13 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
         is_block = tag in BLOCK
         block += is_block
         if found[1] or found[4]:
-            for i in range(len(open_nodes) - 1, -1, -1):
-                if open_nodes[i][0] == tag:
-                    close(i)
-                    break
-                if not is_block and open_nodes[i][0] in BLOCK:
-                    break  # the end tag of an inline element doesn't end blocks
+            # the end tag of an inline element doesn't end blocks
+            if places[tag] and (is_block or places[tag][-1] > (blocks[-1] if blocks else -1)):
+                close(places[tag][-1])
             continue
-        for i in range(len(open_nodes) - 1, -1, -1):
-            if tag in ENDED_BY.get(open_nodes[i][0], ()):
-                close(i)
-                break
-            if open_nodes[i][0] in SCOPE:
-                break
+        ended = max((places[kind][-1] for kind in ENDS.get(tag, ()) if places[kind]), default=-1)
+        if ended >= (scopes[-1] if scopes else 0):
+            close(ended)
         parent = current()
         if tag in VOID:
             if parent >= 0:
@@ -126,8 +138,7 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
                     texts.append((parent, block, " "))
             continue
         if parent >= 0 and tag not in ("html", "body"):
-            in_article = any(t in ("article", "main") for t, _ in open_nodes)
-            if _is_furniture(tag, found[3] or found[6] or "", in_article):
+            if _is_furniture(tag, found[3] or found[6] or "", in_article=bool(places["article"] or places["main"])):
                 parent = -1
             else:
                 nodes.append(_Node(tag, parent))
@@ -137,6 +148,11 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
+        places[tag].append(len(open_nodes))
+        if is_block:
+            blocks.append(len(open_nodes))
+        if tag in SCOPE:
+            scopes.append(len(open_nodes))
         open_nodes.append((tag, parent))
         links += tag == "a" and parent >= 0
     text(len(page))
@@ -210,7 +226,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract_text(df: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
-    """The ``keep`` columns of every row of ``df`` with its page's main text as ``text``."""
+    """The ``keep`` columns of every row of ``df`` with its page's main text as ``text``.
+
+    Null and empty pages, and those without a main text, give an empty text. Repeated rows each give one. A column of ``df`` that is called ``text`` can't be kept.
+    """
     kept = df.select(*keep)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     names = [*kept.columns, "text"]

@@ -1,5 +1,7 @@
 """Main text of small pages made up for the test."""
 
+import time
+
 import pytest
 
 from eventide.llm.html_text import extract_text, main_text, page_texts
@@ -50,3 +52,14 @@ def test_every_page(spark, data_root):
     for r in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect():
         text = next(x.text for x in got if x.page_id == r.page_id)
         assert "©" not in text and "track(" not in text and "<" not in text
+
+
+def test_ids_made_from_titles_stay():
+    page = "<article><h2 id='search'>Search trees</h2><p>" + "word " * 50 + "</p><section id='related-work'><p>" + "more " * 50 + "</p></section><section id='comments'><p>nice</p></section></article>"
+    assert main_text(page).split("\n\n") == ["Search trees", " ".join(["word"] * 50), " ".join(["more"] * 50)]
+
+
+def test_very_many_open_elements_take_seconds():
+    start = time.process_time()
+    assert main_text("<b>x " * 100_000).count("x") == main_text("<div><b>x </i>" * 100_000).count("x") == 100_000
+    assert time.process_time() - start < 30
