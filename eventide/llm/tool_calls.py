@@ -8,6 +8,7 @@ with sorted keys and without spare white space, so that equal messages give equa
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from graphlib import CycleError, TopologicalSorter
 from heapq import heappop, heappush
@@ -19,11 +20,19 @@ from pyspark.sql import functions as F
 #: An argument with this beginning stands for the result of the call that it names.
 REFERENCE = "$result:"
 
+DEEPEST = 100
+BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"|[\[\]{}]', re.S)
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+#: Half of a character beyond the first 65,536. Cut-off texts can end in one, and UTF-8 has no form for it.
+HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
+
 def canonical(value) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    """JSON with sorted keys and without spare white space; only halves of characters are written as escapes."""
+    text = json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    return HALF_CHARACTER.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def problems(value, schema: dict, at: str = "") -> list[str]:
@@ -57,10 +66,26 @@ def references(value) -> set[str]:
     return {r for x in (value.values() if isinstance(value, dict) else value if isinstance(value, list) else ()) for r in references(x)}
 
 
+def _not_json(constant: str):
+    raise ValueError(constant)
+
+
+def _depth(text: str) -> int:
+    """How deeply lists and objects lie within each other."""
+    depth = deepest = 0
+    for found in BRACKET.findall(text):
+        depth += (found in "[{") - (found in "]}")
+        deepest = max(deepest, depth)
+    return deepest
+
+
 def _parse(text: str | None):
-    """A call's arguments, and what is wrong with their JSON."""
+    """A call's arguments, and what is wrong with their JSON. NaN and infinity aren't JSON; arguments nested too deeply stay text."""
+    text = text or ""
+    if _depth(text) > DEEPEST:
+        return text, [f"/: nested more than {DEEPEST} times"]
     try:
-        return json.loads(text or ""), []
+        return json.loads(text, parse_constant=_not_json), []
     except ValueError:
         return text, ["/: not JSON"]
 

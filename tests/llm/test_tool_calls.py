@@ -2,7 +2,7 @@
 
 import json
 
-from eventide.llm.tool_calls import arrange, canonical, conversation_counts, link_tool_calls, problems
+from eventide.llm.tool_calls import _parse, arrange, canonical, conversation_counts, link_tool_calls, problems
 
 SCHEMAS = {"add": {"type": "object", "properties": {"a": {"type": ["number", "string"]}, "n": {"type": "integer", "minimum": 1}},
                    "required": ["a"], "additionalProperties": False}}
@@ -21,6 +21,16 @@ def test_canonical():
     assert canonical({"b": [1, {"é": None}], "a": "x"}) == '{"a":"x","b":[1,{"é":null}]}'
 
 
+def test_arguments_that_are_cut_off_or_odd():
+    half = _parse(r'{"query":"cut \ud83d"}')
+    assert canonical(half[0]) == r'{"query":"cut \ud83d"}' and json.loads(canonical(half[0])) == half[0] and half[1] == []
+    assert _parse("[NaN]") == ("[NaN]", ["/: not JSON"])
+    for deep in ("[" * 50_000, '{"a":' * 5000 + "1" + "}" * 5000):
+        assert _parse(deep) == (deep, ["/: nested more than 100 times"])
+    brackets = json.dumps({"a": "[" * 500 + '"{'})
+    assert _parse(brackets) == (json.loads(brackets), [])
+
+
 def test_calls_that_wait():
     assert arrange([((0,), (1,)), ((1,), (3,)), ((4,), (2,)), ((5,), (6,))]) == ([((1,), (3,), 1), ((0,), (3,), 2), ((5,), (6,), 1)], False)
     assert arrange([((0,), (0,))]) == ([], True)
