@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+#: Letters, and a few numerals that aren't decimal digits.
 LETTER = re.compile(r"[^\W\d_]")
 CHARS_AT_ONCE = 1 << 20
 MULTIPLIER = 0x9E3779B1  # odd, near 2^32 divided by the golden ratio
@@ -31,6 +32,11 @@ class LanguageModel:
     sizes: tuple[int, ...]
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter. Numerals such as ², ½ and Ⅷ are none."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text or ""))
+
+
 def _ngram_buckets(texts: Sequence[str], sizes: tuple[int, ...], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size, the bucket of every n-gram of the texts and where each text's begin.
 
@@ -110,7 +116,7 @@ def score(texts: Sequence[str | None], model: LanguageModel) -> tuple[list[str],
     ``und`` with probability 0 for null texts, texts without a letter, and a model without languages.
     """
     languages, certainty = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    use = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if model.languages else []
+    use = [i for i, t in enumerate(texts) if has_letter(t)] if model.languages else []
     known, buckets = [texts[i] for i in use], model.log_probability.shape[1] - 1
     for start, end in _parts(known):
         total = np.repeat(model.log_prior[:, None], end - start, axis=1)
@@ -163,7 +169,7 @@ def drop_undetermined(df: DataFrame) -> DataFrame:
 
         def lettered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([bool(LETTER.search(x.as_py() or "")) for x in batch.column(at)], pa.bool_()))
+                yield batch.filter(pa.array([has_letter(x.as_py()) for x in batch.column(at)], pa.bool_()))
 
         return df.mapInArrow(lettered, df.schema)
     rows = df.select(F.struct([F.col(c) for c in df.columns if c != "text"]).alias("row"), "text")

@@ -13,6 +13,7 @@ which gives the exact nearest ones.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -173,7 +174,7 @@ def train(df: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Toxic
     rows = examples.select("doc_id", "text", "toxic").mapInArrow(vectors, f"doc_id {doc_type}, toxic {toxic_type}, counts map<bigint,bigint>").collect()
     made = [(weigh(Counter(r.counts), idf), r) for r in rows]
     # examples with the same leading term stand together, so that few blocks matter to a query
-    made.sort(key=lambda x: (int(x[0][0][x[0][1].argmax()]), x[1].doc_id * 2654435761 % 2**32, x[1].doc_id))
+    made.sort(key=lambda x: (int(x[0][0][x[0][1].argmax()]), zlib.crc32(str(x[1].doc_id).encode()), str(x[1].doc_id)))
     return ToxicityModel(vectorizer, idf, BlockMaxIndex([v for v, _ in made], len(idf)), [r.doc_id for _, r in made], np.array([float(r.toxic > 0) for _, r in made]), share)
 
 

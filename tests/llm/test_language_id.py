@@ -58,3 +58,7 @@ def test_real_prose(spark, data_root):
     tested = found.where("held_out").join(docs, "doc_id")
     assert found.count() == docs.count()
     assert tested.where("lang_pred = lang").count() >= 0.97 * tested.count() > 0
+
+
+def test_numerals_are_no_letters():
+    assert [language_id.has_letter(x) for x in ("²", "½ ① Ⅷ 7_", None, "", "7 ½é")] == [False, False, False, False, True]

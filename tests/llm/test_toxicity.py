@@ -58,6 +58,13 @@ def test_without_labels(spark):
     assert t.drop_toxic(docs, labels).count() == 1
 
 
+def test_text_ids(spark):
+    rows = [(f"id{i}", f"ba lo grumpf {i}" if i % 3 == 0 else f"ba lo mi {i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    labels = spark.createDataFrame([(i, int("grumpf" in x)) for i, x in rows], "doc_id string, toxic int")
+    assert t.drop_toxic(docs, labels).count() == 200
+
+
 def test_real_documents(spark, data_root):
     found = t.document_toxicity(spark, f"{data_root}/sf0.1").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").where("held_out").collect()
     right = sum(r.predicted == r.toxic for r in found)
