@@ -30,6 +30,8 @@ SEPARATORS = characters(" \t") | BREAKS
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[ord("A"):ord("Z") + 1] += 32
 COUNTED_AT_ONCE = 1 << 21
+#: Leading bits that are counted. A sum over phrases that share them is never too low, and fewer bits make a smaller shuffle.
+COUNTED_BITS = np.uint64(((1 << 40) - 1) << 24)
 #: A ranking's share of each of these groups is found first, so that no task sorts all phrases of a language.
 GROUPS = 64
 
@@ -64,7 +66,7 @@ def _counts(docs: DataFrame, known: Broadcast | None, lengths: range) -> DataFra
     part = min(2, lengths[0] - 1)
 
     def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        values, counts = np.unique(np.concatenate(held) & COUNTED_BITS, return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["fingerprint", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
