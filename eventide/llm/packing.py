@@ -138,11 +138,11 @@ def pack(df: DataFrame, tokenizer_path: str, capacity: Capacity = Capacity(), id
 
 
 def pack_documents(df: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Sequences of 2048 tokens from documents, with a CRC-32 of each piece's ids."""
-    packed = pack(df, tokenizer_path or tokenizer_file("word_bpe_49k.json"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    """Sequences of 2048 tokens from documents, in pieces; see ``pack``."""
+    return pack(df, tokenizer_path or tokenizer_file("word_bpe_49k.json"))
 
 
 def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training sequences of 2048 tokens from all documents."""
-    return pack_documents(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    """Where each piece of each document lies in training sequences of 2048 tokens, with a CRC-32 of its ids."""
+    packed = pack_documents(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

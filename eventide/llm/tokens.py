@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 150_000
+#: About 90 MB a worker. Words beyond it are tokenized again, which takes most of the time once a corpus has more words in use.
+CACHED_WORDS = 400_000
 BYTES_AT_ONCE = 1 << 21
 LONGEST_CACHED = 64
 #: An encoding takes about a kilobyte until its ids are copied.
@@ -32,13 +33,15 @@ class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases, drops white space and never joins words across it.
 
     Such a tokenizer also parts a word from the full stops and commas after it, so only the word is tokenized.
-    Strings of special tokens within a text are ordinary text. The cache has two generations: when the younger is
+    Special tokens are found in a text as the tokenizer itself finds them, exactly as they are written. The cache has two generations: when the younger is
     full it replaces the older, and words still in use move over.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # lower-cased words hold none, even if they look like it
+        self.with_special = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.with_special.get_added_tokens_decoder().values()]
         self.young: dict[str, bytes] = {"": b""}
         self.old: dict[str, bytes] = {}
 
@@ -92,6 +95,9 @@ class WordEncoder:
             numbered = words.flatten().dictionary_encode()
             # the tokenizer lower-cases letter by letter, Python has another small sigma at the end of words
             ids = self._ids([w.replace("\u03a3", "\u03c3").lower() for w in numbered.dictionary.to_pylist()])
+            for token in self.special:
+                for i in np.flatnonzero(pc.match_substring(numbered.dictionary, token).to_numpy(zero_copy_only=False)).tolist():
+                    ids[i] = np.array(self.with_special.encode(numbered.dictionary[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
             flat, length = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             number = numbered.indices.to_numpy()
             wanted = length[number]

@@ -11,13 +11,12 @@ from eventide.llm.packing import Capacity, best_fit, pack
 from eventide.llm.tokens import WordEncoder, tokenizer_file
 
 PATH = tokenizer_file("word_bpe_49k.json")
-TEXTS = [None, "", " ", "One two,  THREE\n\nfour's 'tis 42!", "été ÉTÉ été ΑΣ Σ x y\x1cz\tq", "<|endoftext|> a<|startoftext|>b", "a ́b", "x" * 300 + " it's" * 3,
+TEXTS = [None, "", " ", "One two,  THREE\n\nfour's 'tis 42!", "été ÉTÉ été ΑΣ Σ x y\x1cz\tq", "<|endoftext|> a<|startoftext|>b.<|endoftext|><|endoftext|>, <|ENDOFTEXT|> <|endoftext |>", "a ́b", "x" * 300 + " it's" * 3,
          "words and more words " * 2500, "###$$$ \x85 İstanbul ǅ", "A., b.. .,. K. Å, I\u0307., 7., x\u0301., 's. n't,"]
 
 
 ENCODER = WordEncoder(PATH)
 PLAIN = Tokenizer.from_file(PATH)
-PLAIN.encode_special_tokens = True
 
 
 def exact(text):
