@@ -36,14 +36,15 @@ def count_panes(df: DataFrame, by: Sequence[str], n: int, pane: str = "pane_inde
 
 def periodic_fire_times(df: DataFrame, by: Sequence[str], interval_us: int, ts: str = "ts",
                         watermark: str = "watermark", window_end: str = "window_end",
-                        out: str = "fire_time", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+                        out: str = "fire_time", order: Sequence[str] = ARRIVAL_ORDER, first_within: bool = True) -> DataFrame:
     """The event-time firing at which each row is first reported by a periodic trigger.
 
     Per key and window, ``t0`` is the event time of the first row in arrival
     order and the first timer is ``f = t0 - t0 mod i + i``. A row is reported
     at ``least(end - 1 ms, greatest(f, (floor(wm / i) + 1) * i))``, the next
-    timer the watermark has not yet passed (``f`` when there is no watermark
-    yet); the window's last firing is at ``end - 1 ms``.
+    timer the watermark has not yet passed (``least(end - 1 ms, f)`` when there is no watermark
+    yet); the window's last firing is at ``end - 1 ms``. Without ``first_within``, rows before the first watermark
+    are reported at ``f`` even if that lies after the window.
     """
     i = F.lit(int(interval_us))
     # The window's first arrival, as a grouped aggregate joined back on the window
@@ -55,7 +56,7 @@ def periodic_fire_times(df: DataFrame, by: Sequence[str], interval_us: int, ts:
     wm = _us(watermark)
     next_tick = wm - F.pmod(wm, i) + i
     last = _us(window_end) - F.lit(MS)
-    fire = F.when(F.col(watermark).isNull(), f).otherwise(F.least(last, F.greatest(f, next_tick)))
+    fire = F.when(F.col(watermark).isNull(), F.least(last, f) if first_within else f).otherwise(F.least(last, F.greatest(f, next_tick)))
     return step.withColumn("_f", f).withColumn(out, F.timestamp_micros(fire)).drop("_t0")
 
 

@@ -82,9 +82,7 @@ def first_by_arrival(value: str, order: Sequence[str] = ARRIVAL_ORDER) -> Column
 
 def truncated_mean(total: Column, count: Column) -> Column:
     """Integer mean truncated toward zero, as a double (``-7`` over ``2`` gives ``-3.0``)."""
-    q = F.abs(total) / F.abs(count)
-    sign = F.when((total < 0) != (count < 0), F.lit(-1)).otherwise(F.lit(1))
-    return (F.floor(q).cast("long") * sign).cast("double")
+    return F.call_function("div", total, count).cast("double")
 
 
 def min_row_last_wins(value: str, fields: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> Column:

@@ -520,7 +520,7 @@ SELECT key, window_start, CAST(sum(value) AS BIGINT) AS total FROM kept GROUP BY
 
 WINDOW_AVG_SQL = _K3 + """
 SELECT key, window_start, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(value) AS BIGINT) AS value_sum,
-       CAST(CAST(trunc(CAST(sum(value) AS DOUBLE) / count(*)) AS BIGINT) AS DOUBLE) AS mean
+       CAST(CAST(sum(value) AS BIGINT) // count(*) AS DOUBLE) AS mean
 FROM kept GROUP BY ALL"""
 
 WINDOW_MIN_ROW_SQL = _K3 + """
@@ -557,7 +557,7 @@ _PERIODIC_SQL = _K4 + f"""
         FROM kept),
 f AS (SELECT *, t0 - (((t0 % 2000000) + 2000000) % 2000000) + 2000000 AS f_us, epoch_us(window_end) - 1000 AS last_us,
              epoch_us(watermark) AS wm_us FROM t),
-r AS (SELECT *, CASE WHEN wm_us IS NULL THEN f_us
+r AS (SELECT *, CASE WHEN wm_us IS NULL THEN least(last_us, f_us)
                      ELSE least(last_us, greatest(f_us, wm_us - (((wm_us % 2000000) + 2000000) % 2000000) + 2000000))
                 END AS fire_us FROM f),
 firings AS (

@@ -143,7 +143,7 @@ def hourly_users_early_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     interval = 10 * MINUTE
     kept = audited_visits(valid_visits(spark, base_dir), window_us=HOUR).filter(~F.col("late"))
-    fired = periodic_fire_times(kept, ["window_start"], interval)
+    fired = periodic_fire_times(kept, ["window_start"], interval, first_within=False)
     firings = window_firings(fired, ["window_start"], interval)
     firsts = (fired.groupBy("window_start", "user").agg(F.min("fire_time").alias("fire_time"))
               .groupBy("window_start", "fire_time").agg(F.count(F.lit(1)).alias("users")))
