@@ -76,6 +76,17 @@ def follow(df: DataFrame, by: Sequence[str], folds: Sequence[Fold], order: Seque
     return per_key(df, by, process, T.StructType([*df.schema.fields, *[T.StructField(f.name, f.type) for f in folds]]), order)
 
 
+def join_sessions(live: list[tuple], start: int, amount: int, reached: int | None, gap_us: int) -> tuple[list[tuple], list[tuple]]:
+    """What a row does to its key's open sessions ``(start, end, total, rows)``: those that have closed, and those open after it."""
+    closed = lambda end: reached is not None and end - 1000 <= reached
+    done, live, end = [s for s in live if closed(s[1])], [s for s in live if not closed(s[1])], start + gap_us
+    joined = [s for s in live if s[0] <= end and start <= s[1]]
+    if joined or not closed(end):
+        firsts, lasts, sums, counts = zip(*joined, (start, end, amount, 1))
+        live = [s for s in live if s not in joined] + [(min(firsts), max(lasts), sum(sums), sum(counts))]
+    return done, live
+
+
 def sessions_under_watermark(df: DataFrame, by: Sequence[str], gap_us: int, ts: str = "ts_us", watermark: str = "watermark_us",
                              value: str = "value", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Sessions of each key, ``(*by, start_us, end_us, value_sum, row_count)``, as they were open when rows arrived.
@@ -91,16 +102,8 @@ def sessions_under_watermark(df: DataFrame, by: Sequence[str], gap_us: int, ts:
         live, key = [], ()
         for row in rows:
             *key, start, reached, amount = (row[i] for i in places)
-            closed = lambda end: reached is not None and end - 1000 <= reached
-            yield from ((*key, *s) for s in live if closed(s[1]))
-            live = [s for s in live if not closed(s[1])]
-            end = start + gap_us
-            joined = [s for s in live if s[0] <= end and start <= s[1]]
-            if joined or not closed(end):
-                live = [s for s in live if s not in joined]
-                joined.append((start, end, amount, 1))
-                firsts, lasts, sums, counts = zip(*joined)
-                live.append((min(firsts), max(lasts), sum(sums), sum(counts)))
+            closed, live = join_sessions(live, start, amount, reached, gap_us)
+            yield from ((*key, *s) for s in closed)
         yield from ((*key, *s) for s in live)
 
     return per_key(df, by, process, schema, order)
