@@ -18,7 +18,7 @@ from eventide.operators.event_time import (HOUR, MINUTE, is_behind, is_late, shi
 from eventide.operators.ordering import ordered_scan, running_count, running_max
 from eventide.operators.panes import cumulative_over_firings, periodic_fire_times, window_firings
 from eventide.operators.parsing import parse_visit
-from eventide.operators.sketches import approx_distinct
+from eventide.operators.sketches import approx_distinct, join_summaries, summarise, trailing
 from eventide.operators.windows import session_aggregate
 from eventide.sinks.tables import new_folder, written
 from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_READINGS_SQL, VALID_VISITS_SQL, distinct_messages_sql,
@@ -189,6 +189,22 @@ def watermark_min_of_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
                           shift(both, -DELAY).alias("watermark"))
 
 
+def minute_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a summary of each minute's users to a table; ``at`` counts minutes since 1970."""
+    visits = valid_visits(spark, base_dir).select("user", F.floor(F.unix_micros("ts") / MINUTE).alias("minute"))
+    return written(summarise(visits, "minute", "user"), new_folder(spark, "minute-summaries"))
+
+
+def active_users_by_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each hour with visits, about how many users were active in the hour, day and week that end with it."""
+    hours = join_summaries(minute_summaries(spark, base_dir), F.floor(F.col("at") / 60))
+    days = trailing(hours, 1, 24)
+    spans = {"users_hour": hours, "users_day": days, "users_week": trailing(days, 24, 7)}
+    counts = [span.select("at", F.hll_sketch_estimate("summary").alias(name)) for name, span in spans.items()]
+    joined = counts[0].join(counts[1], "at").join(counts[2], "at")
+    return joined.select(F.timestamp_micros(F.col("at") * HOUR).alias("hour_start"), *spans)
+
+
 # -- the same jobs in SQL (DuckDB), used to check them ---------------------------
 
 _AUDIT_SQL = f"""WITH {VALID_VISITS_SQL},
