@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.fingerprint_set import collect_set, holds
-from eventide.llm.tables import written
 from eventide.llm.words import characters, find_words, mix, run_fingerprints, text_groups, word_fingerprints
+from eventide.sinks.tables import new_folder, written
 
 SEPARATORS = characters(" \t\n\x0b\x0c\r")
 SEED_WORDS = 8
@@ -141,15 +141,19 @@ def _later(located: DataFrame, earliest: DataFrame) -> DataFrame:
     return located.join(again, ["anchor", "content"]).where(F.struct("id", "place") > F.col("first")).select("id", "place", "length")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    return written(df, new_folder(df.sparkSession, "passages"))
+
+
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``(id, place, length)``: ranges of repeated windows, which may overlap."""
     send = docs.sparkSession.sparkContext.broadcast
     anchors = send(collect_set(_repeated_anchors(docs, window)))
-    passages = written(_located(docs, window, anchors))
-    earliest = written(_earliest(passages))
+    passages = _stored(_located(docs, window, anchors))
+    earliest = _stored(_earliest(passages))
     several = earliest.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
     apart = send(collect_set(earliest.join(several, "anchor", "left_semi").select(F.col("content").bitwiseXOR(F.col("first.place")).alias("passage"))))
-    windows = written(_located(docs, window, anchors, apart))
+    windows = _stored(_located(docs, window, anchors, apart))
     return _later(passages, earliest).unionByName(_later(windows, _earliest(windows)))
 
 
