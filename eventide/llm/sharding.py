@@ -1,6 +1,6 @@
 """Shuffled training shards by a two-pass external shuffle.
 
-The first pass scatters records evenly over buckets with seeded hashes of their ids; a bucket
+The first pass scatters records evenly over buckets with seeded hashes; a bucket
 is small enough for one task's memory. The second pass loads each bucket, shuffles it
 (Fisher-Yates) and writes it. A shard is a fixed set of buckets read one after another.
 
@@ -41,14 +41,14 @@ def write_shards(df: DataFrame, path: str, shards: int, id_col: str = "doc_id",
 
     Three columns are added: ``shard``, ``bucket`` within the shard, and ``place`` within the bucket, from 0.
     Buckets hold about ``bucket_bytes`` of text; the order in a bucket depends on its rows and the
-    seed, so a task that runs again writes the same file. Rows that share an id land in one bucket.
+    seed, so a task that runs again writes the same file. Rows that share an id land in one shard, spread over its buckets.
     Columns of ``df`` must not have the names of the added ones.
     """
     total = df.agg(F.sum(record_size(F.col(text_col)))).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     key = F.col(id_col).cast("string")
     placed = df.select("*", shard_of(key, shards, seed).alias("shard"),
-                       F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), key), F.lit(buckets)).cast("int").alias("bucket"))
+                       F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), key, F.col(text_col)), F.lit(buckets)).cast("int").alias("bucket"))
     at = [placed.columns.index(c) for c in (id_col, text_col, "shard", "bucket")]
 
     def shuffle(bucket: pa.Table) -> pa.Table:
@@ -74,7 +74,7 @@ def slots(shards: DataFrame) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str, shards: int = 40) -> DataFrame:
     """Write the documents as shuffled shards, and tell where each went and where it would go with one shard more."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    written = slots(write_shards(docs, f"{ensure_checkpoint_folder(spark)}/shards-{uuid.uuid4().hex}", shards))
-    return written.select(
-        "doc_id", record_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id").cast("string"), shards + 1).alias("grown_shard"))
+    written = write_shards(docs, f"{ensure_checkpoint_folder(spark)}/shards-{uuid.uuid4().hex}", shards)
+    digests = written.select("doc_id", record_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard", "bucket", "place")
+    return slots(digests).select(  # digests, as texts needn't be shuffled again
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id").cast("string"), shards + 1).alias("grown_shard"))
