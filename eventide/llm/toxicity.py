@@ -12,6 +12,7 @@ which gives the exact nearest ones.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -23,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import ensure_checkpoint_folder
+
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (3, 4, 5, 6)
 BLOCK = 64
@@ -117,8 +120,11 @@ class ToxicityModel:
         return float((votes + self.share) / (similar.sum() + 1)), [self.ids[i] for i in near.tolist()]
 
 
-def _choose_terms(examples: DataFrame, share: float, least_examples: int = 3, least_deviations: float = 5.0) -> list[str]:
-    """All terms whose number of toxic examples is far above what chance would give."""
+def _choose_terms(examples: DataFrame, share: float, least_examples: int = 3, by_chance: float = 1.0) -> list[str]:
+    """All terms with more toxic examples than chance would give; of all terms together, it gives ``by_chance`` as many at most.
+
+    The more terms a corpus has, the more of its rare ones stand in toxic examples only by chance, so the demands grow with their number.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, toxic = Counter(), Counter()
         for batch in batches:
@@ -130,10 +136,14 @@ def _choose_terms(examples: DataFrame, share: float, least_examples: int = 3, le
         yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64()), pa.array([toxic[t] for t in total], pa.int64())],
                                          names=["term", "n", "n_toxic"])
 
-    excess = (F.col("n_toxic") - share * F.col("n")) / F.sqrt(F.col("n") * share * (1 - share))
-    return [r.term for r in (examples.select("text", "toxic").mapInArrow(count, "term string, n long, n_toxic long")
-                             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-                             .where((F.col("n_toxic") >= least_examples) & (excess >= least_deviations)).orderBy(excess.desc(), "term").collect())]
+    ensure_checkpoint_folder(examples.sparkSession)
+    counts = (examples.select("text", "toxic").mapInArrow(count, "term string, n long, n_toxic long")
+              .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where(F.col("n") >= least_examples).checkpoint())
+    part, rest = F.col("n_toxic") / F.col("n"), 1 - F.col("n_toxic") / F.col("n")
+    # Chernoff's bound: the logarithm of the chance that so many of n examples are toxic if the term has nothing to do with it
+    evidence = F.col("n") * (part * F.ln(part / share) + F.when(rest > 0, rest * F.ln(rest / (1 - share))).otherwise(0))
+    needed = math.log(max(1, counts.count()) / by_chance)
+    return [r.term for r in counts.where((part > share) & (evidence >= needed)).orderBy(evidence.desc(), "term").collect()]
 
 
 def train(df: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
