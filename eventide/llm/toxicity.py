@@ -85,20 +85,36 @@ class BlockMaxIndex:
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and dot products of the k nearest vectors that share a term with the query, nearest first."""
         bounds = weights @ self.most[terms] if len(terms) else np.zeros(self.n_blocks)
+        order = np.argsort(-bounds, kind="stable")
         found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(scores) == k and bounds[block] <= scores[-1]:
+        first, step = 0, 2
+        while first < self.n_blocks:
+            least = scores[-1] if len(scores) == k else 0.0
+            blocks = order[first:first + step]
+            blocks = blocks[bounds[blocks] > least]
+            if not len(blocks):
                 break
-            own = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                a, b = self.starts[term * self.n_blocks + block:][:2]
-                own[self.rows[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            near = np.flatnonzero(own)
-            found, scores = np.concatenate((found, near + block * BLOCK)), np.concatenate((scores, own[near]))
-            first = np.argsort(-scores, kind="stable")[:k]
-            found, scores = found[first], scores[first]
+            rows, sums = self._products(terms, weights, blocks)
+            better = sums > least
+            found, scores = np.concatenate((found, rows[better])), np.concatenate((scores, sums[better]))
+            best = np.argsort(-scores, kind="stable")[:k]
+            found, scores = found[best], scores[best]
+            first, step = first + step, step * 4
         return found, scores
 
+    def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All vectors in ``blocks`` and their dot products with a query."""
+        lists = (terms[:, None] * self.n_blocks + blocks).ravel()
+        starts = self.starts[lists]
+        sizes = self.starts[lists + 1] - starts
+        ends = sizes.cumsum()
+        postings = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
+        # vectors are numbered anew within the chosen blocks
+        moved = np.tile((np.arange(len(blocks)) - blocks) * BLOCK, len(terms))
+        sums = np.bincount(self.rows[postings] + np.repeat(moved, sizes), np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weights[postings],
+                           minlength=len(blocks) * BLOCK)
+        return (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel(), sums
+
 
 @dataclass
 class ToxicityModel:
