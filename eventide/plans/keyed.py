@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.event_time import HOUR, MINUTE
 from eventide.operators.ordering import ordered_scan, running_count
+from eventide.operators.rankings import slide_counts, top_of_windows
 from eventide.operators.running import running_distinct_count, running_distinct_list, running_total
 from eventide.operators.sketches import approx_distinct
 from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_AMOUNTS_SQL, VALID_ITEMS_SQL, VALID_LOGINS_SQL,
@@ -84,6 +86,11 @@ def user_item_lists(spark: SparkSession, base_dir: str) -> DataFrame:
         "item_count", F.size("items"))
 
 
+def trending_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three most viewed items of each hour that starts at a multiple of five minutes."""
+    return top_of_windows(slide_counts(valid_items(spark, base_dir), "item", 5 * MINUTE), "item", HOUR, 5 * MINUTE, top=3)
+
+
 # -- the same jobs in SQL (DuckDB), used to check them ---------------------------
 
 PARSE_ITEM_LINES_SQL = f"""WITH {VALID_ITEMS_SQL} SELECT shard, msg_offset, arrival_ts, "user", item FROM items"""
@@ -143,3 +150,10 @@ USER_ITEM_LISTS_UPSERT_SQL = f"""WITH {VALID_ITEMS_SQL},
 firsts AS (SELECT "user", item, min((arrival_ts, shard, msg_offset)) AS o FROM items GROUP BY ALL)
 SELECT "user", list(item ORDER BY o) AS items, CAST(count(*) AS INTEGER) AS item_count FROM firsts GROUP BY "user"
 """
+
+TRENDING_ITEMS_SQL = f"""WITH {VALID_ITEMS_SQL},
+w AS (SELECT time_bucket(INTERVAL 5 MINUTES, arrival_ts) - to_minutes(5 * k) AS window_start, item, count(*) AS views
+      FROM items, range(12) r(k) GROUP BY ALL),
+p AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, item) AS place FROM w)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(place AS INTEGER) AS place, item, CAST(views AS BIGINT) AS views
+FROM p WHERE place <= 3"""

@@ -87,6 +87,9 @@ JOBS = [
     (sinks.sink_buffered_groups, sinks.SINK_BUFFERED_GROUPS_SQL),
     (activity.daily_user_activity, activity.DAILY_USER_ACTIVITY_SQL),
     (activity.control_setting_durations, activity.CONTROL_SETTING_DURATIONS_SQL),
+    (activity.item_revenue_attribution, activity.ITEM_REVENUE_ATTRIBUTION_SQL),
+    (activity.visitor_retention, activity.VISITOR_RETENTION_SQL),
+    (keyed.trending_items, keyed.TRENDING_ITEMS_SQL),
     (sensors.watermark_per_shard, sensors.WATERMARK_PER_SHARD_SQL),
 ]
 
@@ -100,7 +103,8 @@ def test_small_scale(spark, data_root, job, sql):
 ODD = ["lateness_audit", "distinct_users_per_minute", "user_visit_sessions", "broadcast_latest_control",
        "running_min_by_key", "tumbling_keyed", "trigger_periodic_cumulative", "user_distinct_items",
        "daily_distinct_users", "running_word_count", "ingest_quality_summary", "sink_buffered_groups",
-       "daily_user_activity", "control_setting_durations", "watermark_per_shard"]
+       "daily_user_activity", "control_setting_durations", "watermark_per_shard",
+       "item_revenue_attribution", "visitor_retention", "trending_items"]
 
 
 @pytest.mark.parametrize("job,sql", [j for j in JOBS if j[0].__name__ in ODD],
