@@ -26,6 +26,7 @@ MS = 1000  # microseconds per millisecond
 SECOND = 1000 * MS
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 
 def _col(c) -> Column:

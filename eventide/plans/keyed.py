@@ -10,6 +10,7 @@ from eventide.operators.ordering import ordered_scan, running_count
 from eventide.operators.rankings import slide_counts, top_of_windows
 from eventide.operators.running import running_distinct_count, running_distinct_list, running_total
 from eventide.operators.sketches import approx_distinct
+from eventide.operators.takings import step_totals, totals_so_far
 from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_AMOUNTS_SQL, VALID_ITEMS_SQL, VALID_LOGINS_SQL,
                                    valid_amounts, valid_items, valid_logins)
 
@@ -91,6 +92,11 @@ def trending_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_of_windows(slide_counts(valid_items(spark, base_dir), "item", 5 * MINUTE), "item", HOUR, 5 * MINUTE, top=3)
 
 
+def revenue_so_far_today(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's payments so far at every ten-minute mark, beside the total of the day before at the same time."""
+    return totals_so_far(step_totals(valid_amounts(spark, base_dir), F.lit(True)))
+
+
 # -- the same jobs in SQL (DuckDB), used to check them ---------------------------
 
 PARSE_ITEM_LINES_SQL = f"""WITH {VALID_ITEMS_SQL} SELECT shard, msg_offset, arrival_ts, "user", item FROM items"""
@@ -157,3 +163,12 @@ w AS (SELECT time_bucket(INTERVAL 5 MINUTES, arrival_ts) - to_minutes(5 * k) AS
 p AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, item) AS place FROM w)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(place AS INTEGER) AS place, item, CAST(views AS BIGINT) AS views
 FROM p WHERE place <= 3"""
+
+REVENUE_SO_FAR_TODAY_SQL = f"""WITH {VALID_AMOUNTS_SQL},
+days AS (SELECT DISTINCT CAST(arrival_ts AS DATE) AS day FROM amounts),
+marks AS (SELECT day, CAST(day AS TIMESTAMP) + to_minutes(10 * k) AS as_of FROM days, range(1, 145) r(k)),
+t AS (SELECT m.day, as_of, count(amount) AS payments, coalesce(sum(amount), 0) AS amount_total
+      FROM marks m LEFT JOIN amounts a ON CAST(a.arrival_ts AS DATE) = m.day AND a.arrival_ts < as_of GROUP BY ALL)
+SELECT t.day, t.as_of, CAST(t.payments AS BIGINT) AS payments, CAST(t.amount_total AS BIGINT) AS amount_total,
+       CAST(b.amount_total AS BIGINT) AS day_before_total
+FROM t LEFT JOIN t b ON b.as_of = t.as_of - INTERVAL 24 HOURS"""

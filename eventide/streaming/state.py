@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,3 +72,10 @@ def read_outputs(spark: SparkSession, folder: str, schema) -> DataFrame:
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+
+
+def newest_outputs(spark: SparkSession, folder: str, columns: str, key: str) -> DataFrame:
+    """Of everything written by ``write_batch_output``, the rows of the last batch that wrote a ``key``."""
+    rows = read_outputs(spark, folder, T.StructType.fromDDL(f"{columns}, batch long"))
+    newest = F.max("batch").over(Window.partitionBy(key))
+    return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("batch", "_newest")

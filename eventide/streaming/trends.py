@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.event_time import HOUR, MINUTE
 from eventide.operators.parsing import PARSERS, typed
 from eventide.operators.rankings import slide_counts, top_of_windows
-from eventide.streaming.state import write_batch_output
+from eventide.streaming.state import newest_outputs, write_batch_output
 
 COUNTS = "slide_us long, item string, views long, batch long, hour long"
-RANKING = "window_start timestamp, window_end timestamp, place int, item string, views long, batch long"
+RANKING = "window_start timestamp, window_end timestamp, place int, item string, views long"
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,4 @@ class TrendingItems:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The newest ranking of every window."""
-        ranking = spark.read.schema(RANKING).parquet(f"{self.out_dir}/ranking")
-        newest = F.max("batch").over(Window.partitionBy("window_start"))
-        return ranking.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("batch", "_newest")
+        return newest_outputs(spark, f"{self.out_dir}/ranking", RANKING, key="window_start")

@@ -90,6 +90,7 @@ JOBS = [
     (activity.item_revenue_attribution, activity.ITEM_REVENUE_ATTRIBUTION_SQL),
     (activity.visitor_retention, activity.VISITOR_RETENTION_SQL),
     (keyed.trending_items, keyed.TRENDING_ITEMS_SQL),
+    (keyed.revenue_so_far_today, keyed.REVENUE_SO_FAR_TODAY_SQL),
     (sensors.watermark_per_shard, sensors.WATERMARK_PER_SHARD_SQL),
 ]
 
@@ -104,7 +105,7 @@ ODD = ["lateness_audit", "distinct_users_per_minute", "user_visit_sessions", "br
        "running_min_by_key", "tumbling_keyed", "trigger_periodic_cumulative", "user_distinct_items",
        "daily_distinct_users", "running_word_count", "ingest_quality_summary", "sink_buffered_groups",
        "daily_user_activity", "control_setting_durations", "watermark_per_shard",
-       "item_revenue_attribution", "visitor_retention", "trending_items"]
+       "item_revenue_attribution", "visitor_retention", "trending_items", "revenue_so_far_today"]
 
 
 @pytest.mark.parametrize("job,sql", [j for j in JOBS if j[0].__name__ in ODD],
