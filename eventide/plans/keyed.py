@@ -12,7 +12,7 @@ from eventide.operators.running import running_distinct_count, running_distinct_
 from eventide.operators.sketches import approx_distinct
 from eventide.operators.takings import step_totals, totals_so_far
 from eventide.plans.common import (ARRIVAL_ORDER_SQL, VALID_AMOUNTS_SQL, VALID_ITEMS_SQL, VALID_LOGINS_SQL,
-                                   valid_amounts, valid_items, valid_logins)
+                                   distinct_messages_sql, valid_amounts, valid_items, valid_logins)
 
 
 def user_distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,3 +172,8 @@ t AS (SELECT m.day, as_of, count(amount) AS payments, coalesce(sum(amount), 0) A
 SELECT t.day, t.as_of, CAST(t.payments AS BIGINT) AS payments, CAST(t.amount_total AS BIGINT) AS amount_total,
        CAST(b.amount_total AS BIGINT) AS day_before_total
 FROM t LEFT JOIN t b ON b.as_of = t.as_of - INTERVAL 24 HOURS"""
+
+AMOUNT_EXPORT_PACKAGES_SQL = f"""WITH {VALID_AMOUNTS_SQL}, m AS ({distinct_messages_sql('amount_lines')})
+SELECT shard, date_trunc('hour', m.arrival_ts) AS hour_start, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       CAST(count(*) AS BIGINT) AS messages, CAST(count(amount) AS BIGINT) AS records, CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount_total
+FROM m LEFT JOIN amounts USING (shard, msg_offset) GROUP BY ALL"""
