@@ -8,9 +8,10 @@ aggregation. Sessions and count windows depend on order, so they run on
 
 from __future__ import annotations
 
-from typing import Callable, Sequence
+from itertools import chain
+from types import SimpleNamespace
+from typing import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from eventide import ARRIVAL_ORDER
 from eventide.operators.event_time import MS, shift
 from eventide.operators.ordering import (ordered_scan, ordered_scan_steps, running_count, running_last,
                                          running_max)
+from eventide.operators.sequential import per_key
 
 
 def sum_and_count(value: str = "value") -> list[Column]:
@@ -97,15 +99,23 @@ def report_line(start: Column, end: Column, key: Column, total: Column) -> Colum
                            F.unix_millis(start), F.unix_millis(end), key, total)
 
 
-def window_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                 schema: T.StructType | str, start: str = "window_start",
-                 end: str = "window_end") -> DataFrame:
-    """Call ``fn`` once per key and window with all of the window's rows (as pandas).
+def window_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, list], Iterable[tuple]],
+                 schema: T.StructType, start: str = "window_start", end: str = "window_end") -> DataFrame:
+    """Call ``fn`` once per key and window with ``(*keys, start, end)`` and all of the window's rows.
 
-    This is the general whole-window function; it buffers a window's rows, so
-    prefer a built-in aggregate when the function has one.
+    Rows have the other columns as fields, in no given order; ``fn`` returns rows of ``schema``. Windows follow
+    one another through a task as plain rows, so a small window costs little more than its rows do.
+    This is the general whole-window function; it buffers a window's rows, so prefer a built-in aggregate
+    when the function has one.
     """
-    return df.groupBy(*keys, start, end).applyInPandas(fn, schema)
+    by = [*keys, start, end]
+    fields = [c for c in df.columns if c not in by]
+
+    def process(rows: Iterator[tuple]) -> Iterable[tuple]:
+        first = next(rows)
+        return fn(first[:len(by)], [SimpleNamespace(**dict(zip(fields, row[len(by):]))) for row in chain([first], rows)])
+
+    return per_key(df.select(*by, *fields), by, process, schema, order=[])
 
 
 def last_instant(end) -> Column:

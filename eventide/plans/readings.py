@@ -7,7 +7,6 @@ dropped when its window's last instant is at or before that watermark.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -260,15 +259,9 @@ WINDOW_APPLY_SCHEMA = T.StructType([
 ])
 
 
-def _sum_window(rows: pd.DataFrame) -> pd.DataFrame:
+def _sum_window(window: tuple, rows: list) -> list[tuple]:
     """The window function: one output row with the count and 64-bit sum of values."""
-    return pd.DataFrame({
-        "key": [rows["key"].iloc[0]],
-        "window_start": [rows["window_start"].iloc[0]],
-        "window_end": [rows["window_end"].iloc[0]],
-        "row_count": [len(rows)],
-        "value_sum": [int(rows["value"].astype("int64").sum())],
-    })
+    return [(*window, len(rows), sum(row.value for row in rows))]
 
 
 def window_apply_sum(spark: SparkSession, base_dir: str) -> DataFrame:
