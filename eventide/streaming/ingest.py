@@ -57,14 +57,18 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 LINE_FILE_PATTERN = r"shard=(-?[0-9]+)/first=([0-9]+)/"
 
 
-def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 2) -> DataFrame:
+def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Text files dropped into ``folder`` as an unbounded stream of numbered lines.
 
     Files sit under ``shard=<s>/first=<offset>/`` and hold consecutive
     messages of one shard, one per line; each file is read whole, so a line's
     offset is the file's first offset plus its position. Leading and trailing
     spaces, tabs and empty lines are kept exactly.
+
+    By default a micro-batch takes one file for each task that can run at the same time:
+    with fewer, tasks stand idle while a backlog takes many more micro-batches.
     """
+    max_files_per_trigger = max_files_per_trigger or spark.sparkContext.defaultParallelism
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .option("recursiveFileLookup", "true")

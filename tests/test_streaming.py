@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parse import strict_date, strict_int, strict_utc_datetime
 from eventide.functions.text import split_tokens
 from eventide.sources.landing import LANDING_SCHEMA
-from eventide.streaming.ingest import land_raw_messages, raw_messages, read_text_files, text_line_stream
+from eventide.streaming.ingest import land_raw_messages, land_text_lines, raw_messages, read_text_files, text_line_stream
 from eventide.streaming.messages import MessageLog, start_on_new_messages
 from eventide.streaming.upserts import DailyTotals
 from eventide.streaming.visits import start_distinct_users_per_minute
@@ -98,6 +98,18 @@ def test_text_files_keep_every_line_as_written(spark, tmp_path):
     assert [(r.shard, r.msg_offset, r.line) for r in got] == [(1, 5, "x\ry"), (1, 6, ""), (1, 7, " z "), (1, 8, "")]
 
 
+def test_a_micro_batch_takes_a_text_file_for_each_task(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    for first in range(2 * tasks):
+        folder = tmp_path / "text" / "shard=0" / f"first={first}"
+        folder.mkdir(parents=True)
+        (folder / "a.txt").write_bytes(b"line\n")
+    query = land_text_lines(text_line_stream(spark, str(tmp_path / "text")), f"{tmp_path}/out", f"{tmp_path}/ck")
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [tasks, tasks]
+    assert sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/out").collect()) == list(range(2 * tasks))
+
+
 @pytest.mark.parametrize("end", ["\r", "\n", "\r\n", " ", "\u2028"])
 def test_nothing_may_follow_a_number_or_date(spark, end):
     df = spark.createDataFrame([(f"12{end}", f"2026-01-02{end}", f"2026-01-02 03:04:05{end}", f"ab {end}")], "i string, d string, t string, w string")
