@@ -38,12 +38,12 @@ class Associative:
     result: Callable = lambda partial: partial
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, ROWS_AT_ONCE)):
+def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, size)):
         yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*some), schema.types)], schema=schema)
 
 
@@ -72,7 +72,7 @@ def running(df: DataFrame, by: Sequence[str], reduce: Associative, order: Sequen
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = last = None
-        for row, key, partial in follow(_rows(batches), {}):
+        for row, key, partial in follow(rows_in(batches), {}):
             first, last = key if last is None else first, (row[-1], key, partial)
         if last:
             yield pa.RecordBatch.from_pydict({"stretch": pa.array([last[0]], pa.int32()), "edge": [pickle.dumps((first, *last[1:]))]})
@@ -88,8 +88,8 @@ def running(df: DataFrame, by: Sequence[str], reduce: Associative, order: Sequen
     schema = T.StructType([*df.schema.fields, T.StructField(reduce.name, reduce.type)])
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((*row[:-1], reduce.result(partial)) for row, _, partial in follow(_rows(batches), sent.value))
-        yield from _batches(rows, to_arrow_schema(schema))
+        rows = ((*row[:-1], reduce.result(partial)) for row, _, partial in follow(rows_in(batches), sent.value))
+        yield from in_batches(rows, to_arrow_schema(schema))
 
     return dealt.mapInArrow(results, schema)
 
@@ -118,7 +118,7 @@ def accumulate(df: DataFrame, by: Sequence[str], accumulator: Accumulator) -> Da
         held: dict[tuple, object] = {}
 
         def rows() -> Iterator[tuple]:
-            for row in _rows(batches):
+            for row in rows_in(batches):
                 key = tuple(row[i] for i in places)
                 held[key] = accumulator.add(held[key] if key in held else accumulator.create(), SimpleNamespace(**dict(zip(columns, row))))
                 if len(held) > KEYS_AT_ONCE:
@@ -126,7 +126,7 @@ def accumulate(df: DataFrame, by: Sequence[str], accumulator: Accumulator) -> Da
                     held.clear()
             yield from ((*k, pickle.dumps(a)) for k, a in held.items())
 
-        yield from _batches(rows(), to_arrow_schema(partial))
+        yield from in_batches(rows(), to_arrow_schema(partial))
 
     def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
         total = None

@@ -6,15 +6,32 @@ loads and saves only the keys that a micro-batch touches, as changes to the vers
 Every message counts once and in order of arrival. Within a shard, a key's messages have growing offsets, so one number for each
 shard tells whether a message has been handled before, however late it is replayed. Micro-batches have to follow the order of arrival.
 All messages that one key gets in a micro-batch are handled by one task; the number of files in a micro-batch bounds them.
+
+Spark hands rows to keyed state one value at a time, which costs far more than most jobs do with them. So messages travel
+there in packs, many of one key in a row, and results come back in packs as well.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
+from itertools import islice
+from operator import itemgetter
+from types import SimpleNamespace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
+from eventide import ARRIVAL_ORDER
+from eventide.operators.associative import in_batches, rows_in
+from eventide.operators.sequential import ROWS_AT_ONCE
+
+#: A task packs so many messages at a time; the more there are, the more of them share a key.
+PACKED_AT_ONCE = 200_000
 STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -22,12 +39,13 @@ class KeyedSteps(StatefulProcessor):
     """What a live job does with the messages of one key. Results have the columns of ``RESULT``."""
 
     RESULT: str
+    columns: Sequence[str]  # of the messages; set when the job starts
 
     def open(self, handle: StatefulProcessorHandle) -> None:
         """Declare the state."""
 
-    def follow(self, key: tuple, rows: list[Row]) -> Iterable[tuple]:
-        """Handle a key's new messages, in order of arrival."""
+    def follow(self, key: tuple, rows: Iterator[SimpleNamespace]) -> Iterable[tuple]:
+        """Handle a key's new messages, in order of arrival. Fields are the stream's columns."""
         raise NotImplementedError
 
     def wake(self, key: tuple, reached_ms: int) -> Iterable[tuple]:
@@ -41,35 +59,67 @@ class KeyedSteps(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.handled = handle.getValueState("handled", "offsets array<struct<shard:int,msg_offset:bigint>>")
-        self.row = Row(*(column.split()[0] for column in self.RESULT.split(", ")))
         self.open(handle)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         offsets = dict(self.handled.get()[0]) if self.handled.exists() else {}
+        shard, offset = self.columns.index("shard"), self.columns.index("msg_offset")
+        messages = [message for row in rows for message in pickle.loads(row.pack) if message[shard] is not None]
+        messages.sort(key=itemgetter(*map(self.columns.index, ARRIVAL_ORDER)))
         new = []
-        for row in sorted((r for r in rows if r.shard is not None), key=lambda r: (r.arrival_ts, r.shard, r.msg_offset)):
-            if row.msg_offset > offsets.get(row.shard, -1):
-                offsets[row.shard] = row.msg_offset
-                new.append(row)
+        for message in messages:
+            if message[offset] > offsets.get(message[shard], -1):
+                offsets[message[shard]] = message[offset]
+                new.append(message)
         if new:
-            yield from (self.row(*values) for values in self.follow(key, new))
+            yield from _packed(self.follow(key, (SimpleNamespace(**dict(zip(self.columns, message))) for message in new)))
             self.handled.update((list(offsets.items()),))
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        yield from (self.row(*values) for values in self.wake(key, timerValues.getCurrentWatermarkInMs() + 1))
+        yield from _packed(self.wake(key, timerValues.getCurrentWatermarkInMs() + 1))
 
     def close(self) -> None:
         pass
 
 
+def _packed(results: Iterable[tuple]) -> Iterator[Row]:
+    results = iter(results)
+    while some := list(islice(results, ROWS_AT_ONCE)):
+        yield Row(pack=pickle.dumps(some))
+
+
+def _packs(stream: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The stream's rows as ``(*by, pack)``, where a pack holds rows of one key."""
+    places = [stream.columns.index(c) for c in by]
+    schema = T.StructType([*[stream.schema[c] for c in by], T.StructField("pack", T.BinaryType())])
+
+    def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = rows_in(batches)
+        while some := list(islice(rows, PACKED_AT_ONCE)):
+            keys: dict[tuple, list] = {}
+            for row in some:
+                keys.setdefault(tuple(row[i] for i in places), []).append(row)
+            for key, found in keys.items():
+                yield from ((*key, pickle.dumps(found[i:i + ROWS_AT_ONCE])) for i in range(0, len(found), ROWS_AT_ONCE))
+
+    return stream.mapInArrow(lambda batches: in_batches(packs(batches), to_arrow_schema(schema), 1000), schema)
+
+
+def _unpacked(packs: DataFrame, schema: T.StructType) -> DataFrame:
+    rows = lambda batches: (row for pack, in rows_in(batches) for row in pickle.loads(pack))
+    return packs.mapInArrow(lambda batches: in_batches(rows(batches), to_arrow_schema(schema)), schema)
+
+
 def start_keyed(stream: DataFrame, by: Sequence[str], steps: KeyedSteps, path: str, checkpoint: str, timers: bool = False, available_now: bool = True):
     """Run ``steps`` on a stream of messages with typed columns and append the results to a Parquet table, each once.
 
     With ``timers``, the stream needs a watermark of a millisecond. This sets the session's state store to RocksDB, which keyed state needs.
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STORE)
-    results = stream.groupBy(*by).transformWithState(steps, steps.RESULT, "Append", "EventTime" if timers else "None")
-    writer = results.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    steps = copy(steps)
+    steps.columns = stream.columns
+    packs = _packs(stream, by).groupBy(*by).transformWithState(steps, "pack binary", "Append", "EventTime" if timers else "None")
+    writer = _unpacked(packs, T.StructType.fromDDL(steps.RESULT)).writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

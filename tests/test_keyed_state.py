@@ -10,13 +10,27 @@ from eventide.plans.common import valid_logins, valid_readings
 from eventide.operators.parsing import parse_device, parse_reading, typed
 from eventide.sources.landing import LANDING_SCHEMA, read_landing
 from eventide.streaming.clock import ClockedReadings, EarlyTotals, LiveSessions, SilentSensors, silence_alerts
-from eventide.streaming.keyed import DailyVisitors, NewDevices, RunningMedian, keyed_results, start_keyed
+from eventide.streaming.keyed import DailyVisitors, KeyedSteps, NewDevices, RunningMedian, keyed_results, start_keyed
 from eventide.streaming.messages import MessageLog, start_on_new_messages
 from tests.conftest import rows_of
 
 START = dt.datetime(2026, 3, 2)
 
 
+class CountedHandovers(KeyedSteps):
+    """By key: its messages, and in how many rows Spark handed them over."""
+
+    RESULT = "key string, messages bigint, handed_over bigint"
+
+    def handleInputRows(self, key, rows, timerValues):
+        rows = list(rows)
+        self.rows = len(rows)
+        yield from super().handleInputRows(key, iter(rows), timerValues)
+
+    def follow(self, key, rows):
+        yield *key, len(list(rows)), self.rows
+
+
 def landed(spark, folder):
     return spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
@@ -87,6 +101,16 @@ def test_running_median(spark, data_root, tmp_path):
     assert sorted(tuple(r) for r in keyed_results(spark, steps, f"{tmp_path}/out").collect()) == sorted(expected)
 
 
+def test_messages_of_one_key_reach_its_state_together(spark, tmp_path):
+    df = reading_messages(spark, [(i, "ab"[i % 2], i) for i in range(30_000)]).coalesce(1)
+    df.write.parquet(f"{tmp_path}/in")
+    query = start_keyed(typed(parse_reading(landed(spark, f"{tmp_path}/in")), "reading_lines"), ["key"], CountedHandovers(), f"{tmp_path}/out", f"{tmp_path}/ck")
+    query.awaitTermination()
+    found = keyed_results(spark, CountedHandovers(), f"{tmp_path}/out").collect()
+    assert sorted((r.key, r.messages) for r in found) == [("a", 15_000), ("b", 15_000)]
+    assert all(r.handed_over <= 2 for r in found)  # packs of up to 10,000 messages, not single rows
+
+
 def test_early_totals_and_sessions_equal_the_table_forms(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     (cumulative, purging, sessions), _ = run_clocked(spark, read_landing(spark, base, "reading_lines"), tmp_path, [EarlyTotals(), EarlyTotals(purge=True), LiveSessions()])
