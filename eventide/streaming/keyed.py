@@ -137,11 +137,12 @@ class DailyVisitors(KeyedSteps):
         self.users, self.visits = handle.getValueState("users", "users bigint"), handle.getMapState("visits", "user string", "visits bigint")
 
     def follow(self, key, rows):
-        users, visits = self.users.get()[0] if self.users.exists() else 0, {}
+        known = users = self.users.get()[0] if self.users.exists() else 0
+        visits = {}
         for row in rows:
             user = (row.user,)
             if user not in visits:
-                visits[user] = self.visits.getValue(user)[0] if self.visits.containsKey(user) else 0
+                visits[user] = self.visits.getValue(user)[0] if known and self.visits.containsKey(user) else 0
             users += visits[user] == 0
             visits[user] += 1
             yield row.shard, row.msg_offset, *key, row.user, users, visits[user]

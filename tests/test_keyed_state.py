@@ -1,6 +1,7 @@
 """Keyed state, timers and sessions on live streams equal their table forms, however the input is cut. Small inputs are made up for the test."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,21 @@ def test_logins(spark, data_root, tmp_path):
     assert sorted(tuple(r) for r in keyed_results(spark, jobs["user"], f"{tmp_path}/user").collect()) == sorted(expected)
 
 
+def test_a_new_day_needs_no_lookup_for_each_user():
+    class NoUsers(dict):
+        exists, update = lambda self: False, lambda self, value: None
+        updateValue = dict.__setitem__
+
+        def containsKey(self, user):
+            raise AssertionError("nothing is stored for a new day")
+
+    steps = DailyVisitors()
+    steps.users, steps.visits = NoUsers(), NoUsers()
+    logins = [SimpleNamespace(shard=0, msg_offset=i, user=user) for i, user in enumerate("aba")]
+    assert [result[-3:] for result in steps.follow(("day",), logins)] == [("a", 1, 1), ("b", 2, 1), ("a", 2, 2)]
+    assert steps.visits == {("a",): (2,), ("b",): (1,)}
+
+
 def test_running_median(spark, data_root, tmp_path):
     base, steps = f"{data_root}/sf0.001", RunningMedian()
     run_parts(spark, read_landing(spark, base, "reading_lines"), tmp_path,
