@@ -1,5 +1,7 @@
 """Sequences: exact token ids, every capacity kept, few sequences."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -42,6 +44,17 @@ def test_random_texts(text):
     assert next(ENCODER.encode(pa.array([text]))).tolist() == exact(text)[:-1]
 
 
+def test_new_words_are_tokenized_together():
+    """The words are made up for the test. Normalizing parts the last one into a letter and a mark."""
+    words = ["".join("abcdefghij"[int(d)] for d in str(i)) + end for i in range(1000) for end in ("", "!!", ".%%%")]
+    encoder, texts = WordEncoder(PATH), []
+    tokenizer = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda batch, **how: texts.extend(batch) or tokenizer.encode_batch_fast(batch, **how))
+    assert next(encoder.encode(pa.array([" ".join(words)]))).tolist() == exact(" ".join(words))[:-1]
+    assert len(texts) < 10
+    assert next(encoder.encode(pa.array(["new \ufb1d words"]))).tolist() == exact("new \ufb1d words")[:-1]
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.random.default_rng(3).integers(1, 101, 3000)
     for capacity in (Capacity(100, 100, 10_000), Capacity(100, 3, 10_000), Capacity(100, 100, 10_000 // 2 + 5000, (1, 1, 1)), Capacity(200, 5, 12_000, (1, .5, .5))):
