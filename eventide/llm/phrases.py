@@ -29,7 +29,10 @@ BREAKS = characters(".,;:!?\n\x0b\x0c\r")
 SEPARATORS = characters(" \t") | BREAKS
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[ord("A"):ord("Z") + 1] += 32
+LOWER_CASE[ord("\t")] = ord(" ")
 COUNTED_AT_ONCE = 1 << 21
+#: A task counts so many different phrases by text before it hands them over, which takes about 40 MB.
+NAMED_AT_ONCE = 1 << 18
 #: Leading bits that are counted. A sum over phrases that share them is never too low, and fewer bits make a smaller shuffle.
 COUNTED_BITS = np.uint64(((1 << 40) - 1) << 24)
 #: A ranking's share of each of these groups is found first, so that no task sorts all phrases of a language.
@@ -91,15 +94,26 @@ def _counts(docs: DataFrame, known: Broadcast | None, lengths: range) -> DataFra
 
 
 def _named(docs: DataFrame, known: Broadcast, longest: int) -> DataFrame:
-    """``(lang, phrase, size, n)`` of known phrases. The row of size 0 counts all words of the language."""
+    """``(lang, phrase, size, n)`` of known phrases, once for each task or so. The row of size 0 counts all words of the language."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
 
+    def handed_over(held: dict[tuple[str, int], dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
+        for (language, size), found in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found.keys(), pa.binary()).cast(pa.string()),
+                                              pa.array([size] * len(found), pa.int32()), pa.array(found.values(), pa.int64())], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, int], dict[bytes, int]] = {}
         for text, names in _texts(batches):
             languages = sorted(set(names))
             place = np.array([languages.index(name) for name in names], np.int64)[text.words.text]
-            rows = [(languages[i], "", 0, n) for i, n in enumerate(np.bincount(place, minlength=len(languages)).tolist()) if n]
-            words = word_numbers(text.words, text.single)
+            for language, n in zip(languages, np.bincount(place, minlength=len(languages)).tolist()):
+                if n:
+                    total = held.setdefault((language, 0), {})
+                    total[b""] = total.get(b"", 0) + n
+            words, data = word_numbers(text.words, text.single), text.words.data.tobytes()
+            start, end = text.words.start, text.words.end
+            letters = np.concatenate(([0], np.cumsum(end - start)))
             # two phrases get one number only if their languages and words are the same
             number, radix, left = place.copy(), np.int64(len(words) + 1), np.ones(len(words), bool)
             for size in range(1, longest + 1):
@@ -108,13 +122,19 @@ def _named(docs: DataFrame, known: Broadcast, longest: int) -> DataFrame:
                 at = np.flatnonzero(left)
                 _, first, same, counts = np.unique(number[at] * radix + words[at + size - 1], return_index=True, return_inverse=True, return_counts=True)
                 number[at] = same
-                for i, n in zip(at[first].tolist(), counts.tolist()):
-                    phrase = b" ".join(text.words.data[s:e].tobytes() for s, e in zip(text.words.start[i:i + size], text.words.end[i:i + size]))
-                    rows.append((languages[place[i]], phrase.decode(), size, n))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+                at = at[first]
+                begin, finish = start[at], end[at + size - 1]
+                spaced = finish - begin != letters[at + size] - letters[at] + size - 1  # more than a blank between words
+                found = [held.setdefault((language, size), {}) for language in languages]
+                for i, s, e, wide, n in zip(place[at].tolist(), begin.tolist(), finish.tolist(), spaced.tolist(), counts.tolist()):
+                    phrase = b" ".join(data[s:e].split()) if wide else data[s:e]
+                    found[i][phrase] = found[i].get(phrase, 0) + n
+            if sum(map(len, held.values())) >= NAMED_AT_ONCE:
+                yield from handed_over(held)
+                held = {}
+        yield from handed_over(held)
 
-    return docs.mapInArrow(run, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "lang string, phrase string, size int, n long")
 
 
 def frequent_phrases(df: DataFrame, least: int = 100, longest: int = 5, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -135,7 +155,8 @@ def frequent_phrases(df: DataFrame, least: int = 100, longest: int = 5, text_col
         if lengths:
             frequent = collect_set(_counts(docs, part, lengths).where(F.col("n") >= least).select("fingerprint"))
             known, part = joined(known, frequent), send(frequent)
-    return _named(docs, send(known), longest).where((F.col("n") >= least) | (F.col("size") == 0))
+    named = _named(docs, send(known), longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return named.where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def collocations(phrases: DataFrame, top: int = 2000, covered_percent: int = 100) -> DataFrame:

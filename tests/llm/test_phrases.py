@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from eventide.llm.phrases import SEPARATORS, collocations, document_collocations, frequent_phrases
+from eventide.llm.fingerprint_set import empty_set
+from eventide.llm.phrases import SEPARATORS, _named, collocations, document_collocations, frequent_phrases
 from eventide.llm.words import find_words, text_groups, word_fingerprints, word_numbers
 
 
@@ -72,3 +73,17 @@ def test_words_with_one_fingerprint_are_told_apart():
     for fingerprints in (word_fingerprints(words), np.zeros(8, np.uint64)):
         numbers = word_numbers(words, fingerprints).tolist()
         assert len(set(zip(every, numbers))) == len(set(every)) == len(set(numbers))
+
+
+def test_a_task_hands_each_phrase_over_once(spark):
+    """However many groups of texts it reads. The texts are made up for the test."""
+    docs = spark.range(50).selectExpr("'one two\tthree  four. one two' AS text", "IF(id % 2 = 0, 'en', 'und') AS lang").coalesce(1)
+    everything = spark.sparkContext.broadcast(~empty_set())
+    at_once = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        rows = [tuple(r) for r in _named(docs, everything, 3).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", at_once)
+    counts = {"": 6, "one": 2, "two": 2, "three": 1, "four": 1, "one two": 2, "two three": 1, "three four": 1, "one two three": 1, "two three four": 1}
+    assert sorted(rows) == sorted((lang, phrase, len(phrase.split()), 25 * n) for lang in ("en", "und") for phrase, n in counts.items())
