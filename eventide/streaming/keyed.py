@@ -8,18 +8,20 @@ shard tells whether a message has been handled before, however late it is replay
 All messages that one key gets in a micro-batch are handled by one task; the number of files in a micro-batch bounds them.
 
 Spark hands rows to keyed state one value at a time, which costs far more than most jobs do with them. So messages travel
-there in packs, many of one key in a row, and results come back in packs as well.
+there in packs, many of one key in a row, and results come back in packs as well. A pack holds lists of values, column by column,
+with times as numbers, since turning every message into a row of its own and times into objects took most of a job's time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from copy import copy
-from itertools import islice
-from operator import itemgetter
+from itertools import chain, islice
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
@@ -31,7 +33,8 @@ from eventide.operators.associative import in_batches, rows_in
 from eventide.operators.sequential import ROWS_AT_ONCE
 
 #: A task packs so many messages at a time; the more there are, the more of them share a key.
-PACKED_AT_ONCE = 200_000
+PACKED_AT_ONCE = 500_000
+EPOCHS = {T.TimestampType: dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), T.TimestampNTZType: dt.datetime(1970, 1, 1)}
 STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,6 +43,7 @@ class KeyedSteps(StatefulProcessor):
 
     RESULT: str
     columns: Sequence[str]  # of the messages; set when the job starts
+    epochs: dict[int, dt.datetime]  # of the columns that hold times, by their place
 
     def open(self, handle: StatefulProcessorHandle) -> None:
         """Declare the state."""
@@ -63,18 +67,24 @@ class KeyedSteps(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         offsets = dict(self.handled.get()[0]) if self.handled.exists() else {}
-        shard, offset = self.columns.index("shard"), self.columns.index("msg_offset")
-        messages = [message for row in rows for message in pickle.loads(row.pack) if message[shard] is not None]
-        messages.sort(key=itemgetter(*map(self.columns.index, ARRIVAL_ORDER)))
+        columns = [list(chain.from_iterable(parts)) for parts in zip(*(pickle.loads(row.pack) for row in rows))]
+        shards, numbers = (columns[self.columns.index(c)] for c in ("shard", "msg_offset"))
+        arrival = list(zip(*(columns[self.columns.index(c)] for c in ARRIVAL_ORDER)))
         new = []
-        for message in messages:
-            if message[offset] > offsets.get(message[shard], -1):
-                offsets[message[shard]] = message[offset]
-                new.append(message)
+        for i in sorted((i for i, shard in enumerate(shards) if shard is not None), key=arrival.__getitem__):
+            if numbers[i] > offsets.get(shards[i], -1):
+                offsets[shards[i]] = numbers[i]
+                new.append(i)
         if new:
-            yield from _packed(self.follow(key, (SimpleNamespace(**dict(zip(self.columns, message))) for message in new)))
+            yield from _packed(self.follow(key, self._messages(columns, new)))
             self.handled.update((list(offsets.items()),))
 
+    def _messages(self, columns: list[list], chosen: list[int]) -> Iterator[SimpleNamespace]:
+        values = [map(column.__getitem__, chosen) for column in columns]
+        for place, epoch in self.epochs.items():
+            values[place] = (None if us is None else epoch + dt.timedelta(microseconds=us) for us in values[place])
+        return (SimpleNamespace(**dict(zip(self.columns, message))) for message in zip(*values))
+
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         yield from _packed(self.wake(key, timerValues.getCurrentWatermarkInMs() + 1))
 
@@ -88,21 +98,58 @@ def _packed(results: Iterable[tuple]) -> Iterator[Row]:
         yield Row(pack=pickle.dumps(some))
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """As ``to_pylist``, which makes an object of Arrow's for every value on the way, but with times as microseconds."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us", column.type.tz)).cast(pa.int64())
+    plain = pa.types.is_string(column.type) or pa.types.is_integer(column.type) and not column.null_count
+    return column.to_numpy().tolist() if plain else column.to_pylist()
+
+
+def _by_key(table: pa.Table, by: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """The rows sorted so that those of a key are together, and where each key begins, with the end of the table."""
+    number = np.zeros(len(table), np.int64)
+    for name in by:
+        codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        number = np.unique(number * (int(codes.max()) + 1) + codes, return_inverse=True)[1]
+    order = np.argsort(number, kind="stable")
+    return table.take(order), np.concatenate(([0], np.flatnonzero(np.diff(number[order])) + 1, [len(table)]))
+
+
+def _tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches, put together until they have so many rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def _packs(stream: DataFrame, by: Sequence[str]) -> DataFrame:
     """The stream's rows as ``(*by, pack)``, where a pack holds rows of one key."""
-    places = [stream.columns.index(c) for c in by]
     schema = T.StructType([*[stream.schema[c] for c in by], T.StructField("pack", T.BinaryType())])
 
-    def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = rows_in(batches)
-        while some := list(islice(rows, PACKED_AT_ONCE)):
-            keys: dict[tuple, list] = {}
-            for row in some:
-                keys.setdefault(tuple(row[i] for i in places), []).append(row)
-            for key, found in keys.items():
-                yield from ((*key, pickle.dumps(found[i:i + ROWS_AT_ONCE])) for i in range(0, len(found), ROWS_AT_ONCE))
-
-    return stream.mapInArrow(lambda batches: in_batches(packs(batches), to_arrow_schema(schema), 1000), schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = to_arrow_schema(schema)
+        for table in _tables(batches, PACKED_AT_ONCE):
+            table, begins = _by_key(table, by)
+            starts = np.concatenate([np.arange(a, b, ROWS_AT_ONCE) for a, b in zip(begins, begins[1:])])
+            ends = np.append(starts[1:], len(table))
+            first = 0
+            while first < len(starts):  # some packs at a time, as lists take far more memory than the table
+                low = int(starts[first])
+                stop = max(first + 1, int(np.searchsorted(ends, low + ROWS_AT_ONCE, "right")))
+                columns = [_values(column) for column in table.slice(low, int(ends[stop - 1]) - low).columns]
+                packs = [pickle.dumps([column[a:b] for column in columns]) for a, b in zip((starts[first:stop] - low).tolist(), (ends[first:stop] - low).tolist())]
+                keys = table.select(list(by)).take(starts[first:stop]).combine_chunks()
+                yield pa.RecordBatch.from_arrays([*[keys[c].combine_chunks().cast(kind.field(c).type) for c in by], pa.array(packs, pa.binary())], schema=kind)
+                first = stop
+
+    return stream.mapInArrow(run, schema)
 
 
 def _unpacked(packs: DataFrame, schema: T.StructType) -> DataFrame:
@@ -118,6 +165,7 @@ def start_keyed(stream: DataFrame, by: Sequence[str], steps: KeyedSteps, path: s
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STORE)
     steps = copy(steps)
     steps.columns = stream.columns
+    steps.epochs = {i: EPOCHS[type(field.dataType)] for i, field in enumerate(stream.schema) if type(field.dataType) in EPOCHS}
     packs = _packs(stream, by).groupBy(*by).transformWithState(steps, "pack binary", "Append", "EventTime" if timers else "None")
     writer = _unpacked(packs, T.StructType.fromDDL(steps.RESULT)).writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -3,15 +3,17 @@
 import datetime as dt
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.plans import keyed, readings, sensors
 from eventide.plans.common import valid_logins, valid_readings
 from eventide.operators.parsing import parse_device, parse_reading, typed
 from eventide.sources.landing import LANDING_SCHEMA, read_landing
 from eventide.streaming.clock import ClockedReadings, EarlyTotals, LiveSessions, SilentSensors, silence_alerts
-from eventide.streaming.keyed import DailyVisitors, KeyedSteps, NewDevices, RunningMedian, keyed_results, start_keyed
+from eventide.streaming.keyed import EPOCHS, DailyVisitors, KeyedSteps, NewDevices, RunningMedian, _by_key, _values, keyed_results, start_keyed
 from eventide.streaming.messages import MessageLog, start_on_new_messages
 from tests.conftest import rows_of
 
@@ -127,6 +129,18 @@ def test_messages_of_one_key_reach_its_state_together(spark, tmp_path):
     assert all(r.handed_over <= 2 for r in found)  # packs of up to 10,000 messages, not single rows
 
 
+def test_messages_travel_column_by_column_with_times_as_numbers():
+    at = [dt.datetime(1969, 12, 31, 23, 59, 59, 999_999, dt.timezone.utc), None, dt.datetime(2026, 3, 2, microsecond=7, tzinfo=dt.timezone.utc), None]
+    table = pa.table({"day": [2, None, 2, None], "user": ["b", "a", "b", "b"], "at": pa.array(at, pa.timestamp("us", "UTC"))})
+    found, begins = _by_key(table, ["day", "user"])
+    keys = list(zip(*(_values(found[c]) for c in ("day", "user"))))
+    assert sorted(map(str, (set(keys[a:b]) for a, b in zip(begins, begins[1:])))) == sorted(map(str, ({(2, "b")}, {(None, "a")}, {(None, "b")})))
+    assert _values(table["at"]) == [-1, None, 1_772_409_600_000_007, None]
+    steps = KeyedSteps()
+    steps.columns, steps.epochs = table.column_names, {2: EPOCHS[T.TimestampType]}
+    assert [message.at for message in steps._messages([_values(column) for column in table.columns], [0, 2, 1])] == [at[0], at[2], None]
+
+
 def test_early_totals_and_sessions_equal_the_table_forms(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     (cumulative, purging, sessions), _ = run_clocked(spark, read_landing(spark, base, "reading_lines"), tmp_path, [EarlyTotals(), EarlyTotals(purge=True), LiveSessions()])
