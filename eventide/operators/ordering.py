@@ -18,7 +18,8 @@ one task. ``ordered_scan`` runs a segmented prefix scan instead:
 2. **Scan in place.** Each bucket is one partition, and a window
    ``partitionBy(bucket, *by).orderBy(*order)`` computes each bucket's local
    running values (one shuffle, a codegen'd window that spills like any sort).
-3. **Carry in.** A per-(bucket, key) partial aggregate (map-side combined)
+3. **Carry in.** Only a boundary's own key can have rows on both sides of it. For
+   rows of these keys, a per-(bucket, key) partial aggregate (map-side combined)
    keeps only each bucket's first and last key, at most two rows per bucket;
    a window over that tiny table accumulates, for each bucket, what earlier
    buckets contribute to its first key. The result has at most one row per
@@ -184,6 +185,14 @@ def bucket_of(sort_cols: Sequence[str], boundaries: list[tuple], types) -> Colum
     return F.aggregate(F.sequence(F.lit(1), F.lit(m.bit_length())), init, step)["lo"]
 
 
+def across_boundaries(df: DataFrame, by: Sequence[str], boundaries: list[tuple], types) -> DataFrame:
+    """The rows whose key may lie in several buckets: those that share the first key column with a boundary."""
+    if not by:
+        return df
+    shared = F.col(by[0]).isin([_literal(v, types[0]) for v in {b[0] for b in boundaries} if v is not None])
+    return df.where(shared | F.col(by[0]).isNull())
+
+
 # ---------------------------------------------------------------------------
 # aggregates
 
@@ -325,7 +334,7 @@ def ordered_scan_steps(df: DataFrame, steps: Sequence[tuple[Callable[[DataFrame]
                 added += [c for c in current.columns if c not in before]
             current = _with_inputs(current, scans)
             source = current
-        current = _scan_step(current, source, scans, key_cols, order)
+        current = _scan_step(current, across_boundaries(source, by, boundaries, types), scans, key_cols, order)
         added += [s.name for s in scans]
     return current.select(*base_cols, *[c for c in dict.fromkeys(added) if c not in base_cols])
 

@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from eventide.operators.ordering import (ordered_scan, running_count, running_last, running_max, running_min,
+from eventide.operators.ordering import (across_boundaries, ordered_scan, running_count, running_last, running_max, running_min,
                                          running_sum)
 
 ROWS = st.lists(st.tuples(st.sampled_from(["a", "a", "a", "b", "c", None]),
@@ -31,3 +31,11 @@ def test_scan_matches_row_by_row(spark, rows, buckets):
     got = ordered_scan(df, scans, by=["k"], order=["seq"], buckets=buckets, materialize=False)
     got = sorted((r.seq, r.mx, r.mxe, r.mn, r.sm, r.ce, r.le) for r in got.collect())
     assert got == brute(rows)
+
+
+def test_only_keys_at_a_boundary_are_carried_over(spark):
+    """Rows of all other keys lie in one bucket, so there is nothing to summarize for the next."""
+    df = spark.createDataFrame([(key, i) for i, key in enumerate("abcde" * 3)] + [(None, 15)], "key string, n long")
+    found = across_boundaries(df, ["key"], [("b", 6), ("d", 3), ("d", 8)], [df.schema["key"].dataType, df.schema["n"].dataType])
+    assert {r.key for r in found.collect()} == {None, "b", "d"} and found.count() == 7
+    assert across_boundaries(df, [], [(0, 6)], []).count() == 16
