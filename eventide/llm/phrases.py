@@ -155,7 +155,9 @@ def frequent_phrases(df: DataFrame, least: int = 100, longest: int = 5, text_col
         if lengths:
             frequent = collect_set(_counts(docs, part, lengths).where(F.col("n") >= least).select("fingerprint"))
             known, part = joined(known, frequent), send(frequent)
-    named = _named(docs, send(known), longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    # Most tasks meet most frequent phrases. With one task for each core, not for each piece of the input, fewer rows are handed over.
+    dealt = docs.coalesce(spark.sparkContext.defaultParallelism)
+    named = _named(dealt, send(known), longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     return named.where((F.col("n") >= least) | (F.col("size") == 0))
 
 

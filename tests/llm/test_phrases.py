@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
+from eventide.llm import phrases
 from eventide.llm.fingerprint_set import empty_set
 from eventide.llm.phrases import SEPARATORS, _named, collocations, document_collocations, frequent_phrases
 from eventide.llm.words import find_words, text_groups, word_fingerprints, word_numbers
@@ -87,3 +88,13 @@ def test_a_task_hands_each_phrase_over_once(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", at_once)
     counts = {"": 6, "one": 2, "two": 2, "three": 1, "four": 1, "one two": 2, "two three": 1, "three four": 1, "one two three": 1, "two three four": 1}
     assert sorted(rows) == sorted((lang, phrase, len(phrase.split()), 25 * n) for lang in ("en", "und") for phrase, n in counts.items())
+
+
+def test_phrases_handed_over_do_not_grow_with_the_pieces_of_the_input(spark, monkeypatch):
+    """The texts are made up for the test."""
+    cores, handed_over = spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(phrases, "_named", lambda *given: handed_over.append(_named(*given)) or handed_over[0])
+    docs = spark.range(0, 40 * cores, 1, 4 * cores).selectExpr("'one two' AS text", "'en' AS lang")
+    found = {r.phrase: r.n for r in frequent_phrases(docs, 40).collect()}
+    assert found == {"": 80 * cores, "one": 40 * cores, "two": 40 * cores, "one two": 40 * cores}
+    assert handed_over[0].count() <= len(found) * cores
