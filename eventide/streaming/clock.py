@@ -59,6 +59,7 @@ class _Timed(KeyedSteps):
     """Keeps a key's open items as one list and wakes when the first of them is due."""
 
     ITEM: str
+    READS = "value", "ts_ms", "reached_ms"
 
     def open(self, handle):
         self.items = handle.getValueState("items", f"items array<struct<{self.ITEM}>>")
@@ -156,6 +157,7 @@ class SilentSensors(KeyedSteps):
     """
 
     RESULT = "key string, silent_since timestamp, resumed_at timestamp"
+    READS = "ts_ms", "reached_ms"
 
     def __init__(self, after_ms: int = HOUR // MS):
         self.after_ms = after_ms

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import pickle
+from collections import namedtuple
 from collections.abc import Iterable, Iterator, Sequence
 from copy import copy
+from functools import cache
 from itertools import chain, islice
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +39,24 @@ EPOCHS = {T.TimestampType: dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), T.Ti
 STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@cache
+def _message(columns: tuple[str, ...]) -> type:
+    return namedtuple("Message", columns, rename=True)
+
+
 class KeyedSteps(StatefulProcessor):
     """What a live job does with the messages of one key. Results have the columns of ``RESULT``."""
 
     RESULT: str
+    READS: Sequence[str] = ()  # columns that ``follow`` needs, so that no others travel with the messages; none for all of them
     columns: Sequence[str]  # of the messages; set when the job starts
     epochs: dict[int, dt.datetime]  # of the columns that hold times, by their place
 
     def open(self, handle: StatefulProcessorHandle) -> None:
         """Declare the state."""
 
-    def follow(self, key: tuple, rows: Iterator[SimpleNamespace]) -> Iterable[tuple]:
-        """Handle a key's new messages, in order of arrival. Fields are the stream's columns."""
+    def follow(self, key: tuple, rows: Iterator[tuple]) -> Iterable[tuple]:
+        """Handle a key's new messages, in order of arrival. Fields are the stream's columns, or those of ``READS``."""
         raise NotImplementedError
 
     def wake(self, key: tuple, reached_ms: int) -> Iterable[tuple]:
@@ -79,11 +86,14 @@ class KeyedSteps(StatefulProcessor):
             yield from _packed(self.follow(key, self._messages(columns, new)))
             self.handled.update((list(offsets.items()),))
 
-    def _messages(self, columns: list[list], chosen: list[int]) -> Iterator[SimpleNamespace]:
-        values = [map(column.__getitem__, chosen) for column in columns]
-        for place, epoch in self.epochs.items():
-            values[place] = (None if us is None else epoch + dt.timedelta(microseconds=us) for us in values[place])
-        return (SimpleNamespace(**dict(zip(self.columns, message))) for message in zip(*values))
+    def _messages(self, columns: list[list], chosen: list[int]) -> Iterator[tuple]:
+        fields, values = tuple(self.READS or self.columns), []
+        for place in map(self.columns.index, fields):
+            found = map(columns[place].__getitem__, chosen)
+            if place in self.epochs:
+                found = _times(found, self.epochs[place])
+            values.append(found)
+        return map(_message(fields)._make, zip(*values))
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         yield from _packed(self.wake(key, timerValues.getCurrentWatermarkInMs() + 1))
@@ -92,6 +102,10 @@ class KeyedSteps(StatefulProcessor):
         pass
 
 
+def _times(numbers: Iterable[int | None], epoch: dt.datetime) -> Iterator[dt.datetime | None]:
+    return (None if us is None else epoch + dt.timedelta(microseconds=us) for us in numbers)
+
+
 def _packed(results: Iterable[tuple]) -> Iterator[Row]:
     results = iter(results)
     while some := list(islice(results, ROWS_AT_ONCE)):
@@ -164,6 +178,8 @@ def start_keyed(stream: DataFrame, by: Sequence[str], steps: KeyedSteps, path: s
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STORE)
     steps = copy(steps)
+    if steps.READS:
+        stream = stream.select(*dict.fromkeys([*by, *ARRIVAL_ORDER, *steps.READS]))
     steps.columns = stream.columns
     steps.epochs = {i: EPOCHS[type(field.dataType)] for i, field in enumerate(stream.schema) if type(field.dataType) in EPOCHS}
     packs = _packs(stream, by).groupBy(*by).transformWithState(steps, "pack binary", "Append", "EventTime" if timers else "None")

@@ -141,6 +141,14 @@ def test_messages_travel_column_by_column_with_times_as_numbers():
     assert [message.at for message in steps._messages([_values(column) for column in table.columns], [0, 2, 1])] == [at[0], at[2], None]
 
 
+def test_only_columns_that_a_job_reads_become_messages():
+    """So no time is made for a message unless a job asks for it."""
+    for steps, read in ((EarlyTotals(), {"value": 5, "ts_ms": 7, "reached_ms": None}), (SilentSensors(), {"ts_ms": 7, "reached_ms": None})):
+        steps.columns, steps.epochs = ["key", "arrival_ts", "shard", "msg_offset", "value", "ts_ms", "reached_ms"], {1: EPOCHS[T.TimestampType]}
+        message, = steps._messages([["a"], ["not a time"], [0], [1], [5], [7], [None]], [0])
+        assert message._asdict() == read
+
+
 def test_early_totals_and_sessions_equal_the_table_forms(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     (cumulative, purging, sessions), _ = run_clocked(spark, read_landing(spark, base, "reading_lines"), tmp_path, [EarlyTotals(), EarlyTotals(purge=True), LiveSessions()])
