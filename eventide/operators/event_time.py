@@ -49,10 +49,13 @@ def event_time_with_fallback(parsed: Column, fallback: Column) -> Column:
 
 
 def with_prior_max(df: DataFrame, ts_col: str = "ts", order: Sequence[str] = ARRIVAL_ORDER,
-                   out: str = "prior_max", buckets: int | None = None) -> DataFrame:
-    """Add the greatest event time among rows strictly earlier in arrival order (global)."""
+                   out: str = "prior_max", buckets: int | None = None, materialize: bool = True) -> DataFrame:
+    """Add the greatest event time among rows strictly earlier in arrival order (global).
+
+    Input that is cheap to read several times, such as a stored table, needs no ``materialize``.
+    """
     return ordered_scan(df, [running_max(out, ts_col, inclusive=False)], order=order,
-                        buckets=buckets)
+                        buckets=buckets, materialize=materialize)
 
 
 def with_shard_watermarks(df: DataFrame, shards: Sequence[int], delay_us: int = 0, reached: Mapping[int, int] | None = None,

@@ -78,6 +78,10 @@ def follow(df: DataFrame, by: Sequence[str], folds: Sequence[Fold], order: Seque
 
 def join_sessions(live: list[tuple], start: int, amount: int, reached: int | None, gap_us: int) -> tuple[list[tuple], list[tuple]]:
     """What a row does to its key's open sessions ``(start, end, total, rows)``: those that have closed, and those open after it."""
+    if len(live) == 1 and (reached is None or live[0][1] - 1000 > reached):
+        first, last, total, rows = live[0]
+        if first <= start + gap_us and start <= last:  # most rows go on with their key's only open session
+            return [], [(min(first, start), max(last, start + gap_us), total + amount, rows + 1)]
     closed = lambda end: reached is not None and end - 1000 <= reached
     done, live, end = [s for s in live if closed(s[1])], [s for s in live if not closed(s[1])], start + gap_us
     joined = [s for s in live if s[0] <= end and start <= s[1]]

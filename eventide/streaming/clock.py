@@ -34,11 +34,13 @@ class ClockedReadings:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_reading(batch)
+        parsed = parse_reading(batch).withColumn("line", F.when(~F.col("valid"), F.col("line")))
+        write_batch_output(parsed, f"{self.out_dir}/parsed", batch_id)  # so that the passes below don't parse lines again
+        parsed = spark.read.schema(parsed.schema).parquet(f"{self.out_dir}/parsed/batch={batch_id}")
         write_batch_output(quarantine(parsed), f"{self.out_dir}/quarantine", batch_id)
         state = VersionedTable(spark, f"{self.out_dir}/reached")
         before = F.lit(state.read_before(batch_id, self.REACHED).agg(F.max("reached_ms")).first()[0]).cast("long")
-        readings = with_prior_max(typed(parsed, "reading_lines")).withColumn("reached_ms", F.greatest(F.unix_millis("prior_max"), before))
+        readings = with_prior_max(typed(parsed, "reading_lines"), materialize=False).withColumn("reached_ms", F.greatest(F.unix_millis("prior_max"), before))
         clock = F.greatest("reached_ms", "ts_ms", F.lit(1))  # Spark's watermark starts at 0 and drops what isn't past it
         clocked = readings.withColumn("clock", F.timestamp_millis(clock)).select(*self.SCHEMA.fieldNames())
         write_batch_output(clocked, f"{self.out_dir}/readings", batch_id)
@@ -65,7 +67,8 @@ class _Timed(KeyedSteps):
         self.items = handle.getValueState("items", f"items array<struct<{self.ITEM}>>")
 
     def load(self) -> list[tuple]:
-        return [tuple(item) for item in self.items.get()[0]] if self.items.exists() else []
+        kept = self.items.get()
+        return [tuple(item) for item in kept[0]] if kept else []
 
     def save(self, items: list[tuple], due_ms: int | None) -> None:
         self.items.update((items,))
@@ -137,17 +140,20 @@ class LiveSessions(_Timed):
         self.save(sessions, min((end // MS - 1 for _, end, _, _ in sessions), default=None))
 
     def follow(self, key, rows):
-        live = self.load()
+        kept = live = self.load()
         for row in rows:
             reached = None if row.reached_ms is None else row.reached_ms * MS
             closed, live = join_sessions(live, row.ts_ms * MS, row.value, reached, self.gap_ms * MS)
-            yield from self._closed(key, closed)
-        self._keep(live)
+            if closed:
+                yield from self._closed(key, closed)
+        if live != kept:
+            self._keep(live)
 
     def wake(self, key, reached_ms):
         sessions = self.load()
-        yield from self._closed(key, [s for s in sessions if s[1] // MS - 1 <= reached_ms])
-        self._keep([s for s in sessions if s[1] // MS - 1 > reached_ms])
+        if closed := [s for s in sessions if s[1] // MS - 1 <= reached_ms]:  # else the alarm was for a session that has grown since, which has its own
+            yield from self._closed(key, closed)
+            self._keep([s for s in sessions if s[1] // MS - 1 > reached_ms])
 
 
 class SilentSensors(KeyedSteps):

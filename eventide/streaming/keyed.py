@@ -73,7 +73,8 @@ class KeyedSteps(StatefulProcessor):
         self.open(handle)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        offsets = dict(self.handled.get()[0]) if self.handled.exists() else {}
+        handled = self.handled.get()
+        offsets = dict(handled[0]) if handled else {}
         columns = [list(chain.from_iterable(parts)) for parts in zip(*(pickle.loads(row.pack) for row in rows))]
         shards, numbers = (columns[self.columns.index(c)] for c in ("shard", "msg_offset"))
         arrival = list(zip(*(columns[self.columns.index(c)] for c in ARRIVAL_ORDER)))

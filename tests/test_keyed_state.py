@@ -157,6 +157,32 @@ def test_early_totals_and_sessions_equal_the_table_forms(spark, data_root, tmp_p
     assert rows_of(sessions) == rows_of(sensors.session_keyed_late(spark, base))
 
 
+def test_a_sensor_without_open_sessions_costs_one_look_at_its_state():
+    class Nothing:
+        get = lambda self: None
+
+        def exists(self):
+            raise AssertionError("a second look at the state")
+
+        def update(self, value):
+            raise AssertionError("nothing has changed")
+
+    steps = LiveSessions(gap_ms=3000)
+    steps.items = Nothing()
+    late = [SimpleNamespace(ts_ms=1000, value=1, reached_ms=9000)]
+    assert list(steps.follow(("a",), late)) == list(steps.wake(("a",), 9000)) == []
+
+
+def test_lines_are_parsed_once_for_the_clock_and_the_quarantine(spark, tmp_path):
+    df = reading_messages(spark, [(5, "a", 1), (3, "b", "x"), (9, "b", 2), (4, "a", 3)])  # the second has no number, made up for the test
+    ClockedReadings(f"{tmp_path}/clocked")(df, 0)
+    table = lambda name: spark.read.parquet(f"{tmp_path}/clocked/{name}/batch=0").orderBy("msg_offset").collect()
+    assert [(r.msg_offset, r.line[-3:]) for r in table("quarantine")] == [(1, "b,x")]
+    first = int(START.replace(tzinfo=dt.timezone.utc).timestamp()) * 1000
+    assert [(r.msg_offset, r.reached_ms and r.reached_ms - first) for r in table("readings")] == [(0, None), (2, 5000), (3, 9000)]
+    assert [(r.valid, r.line is None) for r in table("parsed")] == [(True, True), (False, False), (True, True), (True, True)]
+
+
 def reading_messages(spark, rows):
     """``(seconds, key, value)`` that arrive in this order, a second apart."""
     lines = [(0, i, START + dt.timedelta(seconds=i), f"{int((START.replace(tzinfo=dt.timezone.utc).timestamp() + at) * 1000)},{key},{value}") for i, (at, key, value) in enumerate(rows)]
