distinct_users_per_minute: follow the watermark once for each micro-batch

Symptom: Each micro-batch worked out the watermark of all its visits twice, parsed their lines three times and wrote them to a checkpoint although they were already kept.
Evidence: The plan held the ordered scan twice, once for windows that close and once for those that stay open, each with a full shuffle of the visits.
Fix: The batch is kept parsed instead of raw, and the scan reads it from there. Windows that stay open are filled without the scan, as no visit can be late in them.
Effect: at 1 GB of input CPU 3025 -> 2202 s, shuffle 4.95 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 14.91 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 16342 -> 10750 s, shuffle 30.10 -> 19.77 GB, spill 0.00 -> 0.00 GB, read 65.01 -> 94.94 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 3227 -> 2006 s, shuffle 4.95 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 14.92 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,30 +49,20 @@ class DistinctUsersPerMinute:
                 VersionedTable(spark, f"{self.out_dir}/state/open_pairs"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it once instead of recomputing the source.
-        batch = batch.persist()
+        # The batch feeds several writes; keep it once, parsed, instead of recomputing the source. Only the quarantine needs lines.
+        parsed = parse_visit(batch).withColumn("line", F.when(~F.col("valid"), F.col("line"))).persist()
         try:
-            self._process(batch, batch_id)
+            self._process(parsed, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def _process(self, parsed: DataFrame, batch_id: int) -> None:
+        spark = parsed.sparkSession
         meta, open_pairs = self._tables(spark)
-        parsed = parse_visit(batch)
         write_batch_output(quarantine(parsed), f"{self.out_dir}/quarantine", batch_id)
         visits = typed(parsed, "visit_lines")
 
         seed = meta.read_before(batch_id, META_SCHEMA).select(F.max("max_us")).first()[0]
-        scanned = with_prior_max(visits)
-        if seed is not None:
-            scanned = scanned.withColumn("prior_max", F.greatest("prior_max", F.timestamp_micros(F.lit(seed))))
-        scanned = scanned.withColumn("watermark", strategy_watermark("prior_max", self.delay_us))
-        scanned = with_tumbling_window(scanned, self.window_us)
-        kept = scanned.filter(~is_late("window_end", "watermark"))
-
-        pairs = (kept.select("window_start", "user")
-                 .unionByName(open_pairs.read_before(batch_id, PAIRS_SCHEMA)).distinct())
         batch_max = visits.select(F.max(F.unix_micros("ts"))).first()[0]
         new_max = max([t for t in (seed, batch_max) if t is not None], default=None)
         if new_max is None:
@@ -80,11 +70,23 @@ class DistinctUsersPerMinute:
         else:
             # A window closes once no later row can be kept in it: end + delay <= max so far.
             closes = shift(shift(F.col("window_start"), self.window_us), self.delay_us) <= F.timestamp_micros(F.lit(new_max))
-        pairs = pairs.withColumn("_closed", closes)
-        write_batch_output(self._counts(pairs.filter("_closed")), f"{self.out_dir}/results", batch_id)
-        open_pairs.write(batch_id, pairs.filter(~F.col("_closed")).drop("_closed"))
+
+        scanned = with_prior_max(visits, materialize=False)
+        if seed is not None:
+            scanned = scanned.withColumn("prior_max", F.greatest("prior_max", F.timestamp_micros(F.lit(seed))))
+        scanned = scanned.withColumn("watermark", strategy_watermark("prior_max", self.delay_us))
+        scanned = with_tumbling_window(scanned, self.window_us)
+        kept = scanned.filter(~is_late("window_end", "watermark"))
+
+        earlier = open_pairs.read_before(batch_id, PAIRS_SCHEMA)
+        write_batch_output(self._counts(self._pairs(kept, earlier, closes)), f"{self.out_dir}/results", batch_id)
+        # No row is late in a window that is still open, so these need no watermarks.
+        open_pairs.write(batch_id, self._pairs(with_tumbling_window(visits, self.window_us), earlier, ~closes))
         meta.write(batch_id, spark.createDataFrame([(new_max,)], META_SCHEMA))
 
+    def _pairs(self, visits: DataFrame, earlier: DataFrame, where: Column) -> DataFrame:
+        return visits.select("window_start", "user").unionByName(earlier).where(where).distinct()
+
     def _counts(self, pairs: DataFrame) -> DataFrame:
         return (pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("users"))
                 .select("window_start", shift(F.col("window_start"), self.window_us).alias("window_end"),

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from eventide.functions.parse import strict_date, strict_int, strict_utc_datetime
 from eventide.functions.text import split_tokens
@@ -13,7 +14,7 @@ from eventide.sources.landing import LANDING_SCHEMA
 from eventide.streaming.ingest import land_raw_messages, land_text_lines, raw_messages, read_text_files, text_line_stream
 from eventide.streaming.messages import MessageLog, start_on_new_messages
 from eventide.streaming.upserts import DailyTotals
-from eventide.streaming.visits import start_distinct_users_per_minute
+from eventide.streaming.visits import DistinctUsersPerMinute, start_distinct_users_per_minute
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -76,6 +77,19 @@ def test_flagship_stream_decides_lateness_per_row(spark, tmp_path):
     assert [r.line for r in spark.read.parquet(f"{tmp_path}/out/quarantine").select("line").collect()] == ["not a visit"]
 
 
+def test_windows_stay_open_for_later_visits_without_a_checkpoint_of_the_batch(spark, tmp_path, monkeypatch):
+    """The batch is kept while it is handled, so that nothing needs to write it again."""
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda *_, **__: pytest.fail("the batch was written again"))
+    job = DistinctUsersPerMinute(str(tmp_path))
+    lines = ["ann&2026-01-01 09:10:05", "bo&2026-01-01 09:12:10", "cy&2026-01-01 09:10:30", "dee&2026-01-01 09:11:50", None, "&2026-01-01 09:11:50", "ann&2026-01-01 09:12:20"]
+    job(spark.createDataFrame([(0, i, T0, line) for i, line in enumerate(lines)], LANDING_SCHEMA), 0)
+    assert [(r.window_start.minute, r.users) for r in job.results(spark).collect()] == [(10, 1)]
+    job(spark.createDataFrame([(0, 9, T0, "eve&2026-01-01 09:11:01"), (0, 10, T0, "fay&2026-01-01 09:10:59")], LANDING_SCHEMA), 1)
+    job.flush(spark)
+    assert {r.window_start.minute: r.users for r in job.results(spark).collect()} == {10: 1, 11: 2, 12: 2}
+    assert sorted(r.line or "" for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()) == ["", "&2026-01-01 09:11:50"]
+
+
 def test_upsert_counts_each_record_once(spark, tmp_path):
     lines = ["2026-01-01&u1||10", "2026-01-01&u2||2147483647", "bad line", "2026-01-02&u1||-5", "2026-01-01&u1||1"]
     job = DailyTotals(f"{tmp_path}/out")
