@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,9 +43,9 @@ class ClockedReadings:
         readings = with_prior_max(typed(parsed, "reading_lines"), materialize=False).withColumn("reached_ms", F.greatest(F.unix_millis("prior_max"), before))
         clock = F.greatest("reached_ms", "ts_ms", F.lit(1))  # Spark's watermark starts at 0 and drops what isn't past it
         clocked = readings.withColumn("clock", F.timestamp_millis(clock)).select(*self.SCHEMA.fieldNames())
-        write_batch_output(clocked, f"{self.out_dir}/readings", batch_id)
-        last = spark.read.schema(self.SCHEMA).parquet(f"{self.out_dir}/readings/batch={batch_id}").agg(F.max(F.greatest("reached_ms", "ts_ms")).alias("reached_ms"))
-        state.write(batch_id, last.select(F.greatest("reached_ms", before).alias("reached_ms")))
+        last = Observation()  # taken while writing, which saves reading the table again
+        write_batch_output(clocked.observe(last, F.max(F.greatest("reached_ms", "ts_ms")).alias("reached_ms")), f"{self.out_dir}/readings", batch_id)
+        state.write(batch_id, spark.createDataFrame([(last.get["reached_ms"],)], self.REACHED).select(F.greatest("reached_ms", before).alias("reached_ms")))
 
     def end(self, spark: SparkSession) -> None:
         """Tell the streams that follow that no more readings come, so that they report what is still open."""

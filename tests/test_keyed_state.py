@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +16,7 @@ from eventide.sources.landing import LANDING_SCHEMA, read_landing
 from eventide.streaming.clock import ClockedReadings, EarlyTotals, LiveSessions, SilentSensors, silence_alerts
 from eventide.streaming.keyed import EPOCHS, DailyVisitors, KeyedSteps, NewDevices, RunningMedian, _by_key, _values, keyed_results, start_keyed
 from eventide.streaming.messages import MessageLog, start_on_new_messages
+from eventide.streaming.state import VersionedTable
 from tests.conftest import rows_of
 
 START = dt.datetime(2026, 3, 2)
@@ -209,3 +211,14 @@ def test_silent_sensors(spark, tmp_path, count):
     seconds = lambda t: t and (t - START).total_seconds()
     got = {(r.key, seconds(r.silent_since)): seconds(r.resumed_at) for r in silence_alerts(found[0]).collect()}
     assert got == {("a", 0): hour + 20, ("c", hour - 5): 2 * hour - 100, ("a", hour + 20): None}
+
+
+def test_the_clock_goes_on_without_reading_its_table_again(spark, tmp_path, monkeypatch):
+    read, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: read.extend(paths) or parquet(self, *paths, **options))
+    job, reached = ClockedReadings(str(tmp_path)), []
+    for number, lines in enumerate([[None, "no reading"], ["5000,a,1", "4000,b,2"], ["3000,a,1"], [None]]):
+        job(spark.createDataFrame([(0, 10 * number + i, START, line) for i, line in enumerate(lines)], LANDING_SCHEMA), number)
+        reached.append(VersionedTable(spark, f"{tmp_path}/reached").latest(job.REACHED).first().reached_ms)
+    assert reached == [None, 5000, 5000, 5000]
+    assert not [path for path in read if "/readings/" in path]
